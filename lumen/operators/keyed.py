@@ -49,31 +49,34 @@ def time_slice(ts: Column | str, width_micros: int) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(width_micros)).cast("long")
 
 
-def cluster(df: DataFrame, key: str, slice_expr: Column) -> DataFrame:
+def cluster(df: DataFrame, key: str | Sequence[str], slice_expr: Column) -> DataFrame:
     """Add the slice column and hash-cluster rows by ``(key, slice)``: the trace's one shuffle.
 
     The slice is made non-nullable so that both branches of ``ordered_trace`` keep
     identical plans below this exchange and Spark reuses it instead of shuffling twice.
     """
-    return df.withColumn(SLICE, F.coalesce(slice_expr, F.lit(0).cast("long"))).repartition(key, SLICE)
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.withColumn(SLICE, F.coalesce(slice_expr, F.lit(0).cast("long"))).repartition(*keys, SLICE)
 
 
 def ordered_trace(
     clustered: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[str],
-    identity: Sequence[str],
-    state: Column,
+    identity: Sequence[str] | None,
+    state: Column | None,
     *,
     start: DataFrame | None = None,
 ) -> DataFrame:
-    """Previous state, change flag and running count per key, in ``order``.
+    """Running count, and optionally previous state and change flag, per key in ``order``.
 
-    ``clustered`` comes from ``cluster`` and carries ``key`` and the ``order``
-    columns; ``state`` is the expression of the state after each event, evaluated
-    after the shuffle so that both branches read the same shuffled columns and Spark
-    reuses the one exchange.  ``identity`` names the columns identifying an event;
-    rows sharing them are copies (they share key and slice too) and count once.
+    ``clustered`` comes from ``cluster`` and carries the ``key`` column(s) and the
+    ``order`` columns; ``state`` is the expression of the state after each event
+    (or None for a plain running count), evaluated after the shuffle so that both
+    branches read the same shuffled columns and Spark reuses the one exchange.
+    ``identity`` names the columns identifying an event; rows sharing them are
+    copies (they share key and slice too) and count once.  With ``identity=None``
+    every row counts, repeated rows included.
 
     ``start`` optionally gives each key a starting point as columns
     ``key, start_state, start_count``: the state before the key's first event and
@@ -81,47 +84,76 @@ def ordered_trace(
     UNKNOWN and 0.
 
     Returns one row per distinct event: the input columns without the slice, plus
-    ``state``, ``prev_state``, ``changed`` and ``running_count`` (continuing from ``start_count``).
+    ``running_count`` (continuing from ``start_count``) and, with a state,
+    ``state``, ``prev_state`` and ``changed``.
     """
-    order, identity = list(order), list(identity)
-    events = clustered.dropDuplicates([key, SLICE, *identity]).withColumn("state", state)
-    w_local = Window.partitionBy(key, SLICE).orderBy(*order)
-    local = events.withColumn("_rn", F.row_number().over(w_local)).withColumn(
-        "_lag", F.lag("state").over(w_local)
-    )
+    keys = [key] if isinstance(key, str) else list(key)
+    order = list(order)
+    events = clustered if identity is None else clustered.dropDuplicates([*keys, SLICE, *identity])
+    if state is not None:
+        events = events.withColumn("state", state)
+    w_local = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    local = events.withColumn("_rn", F.row_number().over(w_local))
+    if state is not None:
+        local = local.withColumn("_lag", F.lag("state").over(w_local))
 
     # Summary branch: hash aggregates over the same exchange, one row per (key, slice).
-    extra = [c for c in order if c not in identity]
-    distinct = clustered.groupBy(key, SLICE, *identity).agg(
-        F.max(F.when(state == fsm.ON, 1).otherwise(0).cast("tinyint")).alias("_on"),
-        *[F.max(c).alias(c) for c in extra],
-    )
-    last_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
-    summary = distinct.groupBy(key, SLICE).agg(
-        F.count(F.lit(1)).alias("_n"), F.max_by("_on", last_key).alias("_last_on")
-    )
-    w_key = Window.partitionBy(key).orderBy(SLICE)
-    prefix = summary.select(
-        key,
+    on_code = F.when(state == fsm.ON, 1).otherwise(0).cast("tinyint") if state is not None else None
+    if identity is None:
+        distinct = clustered if on_code is None else clustered.withColumn("_on", on_code)
+    else:
+        identity = list(identity)
+        aggs = [F.max(c).alias(c) for c in order if c not in identity]
+        if on_code is not None:
+            aggs.append(F.max(on_code).alias("_on"))
+        distinct = clustered.groupBy(*keys, SLICE, *identity).agg(F.count(F.lit(1)).alias("_copies"), *aggs)
+    summary_aggs = [F.count(F.lit(1)).alias("_n")]
+    if state is not None:
+        last_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
+        summary_aggs.append(F.max_by("_on", last_key).alias("_last_on"))
+    summary = distinct.groupBy(*keys, SLICE).agg(*summary_aggs)
+    w_key = Window.partitionBy(*keys).orderBy(SLICE)
+    cols = [
+        *keys,
         SLICE,
         F.coalesce(F.sum("_n").over(w_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        fsm.state_from_code(F.lag("_last_on").over(w_key)).alias("_carry"),
-    )
+    ]
+    if state is not None:
+        cols.append(fsm.state_from_code(F.lag("_last_on").over(w_key)).alias("_carry"))
+    prefix = summary.select(*cols)
     if start is not None:
-        prefix = prefix.join(start.select(key, "start_state", "start_count"), key, "left").select(
-            key,
-            SLICE,
-            (F.col("_before") + F.coalesce(F.col("start_count"), F.lit(0))).alias("_before"),
-            F.coalesce(F.col("_carry"), fsm.known_state(F.col("start_state"))).alias("_carry"),
-        )
-    traced = local.join(prefix, [key, SLICE], "inner")
-    prev = F.coalesce(F.col("_lag"), F.col("_carry"), F.lit(fsm.UNKNOWN))
-    return (
-        traced.withColumn("prev_state", prev)
-        .withColumn("changed", F.col("state") != F.col("prev_state"))
-        .withColumn("running_count", (F.col("_before") + F.col("_rn")).cast("long"))
-        .drop("_rn", "_lag", "_before", "_carry", SLICE)
-    )
+        cols = [*keys, SLICE, (F.col("_before") + F.coalesce(F.col("start_count"), F.lit(0))).alias("_before")]
+        if state is not None:
+            cols.append(F.coalesce(F.col("_carry"), fsm.known_state(F.col("start_state"))).alias("_carry"))
+        prefix = prefix.join(start, keys, "left").select(*cols)
+    traced = local.join(prefix, [*keys, SLICE], "inner")
+    traced = traced.withColumn("running_count", (F.col("_before") + F.col("_rn")).cast("long"))
+    if state is not None:
+        prev = F.coalesce(F.col("_lag"), F.col("_carry"), F.lit(fsm.UNKNOWN))
+        traced = traced.withColumn("prev_state", prev).withColumn("changed", F.col("state") != F.col("prev_state"))
+    return traced.drop("_rn", "_lag", "_before", "_carry", SLICE)
+
+
+def running_position(
+    df: DataFrame,
+    key: str | Sequence[str] | None,
+    order: Sequence[str],
+    identity: Sequence[str] | None,
+    slice_expr: Column,
+) -> DataFrame:
+    """1-based position of each distinct row within its key (or the whole table), in ``order``.
+
+    The skew-safe replacement for ``row_number().over(Window.partitionBy(key))``,
+    and for a global ``row_number`` (``key=None``), which Spark would run in a
+    single task: rows are sliced by ``slice_expr`` (non-decreasing in ``order``),
+    numbered inside each slice and offset by the counts of earlier slices.  Only
+    the per-slice counts ever meet in one task.
+    """
+    if key is None:
+        df = df.withColumn("_all", F.lit(0))
+        key = "_all"
+    out = ordered_trace(cluster(df, key, slice_expr), key, order, identity, None)
+    return out.drop("_all") if key == "_all" else out
 
 
 def key_totals(df: DataFrame, key: str, identity: Sequence[str], last_by: str, value: Column) -> DataFrame:
