@@ -14,15 +14,17 @@ Decoding is strict about what it accepts and fills defaults for what is absent:
 
 Everything else is invalid, and ``payload_error`` names the first rule broken.
 
-The whole check is one JVM-side parse per record: ``from_json`` into a
-``map<string, variant>`` keeps every top-level key (so unknown and repeated keys
-are visible), tells an explicit ``null`` (a variant null) from an absent key (no
-entry), and keeps each value's JSON type (``schema_of_variant``).
+The check runs JVM-side with no Python: ``from_json`` into a struct of two
+``variant`` fields keeps the last value of a repeated key, tells an explicit
+``null`` (a variant null) from an absent key (a SQL null), keeps each value's
+JSON type (``schema_of_variant``) and reports text that is not one complete
+object in its corrupt-record field; ``json_object_keys`` lists every top-level
+key, so unknown keys show.  Both ignore text after the object.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumen.functions import fsm
@@ -58,6 +60,7 @@ PARSE_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
 }
 
 
@@ -65,47 +68,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_payload(value: Column | str) -> Column:
-    """The payload's top-level object as ``map<string, variant>``; null when there is none."""
-    return F.from_json(_col(value).cast("string"), "map<string,variant>", PARSE_OPTIONS)
+def _text(value: Column) -> Column:
+    return value.cast("string")
 
 
-def _last_field(parsed: Column, name: str) -> Column:
-    """Value of the last occurrence of key ``name`` (null when absent)."""
-    picked = F.map_values(F.map_filter(parsed, lambda k, v: k == F.lit(name)))
-    return F.try_element_at(picked, F.lit(-1))
+def parse_fields(value: Column | str) -> Column:
+    """Struct ``(lightId variant, action variant, _corrupt string)`` of the payload's object.
 
+    A repeated key keeps its last value.  ``_corrupt`` holds the text when the
+    strict parser finds no complete object at the start; the whole struct is null
+    for blank text.
+    """
+    return F.from_json(
+        _text(_col(value)), f"{LIGHT_ID_FIELD} variant, {ACTION_FIELD} variant, _corrupt string", PARSE_OPTIONS
+    )
 
-def payload_fields(value: Column | str) -> dict[str, Column]:
-    """Parsed pieces of a payload, shared by decoding and validation."""
-    v = _col(value)
-    parsed = parse_payload(v)
-    light = _last_field(parsed, LIGHT_ID_FIELD)
-    action = _last_field(parsed, ACTION_FIELD)
-    return {
-        "value": v,
-        "parsed": parsed,
-        "light": light,
-        "light_type": F.schema_of_variant(light),
-        "action": action,
-        "action_type": F.schema_of_variant(action),
-    }
-
-
-def _error(p: dict[str, Column]) -> Column:
-    v, parsed = p["value"], p["parsed"]
-    light, action = p["light"], p["action"]
-    unknown_key = F.exists(F.map_keys(parsed), lambda k: ~k.isin(*KNOWN_FIELDS))
-    light_nested = p["light_type"].startswith("OBJECT") | p["light_type"].startswith("ARRAY")
-    action_text = action.cast("string")
+
+def is_malformed(fields: Column) -> Column:
+    return fields.isNull() | fields.getField("_corrupt").isNotNull()
+
+
+def top_level_keys(value: Column | str) -> Column:
+    """Keys of the payload's top-level object, repeats included; null when there is no complete object."""
+    return F.json_object_keys(_text(_col(value)))
+
+
+def _error_from(value: Column, malformed: Column, keys: Column, light: Column, action: Column, light_type: Column,
+                action_type: Column, action_text: Column) -> Column:
+    unknown_key = F.exists(keys, lambda k: ~k.isin(*KNOWN_FIELDS))
+    light_nested = light_type.startswith("OBJECT") | light_type.startswith("ARRAY")
     action_ok = (
         action.isNull()
-        | ((p["action_type"] == F.lit("STRING")) & action_text.isin(*fsm.ACTIONS))
-        | ((p["action_type"] == F.lit("BIGINT")) & action_text.isin(*[str(k) for k in ACTION_ORDINALS]))
+        | ((action_type == F.lit("STRING")) & action_text.isin(*fsm.ACTIONS))
+        | ((action_type == F.lit("BIGINT")) & action_text.isin(*[str(k) for k in ACTION_ORDINALS]))
     )
     return (
-        F.when(v.isNull() | (F.octet_length(v) == 0), F.lit(EMPTY))
-        .when(parsed.isNull(), F.lit(MALFORMED))
+        F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
+        .when(malformed | keys.isNull(), F.lit(MALFORMED))
         .when(unknown_key, F.lit(UNKNOWN_FIELD))
         .when(F.is_variant_null(light) | F.is_variant_null(action), F.lit(NULL_FIELD))
         .when(light_nested, F.lit(BAD_LIGHT_ID))
@@ -113,32 +112,83 @@ def _error(p: dict[str, Column]) -> Column:
     )
 
 
-def payload_error(value: Column | str) -> Column:
-    """First validation rule the payload breaks, or null when it is valid."""
-    return _error(payload_fields(value))
-
-
-def decoded_light_id(p: dict[str, Column]) -> Column:
-    return F.coalesce(p["light"].cast("string"), F.lit(DEFAULT_LIGHT_ID))
+def _light_from(light: Column) -> Column:
+    return F.coalesce(light.cast("string"), F.lit(DEFAULT_LIGHT_ID))
 
 
-def decoded_action(p: dict[str, Column]) -> Column:
-    text = p["action"].cast("string")
+def _action_from(action: Column, action_type: Column, action_text: Column) -> Column:
     by_ordinal = None
     for ordinal, name in ACTION_ORDINALS.items():
-        cond = (p["action_type"] == F.lit("BIGINT")) & (text == F.lit(str(ordinal)))
+        cond = (action_type == F.lit("BIGINT")) & (action_text == F.lit(str(ordinal)))
         by_ordinal = F.when(cond, F.lit(name)) if by_ordinal is None else by_ordinal.when(cond, F.lit(name))
-    return F.when(p["action"].isNull(), F.lit(DEFAULT_ACTION)).otherwise(by_ordinal.otherwise(text))
+    return F.when(action.isNull(), F.lit(DEFAULT_ACTION)).otherwise(by_ordinal.otherwise(action_text))
+
+
+def decode_columns(
+    df: DataFrame,
+    value: str = "value",
+    error: str = "error",
+    light_id: str = "light_id",
+    action: str = "action",
+) -> DataFrame:
+    """Add ``error``, ``light_id`` and ``action`` decoded from the payload column ``value``.
+
+    The work is split into stacked projections that refer to earlier results by
+    name: the payload is parsed once per record (one ``from_json`` for the two
+    fields, one key scan), then the types are read once, then the verdict and the
+    decoded values are derived from those columns.  Catalyst does not merge a
+    projection into the next when that would repeat an expensive expression, so
+    the parse is never evaluated again for each derived column.
+    """
+    v = F.col(value)
+    parsed = df.select("*", parse_fields(v).alias("_pl_fields"), top_level_keys(v).alias("_pl_keys"))
+    typed = parsed.select(
+        "*",
+        F.schema_of_variant(F.col(f"_pl_fields.{LIGHT_ID_FIELD}")).alias("_pl_light_type"),
+        F.schema_of_variant(F.col(f"_pl_fields.{ACTION_FIELD}")).alias("_pl_action_type"),
+        F.col(f"_pl_fields.{ACTION_FIELD}").cast("string").alias("_pl_action_text"),
+    )
+    light, act = F.col(f"_pl_fields.{LIGHT_ID_FIELD}"), F.col(f"_pl_fields.{ACTION_FIELD}")
+    lt, at, atxt = F.col("_pl_light_type"), F.col("_pl_action_type"), F.col("_pl_action_text")
+    bad = is_malformed(F.col("_pl_fields"))
+    judged = typed.select("*", _error_from(v, bad, F.col("_pl_keys"), light, act, lt, at, atxt).alias("_pl_error"))
+    ok = F.col("_pl_error").isNull()
+    decoded = F.struct(
+        F.col("_pl_error").alias(error),
+        F.when(ok, _light_from(light)).alias(light_id),
+        F.when(ok, _action_from(act, at, atxt)).alias(action),
+    )
+    # The decoded columns come out of a generator: Spark does not push a filter on
+    # generator output below it, so a later filter on the verdict cannot be
+    # rewritten into the scan with the whole decode inlined (and evaluated twice).
+    keep = [c for c in df.columns if c not in (error, light_id, action)]
+    return judged.select(*keep, F.inline(F.array(decoded)))
+
+
+def payload_error(value: Column | str) -> Column:
+    """First validation rule the payload breaks, or null when it is valid (single expression).
+
+    For whole tables prefer ``decode_columns``, which parses each payload once.
+    """
+    v = _col(value)
+    fields = parse_fields(v)
+    light, act = fields.getField(LIGHT_ID_FIELD), fields.getField(ACTION_FIELD)
+    return _error_from(
+        v, is_malformed(fields), top_level_keys(v), light, act, F.schema_of_variant(light), F.schema_of_variant(act), act.cast("string")
+    )
 
 
 def decode_payload(value: Column | str) -> Column:
-    """Struct ``(error, light_id, action)``; light_id and action are null when invalid."""
-    p = payload_fields(value)
-    err = _error(p)
+    """Struct ``(error, light_id, action)`` as a single expression; null light and action when invalid."""
+    v = _col(value)
+    fields = parse_fields(v)
+    light, act = fields.getField(LIGHT_ID_FIELD), fields.getField(ACTION_FIELD)
+    at, atxt = F.schema_of_variant(act), act.cast("string")
+    err = _error_from(v, is_malformed(fields), top_level_keys(v), light, act, F.schema_of_variant(light), at, atxt)
     return F.struct(
         err.alias("error"),
-        F.when(err.isNull(), decoded_light_id(p)).alias("light_id"),
-        F.when(err.isNull(), decoded_action(p)).alias("action"),
+        F.when(err.isNull(), _light_from(light)).alias("light_id"),
+        F.when(err.isNull(), _action_from(act, at, atxt)).alias("action"),
     )
 
 

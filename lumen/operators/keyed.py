@@ -89,7 +89,14 @@ def ordered_trace(
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = list(order)
-    events = clustered if identity is None else clustered.dropDuplicates([*keys, SLICE, *identity])
+    if identity is None:
+        events = clustered
+    elif list(identity) == order[: len(identity)]:
+        # De-duplicating sorts by the identity, which is the window's order: one sort serves both.
+        events = clustered.dropDuplicates([*keys, SLICE, *identity])
+    else:
+        # Copies are equal in every column: a hash distinct, then the window's own sort.
+        events = clustered.distinct()
     if state is not None:
         events = events.withColumn("state", state)
     w_local = Window.partitionBy(*keys, SLICE).orderBy(*order)
@@ -159,11 +166,12 @@ def running_position(
 def key_totals(df: DataFrame, key: str, identity: Sequence[str], last_by: str, value: Column) -> DataFrame:
     """Per key: distinct events, the value of the latest one, first and last ``last_by``.
 
-    De-duplication shuffles on ``(key, identity)``, which spreads a hot key over
+    Rows sharing ``identity`` must be copies (equal in every selected column).
+    De-duplication shuffles on all those columns, which spreads a hot key over
     all tasks; the per-key aggregate then only moves partial results (one row per
     key per task), so skew never concentrates raw rows.
     """
-    distinct = df.select(key, *identity, last_by, value.alias("_v")).dropDuplicates([key, *identity])
+    distinct = df.select(key, *identity, last_by, value.alias("_v")).distinct()
     return distinct.groupBy(key).agg(
         F.count(F.lit(1)).alias("_count"),
         F.max_by("_v", last_by).alias("_last_value"),

@@ -26,9 +26,7 @@ LIGHT_ORDER = ["timestamp", "partition", "offset", "topic"]
 
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Add ``error``, ``light_id`` and ``action`` decoded from ``value`` (one parse per record)."""
-    return messages.withColumn("_d", P.decode_payload("value")).select(
-        "*", F.col("_d.error").alias("error"), F.col("_d.light_id").alias("light_id"), F.col("_d.action").alias("action")
-    ).drop("_d")
+    return P.decode_columns(messages)
 
 
 def valid_records(messages: DataFrame) -> DataFrame:
@@ -37,7 +35,14 @@ def valid_records(messages: DataFrame) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(RECORD_ID)
+    """One row per record id.
+
+    Copies of a record are equal in every column, so for the narrow projections
+    the jobs use (record id plus values derived from the record) ``distinct()``
+    gives the same rows as de-duplicating on the id, and plans as a hash
+    aggregate with no per-row buffers.
+    """
+    return df.distinct()
 
 
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +55,7 @@ def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct record with the first reason its payload is rejected (null when valid)."""
-    d = read_messages(spark, root).select(*RECORD_ID, P.payload_error("value").alias("error"))
+    d = with_decoded(read_messages(spark, root).select(*RECORD_ID, "value")).select(*RECORD_ID, "error")
     return distinct_records(d)
 
 
@@ -67,7 +72,7 @@ INGEST_LIGHT_MESSAGES_SQL = "SELECT DISTINCT * FROM light_messages"
 
 def ingest_light_messages(spark: SparkSession, root: str) -> DataFrame:
     """The raw topic records, one row per record: copies dropped, nothing decoded or changed."""
-    return distinct_records(read_messages(spark, root))
+    return read_messages(spark, root).dropDuplicates(RECORD_ID)
 
 
 def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: str) -> int:
@@ -77,7 +82,7 @@ def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: st
     """
     from lumen.schemas import MESSAGES
 
-    incoming = distinct_records(messages)
+    incoming = messages.dropDuplicates(RECORD_ID)
     try:
         existing = spark.read.schema(MESSAGES).parquet(table_path)
         existing.limit(1).count()

@@ -217,8 +217,8 @@ def quarantine_job(spark: SparkSession, source: DataFrame, quarantine: str, chec
     Copies are dropped per topic partition with an offset high-water mark, so
     state is one number per partition rather than one entry per record.
     """
-    bad = source.select(*M.RECORD_ID, "timestamp", "value", P.payload_error("value").alias("error")).filter(
-        F.col("error").isNotNull()
+    bad = M.with_decoded(source.select(*M.RECORD_ID, "timestamp", "value")).filter(F.col("error").isNotNull()).select(
+        *M.RECORD_ID, "timestamp", "value", "error"
     )
     once = run_stream(bad, PartitionDeduplicator(QUARANTINE_SCHEMA), "append")
     jobs.run_available(jobs.append_to_folder(once, quarantine), checkpoint)
