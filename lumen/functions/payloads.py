@@ -68,6 +68,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The compact form most producers write: {"lightId":"<text without quote, backslash or
+# control characters>","action":"TURN_ON" or "TURN_OFF"} at the very start of the value.
+# Such a payload is valid and decodes to exactly the captured id and action, so it can
+# skip the JSON parser; anything else takes the full path.
+COMPACT_PATTERN = r'^\{"lightId":"([^"\\\x00-\x1f]*)","action":"(TURN_ON|TURN_OFF)"\}'
+
+
 def _text(value: Column) -> Column:
     return value.cast("string")
 
@@ -133,15 +140,23 @@ def decode_columns(
 ) -> DataFrame:
     """Add ``error``, ``light_id`` and ``action`` decoded from the payload column ``value``.
 
-    The work is split into stacked projections that refer to earlier results by
-    name: the payload is parsed once per record (one ``from_json`` for the two
-    fields, one key scan), then the types are read once, then the verdict and the
-    decoded values are derived from those columns.  Catalyst does not merge a
+    Payloads in the compact form (``COMPACT_PATTERN``) are decoded by one anchored
+    regular expression.  The others go through stacked projections that refer to
+    earlier results by name: the payload is parsed once per record (one
+    ``from_json`` for the two fields, one key scan), then the types are read once,
+    then the verdict and the decoded values are derived from those columns.  Catalyst does not merge a
     projection into the next when that would repeat an expensive expression, so
     the parse is never evaluated again for each derived column.
     """
     v = F.col(value)
-    parsed = df.select("*", parse_fields(v).alias("_pl_fields"), top_level_keys(v).alias("_pl_keys"))
+    text = _text(v)
+    quick = df.select("*", F.regexp_extract(text, COMPACT_PATTERN, 2).alias("_pl_quick"))
+    slow = F.coalesce(F.col("_pl_quick"), F.lit("")) == F.lit("")
+    parsed = quick.select(
+        "*",
+        F.when(slow, parse_fields(v)).alias("_pl_fields"),
+        F.when(slow, top_level_keys(v)).alias("_pl_keys"),
+    )
     typed = parsed.select(
         "*",
         F.schema_of_variant(F.col(f"_pl_fields.{LIGHT_ID_FIELD}")).alias("_pl_light_type"),
@@ -151,12 +166,13 @@ def decode_columns(
     light, act = F.col(f"_pl_fields.{LIGHT_ID_FIELD}"), F.col(f"_pl_fields.{ACTION_FIELD}")
     lt, at, atxt = F.col("_pl_light_type"), F.col("_pl_action_type"), F.col("_pl_action_text")
     bad = is_malformed(F.col("_pl_fields"))
-    judged = typed.select("*", _error_from(v, bad, F.col("_pl_keys"), light, act, lt, at, atxt).alias("_pl_error"))
+    full_error = _error_from(v, bad, F.col("_pl_keys"), light, act, lt, at, atxt)
+    judged = typed.select("*", F.when(slow, full_error).alias("_pl_error"))
     ok = F.col("_pl_error").isNull()
     decoded = F.struct(
         F.col("_pl_error").alias(error),
-        F.when(ok, _light_from(light)).alias(light_id),
-        F.when(ok, _action_from(act, at, atxt)).alias(action),
+        F.when(~slow, F.regexp_extract(text, COMPACT_PATTERN, 1)).when(ok, _light_from(light)).alias(light_id),
+        F.when(~slow, F.col("_pl_quick")).when(ok, _action_from(act, at, atxt)).alias(action),
     )
     # The decoded columns come out of a generator: Spark does not push a filter on
     # generator output below it, so a later filter on the verdict cannot be

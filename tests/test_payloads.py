@@ -99,3 +99,26 @@ def test_decode_matches_reference_on_tables(spark, which, request):
         e, light, action = want[k]
         assert (r.valid, r.light_id, r.action) == (e is None, light, action), k
         assert val[k] == e, k
+
+
+# Made-up compact payloads: the first three take the regex path, the rest only look compact.
+COMPACT = [
+    (b'{"lightId":"lobby-main","action":"TURN_OFF"}', (None, "lobby-main", "TURN_OFF")),
+    ('{"lightId":"salón 94","action":"TURN_ON"} tail'.encode(), (None, "salón 94", "TURN_ON")),
+    (b'{"lightId":"","action":"TURN_ON"}', (None, "", "TURN_ON")),
+    (b'{"lightId":"a\\"b","action":"TURN_ON"}', (None, 'a"b', "TURN_ON")),
+    (b'{"lightId":"a\\u0041","action":"TURN_OFF"}', (None, "aA", "TURN_OFF")),
+    (b'{"lightId":"x","action":"TURN_ON","lightId":"y"}', (None, "y", "TURN_ON")),
+    (b'{"lightId":"x","action":"TURN_ON","extra":1}', ("unknown_field", None, None)),
+    (b'{"lightId":"x","action":"TURN_ONX"}', ("bad_action", None, None)),
+    (b'{"lightId":"x\ty","action":"TURN_ON"}', ("malformed", None, None)),
+]
+
+
+def test_staged_decoder_with_compact_path(spark):
+    cases = CASES + COMPACT
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, value binary")
+    for row in P.decode_columns(df).collect():
+        payload, expected = cases[row.i]
+        assert (row.error, row.light_id, row.action) == expected, payload
+        assert R.decode(payload) == expected, payload
