@@ -23,7 +23,7 @@ def _records(root):
     return list(seen.values())
 
 
-@pytest.fixture(scope="module", params=["sf_small", "odd_dir"])
+@pytest.fixture(scope="module", params=["sf_tiny", "odd_dir"])
 def case(request):
     root = request.getfixturevalue(request.param)
     return root, _records(root)

@@ -41,7 +41,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_against_reference_sql(spark, name, which, request):
     root = request.getfixturevalue(which)
