@@ -315,3 +315,40 @@ def commands_to_topic(spark: SparkSession, root: str, topic: str = "light-comman
     base = work_dir(spark, "commands_to_topic")
     commands_to_topic_job(spark, C.read_commands(spark, root), f"{base}/topic", topic)
     return spark.read.parquet(f"{base}/topic")
+
+
+# ---------------------------------------------------------------------------
+# Live forms: a broker-backed relay and the endless counter printed to the console.
+
+
+def counting_relay_live(spark: SparkSession, settings, checkpoint: str, quarantine: str, strict: bool = False):
+    """Start the relay on a live topic: source topic in, JSON values (no key) out to the sink topic.
+
+    ``settings`` is a ``lumen.sources.kafka.TopicSettings``; the servers come from it or
+    from the ``KAFKA_BOOTSTRAP_SERVERS`` environment variable.  Returns the running
+    queries (relay, and quarantine unless ``strict``).
+    """
+    from lumen.sources import kafka
+
+    source = kafka.kafka_source(spark, settings)
+    if strict:
+        err = P.payload_error("value")
+        source = source.filter(
+            F.when(err.isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("invalid payload: "), err)))
+        )
+    relayed = relay_records(source)
+    queries = [kafka.kafka_sink(relayed, settings, f"{checkpoint}/relay").start()]
+    if not strict:
+        bad = M.with_decoded(source.select(*M.RECORD_ID, "timestamp", "value")).filter(F.col("error").isNotNull())
+        once = run_stream(bad.select(*M.RECORD_ID, "timestamp", "value", "error"), PartitionDeduplicator(QUARANTINE_SCHEMA))
+        queries.append(jobs.append_to_folder(once, quarantine).option("checkpointLocation", f"{checkpoint}/quarantine").start())
+    return queries
+
+
+def counter_to_console_live(spark: SparkSession, checkpoint: str, readers: int = 1, rows_per_second: int = 1):
+    """Start the endless counter (1, 2, 3, ... per reader, about one a second) printed untruncated."""
+    from lumen.sources.counter import counter_stream
+    from lumen.sources.sinks import console_stream
+
+    ticks = counter_stream(spark, readers=readers, rows_per_second=rows_per_second)
+    return console_stream(ticks).option("checkpointLocation", checkpoint).start()
