@@ -178,3 +178,36 @@ def key_totals(df: DataFrame, key: str, identity: Sequence[str], last_by: str, v
         F.min(last_by).alias("_first"),
         F.max(last_by).alias("_last"),
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    key: str | Sequence[str] | None,
+    order: str,
+    value: str,
+    identity: Sequence[str],
+    slice_expr: Column,
+    out: str = "max_before",
+) -> DataFrame:
+    """For each distinct row, the greatest ``value`` among rows of its key with a lower ``order``.
+
+    The skew-safe form of ``max(value) OVER (PARTITION BY key ORDER BY order ROWS
+    BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)``: the maximum is taken inside
+    each slice of ``order`` and the per-slice maxima are prefix-combined per key and
+    joined back, so neither a hot key nor a global scan (``key=None``) runs in one
+    task.  Nulls in ``value`` are ignored; rows sharing ``identity`` are copies.
+    """
+    keys = [] if key is None else ([key] if isinstance(key, str) else list(key))
+    if not keys:
+        df = df.withColumn("_all", F.lit(0))
+        keys = ["_all"]
+    clustered = cluster(df, keys, slice_expr)
+    distinct = clustered.dropDuplicates([*keys, SLICE, *identity])
+    w_local = Window.partitionBy(*keys, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = distinct.withColumn("_m_local", F.max(value).over(w_local))
+    slice_max = clustered.groupBy(*keys, SLICE).agg(F.max(value).alias("_smax"))
+    w_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = slice_max.select(*keys, SLICE, F.max("_smax").over(w_slices).alias("_m_before"))
+    joined = local.join(prefix, [*keys, SLICE], "inner")
+    result = joined.withColumn(out, F.greatest(F.col("_m_local"), F.col("_m_before")))
+    return result.drop("_m_local", "_m_before", SLICE, "_all")

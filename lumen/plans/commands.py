@@ -368,3 +368,48 @@ def commands_to_topic(spark: SparkSession, root: str, topic: str = "light-comman
         encode_event("light_id", "action").alias("value"),
         F.lit(topic).alias("topic"),
     )
+
+
+LATE_COMMANDS_SQL = """
+WITH c AS (SELECT DISTINCT seq, light_id, action, issued_at FROM light_commands),
+m AS (
+  SELECT *, max(issued_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM c
+)
+SELECT seq, light_id, issued_at, epoch_us(m) - epoch_us(issued_at) AS lateness_us
+FROM m WHERE issued_at < m
+"""
+
+
+def late_commands(spark: SparkSession, root: str, slice_width: int = keyed.COMMAND_SLICE_SEQS) -> DataFrame:
+    """Commands issued earlier than a command that arrived before them, and by how much.
+
+    Switch clocks drift and commands queue, so a command's ``issued_at`` can be
+    earlier than that of commands with a lower seq; this lists each such command
+    (any action, copies once) with the gap to the latest earlier issue time, in
+    microseconds.  Commands without an issue time are neither late nor counted.
+    The running maximum over the whole log is a sliced scan, not a single-task window.
+    """
+    c = read_commands(spark, root).select("seq", "light_id", "issued_at")
+    m = keyed.running_max_before(c, None, "seq", "issued_at", ["seq"], keyed.seq_slice("seq", slice_width), "_m")
+    return m.filter(F.col("issued_at") < F.col("_m")).select(
+        "seq", "light_id", "issued_at", (F.unix_micros("_m") - F.unix_micros("issued_at")).alias("lateness_us")
+    )
+
+
+IDLE_SAVED_LIGHTS_SQL = """
+SELECT s.light_id, s.state, s.command_count, s.saved_at
+FROM saved_light_state s
+WHERE NOT EXISTS (
+  SELECT 1 FROM light_commands c WHERE c.light_id = s.light_id AND c.action IN ('TURN_ON', 'TURN_OFF')
+)
+"""
+
+
+def idle_saved_lights(spark: SparkSession, root: str) -> DataFrame:
+    """Saved lights that received no valid new command: candidates for retirement.
+
+    A left anti join of the saved table with the distinct lights of the command
+    log (aggregated first, so the join sees one row per light on each side).
+    """
+    lights = valid_commands(read_commands(spark, root)).select("light_id").distinct()
+    return read_saved_state(spark, root).join(lights, "light_id", "left_anti")

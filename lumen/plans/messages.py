@@ -12,7 +12,7 @@ decoded columns instead of raw payload bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.functions import fsm
@@ -239,32 +239,16 @@ FROM m WHERE "timestamp" < m
 def late_messages(spark: SparkSession, root: str, offset_slice: int = OFFSET_SLICE) -> DataFrame:
     """Records whose producer time is earlier than that of a lower offset in their partition.
 
-    The running maximum of earlier timestamps is a two-level scan: a topic
-    partition can hold a large share of the topic, so offsets are cut into
-    slices, the maximum is taken inside each slice and the per-slice maxima are
-    prefix-combined per partition and joined back.
+    The running maximum of earlier timestamps is a two-level scan
+    (``keyed.running_max_before``): a topic partition can hold a large share of the
+    topic, so offsets are cut into slices whose maxima are prefix-combined.
     """
-    part = ["topic", "partition"]
     recs = read_messages(spark, root).select(*RECORD_ID, "timestamp")
-    clustered = recs.withColumn("_oslice", F.floor(F.col("offset") / F.lit(offset_slice)).cast("long")).repartition(
-        *part, "_oslice"
+    m = keyed.running_max_before(
+        recs, ["topic", "partition"], "offset", "timestamp", ["offset"], keyed.seq_slice("offset", offset_slice), "_m"
     )
-    distinct = clustered.dropDuplicates(RECORD_ID)
-    w_local = Window.partitionBy(*part, "_oslice").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    local = distinct.withColumn("_m_local", F.max("timestamp").over(w_local))
-    slice_max = clustered.groupBy(*part, "_oslice").agg(F.max("timestamp").alias("_smax"))
-    w_slices = Window.partitionBy(*part).orderBy("_oslice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = slice_max.select(*part, "_oslice", F.max("_smax").over(w_slices).alias("_m_before"))
-    joined = local.join(prefix, [*part, "_oslice"], "inner")
-    m = F.greatest(F.col("_m_local"), F.col("_m_before"))
-    return (
-        joined.withColumn("_m", m)
-        .filter(F.col("timestamp") < F.col("_m"))
-        .select(
-            *RECORD_ID,
-            "timestamp",
-            (F.unix_micros("_m") - F.unix_micros("timestamp")).alias("lateness_us"),
-        )
+    return m.filter(F.col("timestamp") < F.col("_m")).select(
+        *RECORD_ID, "timestamp", (F.unix_micros("_m") - F.unix_micros("timestamp")).alias("lateness_us")
     )
 
 

@@ -24,6 +24,9 @@ CASES = {
     "merge": (C.merge_light_state, C.MERGE_LIGHT_STATE_SQL),
     "fsm_transition": (C.fsm_transition, C.FSM_TRANSITION_SQL),
     "ingest_commands": (C.ingest_light_commands, C.INGEST_LIGHT_COMMANDS_SQL),
+    "late_commands": (C.late_commands, C.LATE_COMMANDS_SQL),
+    "late_commands_sliced": (lambda s, r: C.late_commands(s, r, slice_width=50), C.LATE_COMMANDS_SQL),
+    "idle_saved_lights": (C.idle_saved_lights, C.IDLE_SAVED_LIGHTS_SQL),
     "encode": (C.encode_commands, C.ENCODE_COMMANDS_SQL),
     "ingest_messages": (M.ingest_light_messages, M.INGEST_LIGHT_MESSAGES_SQL),
     "duplicates": (M.duplicate_deliveries, M.DUPLICATE_DELIVERIES_SQL),
