@@ -227,3 +227,18 @@ def test_commands_to_topic_keeps_seq_order_per_file(spark, sf_tiny, tmp_path):
         assert seqs == sorted(seqs)
         total += len(seqs)
     assert total == C.ingest_light_commands(spark, sf_tiny).count()
+
+
+@pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
+def test_topic_streams_in_one_batch_equal_batch_jobs(spark, which, request):
+    from pyspark.sql import functions as F
+
+    root = request.getfixturevalue(which)
+    cols = ["topic", "partition", "offset", "light_id", "action", "running_count", "value"]
+    assert rows(S.counting_relay(spark, root), cols) == rows(M.counting_relay_backfill(spark, root), cols)
+    assert rows(S.key_counts_stream(spark, root), ["light_id", "commands"]) == rows(
+        M.message_counts_per_light(spark, root), ["light_id", "commands"]
+    )
+    bad = M.validate_payloads(spark, root).filter(F.col("error").isNotNull())
+    cols = ["topic", "partition", "offset", "error"]
+    assert rows(S.quarantine_bad_payloads(spark, root), cols) == rows(bad, cols)
