@@ -155,11 +155,18 @@ MACHINE_STATE = T.StructType(
 
 
 def _new_commands(events: pd.DataFrame, last_seq) -> pd.DataFrame:
-    """Valid commands not seen before: copies of a seq count once, older seqs were already applied."""
-    ev = events[events["action"].isin(fsm.ACTIONS)].drop_duplicates("seq")
+    """Valid commands not seen before, from rows sorted by seq.
+
+    Copies of a seq are adjacent after the sort and count once; seqs at or below
+    the last applied one were handled in an earlier call.
+    """
+    seq = events["seq"].to_numpy()
+    keep = np.isin(events["action"].to_numpy(), fsm.ACTIONS)
+    if len(seq) > 1:
+        keep[1:] &= seq[1:] != seq[:-1]
     if last_seq is not None and not pd.isna(last_seq):
-        ev = ev[ev["seq"] > last_seq]
-    return ev.reset_index(drop=True)
+        keep &= seq > last_seq
+    return events if keep.all() else events[keep]
 
 
 class LightStateMachine(KeyedProcessor):
@@ -190,28 +197,33 @@ class LightStateMachine(KeyedProcessor):
         n = len(ev)
         if n == 0:
             return self.empty_output(), state
-        states = np.where(ev["action"].to_numpy() == fsm.TURN_ON, fsm.ON, fsm.OFF).astype(object)
-        prev = np.empty(n, dtype=object)
-        prev[0] = cur or fsm.UNKNOWN
-        prev[1:] = states[:-1]
+        seq = ev["seq"].to_numpy(dtype=np.int64)
+        action = ev["action"].to_numpy()
+        states = np.where(action == fsm.TURN_ON, fsm.ON, fsm.OFF).astype(object)
         counts = np.arange(1, n + 1, dtype=np.int64) + int(count or 0)
-        new_state = (states[-1], int(counts[-1]), int(ev["seq"].iloc[-1]))
+        new_state = (states[-1], int(counts[-1]), int(seq[-1]))
         if self.emit == "latest":
             out = pd.DataFrame({"light_id": [key[0]], "state": [states[-1]], "last_seq": [new_state[2]]})
             return out, new_state
+        prev = np.empty(n, dtype=object)
+        prev[0] = cur or fsm.UNKNOWN
+        prev[1:] = states[:-1]
+        changed = states != prev
+        if self.emit == "changes":
+            seq, action, prev, states, counts, changed = (
+                a[changed] for a in (seq, action, prev, states, counts, changed)
+            )
         out = pd.DataFrame(
             {
-                "seq": ev["seq"].astype("int64"),
-                "light_id": ev["light_id"],
-                "action": ev["action"],
+                "seq": seq,
+                "light_id": np.full(len(seq), key[0], dtype=object),
+                "action": action,
                 "prev_state": prev,
                 "state": states,
-                "changed": states != prev,
+                "changed": changed,
                 "running_count": counts,
             }
         )
-        if self.emit == "changes":
-            out = out[out["changed"]].reset_index(drop=True)
         return out, new_state
 
 
@@ -241,7 +253,15 @@ class RunningCounter(KeyedProcessor):
         if ev.empty:
             return self.empty_output(), state
         counts = np.arange(1, len(ev) + 1, dtype=np.int64) + int(count or 0)
-        out = ev[["seq", "light_id", "action", "issued_at"]].assign(running_count=counts)
+        out = pd.DataFrame(
+            {
+                "seq": ev["seq"].to_numpy(),
+                "light_id": np.full(len(ev), key[0], dtype=object),
+                "action": ev["action"].to_numpy(),
+                "issued_at": ev["issued_at"].to_numpy(),
+                "running_count": counts,
+            }
+        )
         return out, (int(counts[-1]), int(ev["seq"].iloc[-1]))
 
 
@@ -302,30 +322,34 @@ class TopicLightCounter(KeyedProcessor):
 
     def process(self, key, events, state):
         count, topics, parts, offsets = state
-        marks = {(t, int(p)): int(o) for t, p, o in zip(list(topics or []), list(parts or []), list(offsets or []))}
-        ev = events.drop_duplicates(RECORD_ID)
-        if marks:
-            seen = np.array(
-                [o <= marks.get((t, int(p)), -1) for t, p, o in zip(ev["topic"], ev["partition"], ev["offset"])],
-                dtype=bool,
-            )
-            ev = ev[~seen]
-        ev = ev.reset_index(drop=True)
-        if ev.empty:
+        topic = events["topic"].to_numpy()
+        part = events["partition"].to_numpy()
+        off = events["offset"].to_numpy(dtype=np.int64)
+        # Copies of one record are equal in every column: keep the first of each id.
+        keep = ~events.duplicated(RECORD_ID).to_numpy()
+        for t, p, o in zip(list(topics or []), list(parts or []), list(offsets or [])):
+            keep &= ~((topic == t) & (part == p) & (off <= o))
+        if not keep.any():
             return self.empty_output(), state
-        counts = np.arange(1, len(ev) + 1, dtype=np.int64) + int(count or 0)
-        top = ev.groupby(["topic", "partition"], sort=False)["offset"].max()
-        for (t, p), o in top.items():
+        ev = events if keep.all() else events[keep]
+        n = len(ev)
+        counts = np.arange(1, n + 1, dtype=np.int64) + int(count or 0)
+        marks = {(t, int(p)): int(o) for t, p, o in zip(list(topics or []), list(parts or []), list(offsets or []))}
+        for (t, p), o in ev.groupby(["topic", "partition"], sort=False)["offset"].max().items():
             marks[(t, int(p))] = max(int(o), marks.get((t, int(p)), -1))
-        new_state = (
-            int(counts[-1]),
-            [t for t, _ in marks],
-            [p for _, p in marks],
-            list(marks.values()),
-        )
+        new_state = (int(counts[-1]), [t for t, _ in marks], [p for _, p in marks], list(marks.values()))
         if self.emit == "totals":
             return pd.DataFrame({"light_id": [key[0]], "commands": [int(counts[-1])]}), new_state
-        out = ev[["topic", "partition", "offset", "light_id", "action"]].assign(running_count=counts)
+        out = pd.DataFrame(
+            {
+                "topic": ev["topic"].to_numpy(),
+                "partition": ev["partition"].to_numpy(),
+                "offset": ev["offset"].to_numpy(),
+                "light_id": np.full(n, key[0], dtype=object),
+                "action": ev["action"].to_numpy(),
+                "running_count": counts,
+            }
+        )
         return out, new_state
 
 
