@@ -211,3 +211,24 @@ def running_max_before(
     joined = local.join(prefix, [*keys, SLICE], "inner")
     result = joined.withColumn(out, F.greatest(F.col("_m_local"), F.col("_m_before")))
     return result.drop("_m_local", "_m_before", SLICE, "_all")
+
+
+# Target number of rows (of all keys together) per time slice when the width is derived from data.
+TARGET_SLICE_ROWS = 1 << 20
+
+
+def time_width_for(df: DataFrame, ts: str, target_rows: int = TARGET_SLICE_ROWS) -> int:
+    """A time-slice width (microseconds) holding about ``target_rows`` rows of all keys together.
+
+    One aggregate over the timestamp column (span and row count, a single row to
+    the driver).  Rows per slice then average ``target_rows`` across every key, so
+    no single key's slice can average more, whatever its share; bursts scale it by
+    their peak-to-mean rate.
+    """
+    row = df.agg(
+        F.min(F.unix_micros(F.col(ts))).alias("lo"), F.max(F.unix_micros(F.col(ts))).alias("hi"), F.count(ts).alias("n")
+    ).first()
+    if row is None or not row["n"]:
+        return 1
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    return max(1, span * target_rows // int(row["n"]) + 1)

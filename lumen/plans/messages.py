@@ -93,12 +93,18 @@ def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: st
     return spark.read.schema(MESSAGES).parquet(table_path).count()
 
 
-def trace_records(valid: DataFrame, slice_micros: int = keyed.MESSAGE_SLICE_MICROS) -> DataFrame:
+def trace_records(valid: DataFrame, slice_micros: int | None = None) -> DataFrame:
     """State machine trace over valid records, one row per distinct record.
 
     Rows are clustered by (light, slice of producer time), so a hot light is
-    spread over many tasks; see ``lumen.operators.keyed``.
+    spread over many tasks; see ``lumen.operators.keyed``.  Without
+    ``slice_micros`` the slice width is derived from the records' time span and
+    count (``keyed.time_width_for``), so slices hold a bounded number of rows at
+    any scale; callers holding the raw records pass the width computed on them,
+    which needs only the timestamp column.
     """
+    if slice_micros is None:
+        slice_micros = keyed.time_width_for(valid, "timestamp")
     clustered = keyed.cluster(
         valid.select(*RECORD_ID, "timestamp", "light_id", "action"),
         "light_id",
@@ -107,11 +113,11 @@ def trace_records(valid: DataFrame, slice_micros: int = keyed.MESSAGE_SLICE_MICR
     return keyed.ordered_trace(clustered, "light_id", LIGHT_ORDER, RECORD_ID, fsm.state_after("action"))
 
 
-def light_state_from_messages(
-    spark: SparkSession, root: str, slice_micros: int = keyed.MESSAGE_SLICE_MICROS
-) -> DataFrame:
+def light_state_from_messages(spark: SparkSession, root: str, slice_micros: int | None = None) -> DataFrame:
     """Each light's on/off trace from the topic, one row per valid distinct record."""
-    t = trace_records(valid_records(read_messages(spark, root)), slice_micros)
+    msgs = read_messages(spark, root)
+    width = slice_micros or keyed.time_width_for(msgs, "timestamp")
+    t = trace_records(valid_records(msgs), width)
     return t.select(
         *RECORD_ID, "timestamp", "light_id", "action", "prev_state", "state", "changed", "running_count"
     )
@@ -124,11 +130,11 @@ def relay_output(trace: DataFrame) -> DataFrame:
     )
 
 
-def counting_relay_backfill(
-    spark: SparkSession, root: str, slice_micros: int = keyed.MESSAGE_SLICE_MICROS
-) -> DataFrame:
+def counting_relay_backfill(spark: SparkSession, root: str, slice_micros: int | None = None) -> DataFrame:
     """The relay's output for every valid record of the retained topic, computed as one batch."""
-    return relay_output(trace_records(valid_records(read_messages(spark, root)), slice_micros))
+    msgs = read_messages(spark, root)
+    width = slice_micros or keyed.time_width_for(msgs, "timestamp")
+    return relay_output(trace_records(valid_records(msgs), width))
 
 
 def relay_backfill_job(
@@ -141,7 +147,7 @@ def relay_backfill_job(
     """
     decoded = with_decoded(messages)
     valid = decoded.filter(F.col("error").isNull()).drop("error")
-    relay_output(trace_records(valid)).select(
+    relay_output(trace_records(valid, keyed.time_width_for(messages, "timestamp"))).select(
         F.lit(None).cast("binary").alias("key"), "value", "running_count", *RECORD_ID
     ).write.mode("overwrite").parquet(out_path)
     bad = decoded.filter(F.col("error").isNotNull()).select(*RECORD_ID, "timestamp", "value", "error")
