@@ -144,7 +144,7 @@ def decode_columns(
     regular expression.  The others go through stacked projections that refer to
     earlier results by name: the payload is parsed once per record (one
     ``from_json`` for the two fields, one key scan), then the types are read once,
-    then the verdict and the decoded values are derived from those columns.  Catalyst does not merge a
+    then the outcome and the decoded values are derived from those columns.  Catalyst does not merge a
     projection into the next when that would repeat an expensive expression, so
     the parse is never evaluated again for each derived column.
     """
@@ -167,7 +167,7 @@ def decode_columns(
     lt, at, atxt = F.col("_pl_light_type"), F.col("_pl_action_type"), F.col("_pl_action_text")
     bad = is_malformed(F.col("_pl_fields"))
     full_error = _error_from(v, bad, F.col("_pl_keys"), light, act, lt, at, atxt)
-    judged = typed.select("*", F.when(slow, full_error).alias("_pl_error"))
+    checked = typed.select("*", F.when(slow, full_error).alias("_pl_error"))
     ok = F.col("_pl_error").isNull()
     decoded = F.struct(
         F.col("_pl_error").alias(error),
@@ -175,10 +175,10 @@ def decode_columns(
         F.when(~slow, F.col("_pl_quick")).when(ok, _action_from(act, at, atxt)).alias(action),
     )
     # The decoded columns come out of a generator: Spark does not push a filter on
-    # generator output below it, so a later filter on the verdict cannot be
+    # generator output below it, so a later filter on the outcome cannot be
     # rewritten into the scan with the whole decode inlined (and evaluated twice).
     keep = [c for c in df.columns if c not in (error, light_id, action)]
-    return judged.select(*keep, F.inline(F.array(decoded)))
+    return checked.select(*keep, F.inline(F.array(decoded)))
 
 
 def payload_error(value: Column | str) -> Column:

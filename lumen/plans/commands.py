@@ -46,7 +46,7 @@ def trace_commands(
     return traced.select(*TRACE_COLUMNS, *keep)
 
 
-# Reference answer for the trace, for DuckDB over the same tables.
+# The trace stated in SQL, for DuckDB over the same tables (used by the tests).
 LIGHT_STATE_TRACE_SQL = """
 WITH c AS (
   SELECT DISTINCT seq, light_id, action FROM light_commands

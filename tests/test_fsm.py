@@ -19,7 +19,7 @@ def commands_df(spark, rows):
 
 
 def fold(rows, start=None):
-    """Plain sequential reference: apply commands one by one in seq order per light."""
+    """Plain sequential fold: apply commands one by one in seq order per light."""
     start = start or {}
     state, count, out, seen = {}, {}, [], set()
     for seq, light, action in sorted(rows, key=lambda r: r[0]):

@@ -6,7 +6,7 @@ import json
 
 import pyarrow.parquet as pq
 
-import payload_reference as R
+import payload_rules as R
 from lumen.plans import commands as C
 from lumen.plans import messages as M
 

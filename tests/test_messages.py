@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-import payload_reference as R
+import payload_rules as R
 from lumen.plans import messages as M
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import payload_reference as R
+import payload_rules as R
 from lumen.functions import payloads as P
 from lumen.plans import messages as M
 
@@ -87,7 +87,7 @@ def test_encode_then_decode_round_trip(spark, sf_small):
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_decode_matches_reference_on_tables(spark, which, request):
+def test_decode_matches_plain_rules_on_tables(spark, which, request):
     root = request.getfixturevalue(which)
     rows = pq.read_table(f"{root}/light_messages.parquet", columns=["topic", "partition", "offset", "value"]).to_pylist()
     want = {(r["topic"], r["partition"], r["offset"]): R.decode(r["value"]) for r in rows}

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-import payload_reference as R
+import payload_rules as R
 from lumen.plans import commands as C
 from lumen.plans import counter as K
 from lumen.plans import messages as M

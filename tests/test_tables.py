@@ -1,4 +1,4 @@
-"""Batch jobs over the tables compared with their DuckDB reference SQL, on normal and odd data."""
+"""Batch jobs over the tables compared with their DuckDB SQL, on normal and odd data."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = {
 
 @pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_against_reference_sql(spark, name, which, request):
+def test_against_expected_sql(spark, name, which, request):
     root = request.getfixturevalue(which)
     fn, sql = CASES[name]
     assert_same(fn(spark, root), root, sql)
