@@ -186,6 +186,24 @@ def counting_relay(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*M.RECORD_ID, "light_id", "action", "running_count", "value")
 
 
+def light_state_from_messages_job(
+    spark: SparkSession, source: DataFrame, sink: str, quarantine: str, checkpoint: str
+) -> None:
+    """Track each light's on/off state from a topic stream; invalid records go to ``quarantine``."""
+    traced = run_stream(M.valid_records(source), TopicLightCounter("trace"), "append")
+    jobs.run_available(jobs.append_to_folder(traced, sink), f"{checkpoint}/trace")
+    quarantine_job(spark, source, quarantine, f"{checkpoint}/quarantine")
+
+
+def light_state_from_messages_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The per-light trace from the topic as a continuous job; returns the trace it appended."""
+    base = work_dir(spark, "light_state_from_messages_stream")
+    light_state_from_messages_job(
+        spark, messages_stream(spark, root), f"{base}/trace", f"{base}/quarantine", f"{base}/checkpoint"
+    )
+    return spark.read.parquet(f"{base}/trace")
+
+
 def key_counts_job(spark: SparkSession, source: DataFrame, changelog: str, checkpoint: str) -> None:
     """Upsert table of valid distinct records per light; each batch writes only lights whose count grew."""
     totals = run_stream(M.valid_records(source), TopicLightCounter("totals"), "update")
@@ -255,6 +273,25 @@ def counter_to_console(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/printed").select("reader", "value", "ingest_ts")
 
 
+def ticks_per_minute_job(spark: SparkSession, source: DataFrame, changelog: str, checkpoint: str) -> None:
+    """Per-reader counts in one-minute windows of emission time, kept up to date as rows arrive.
+
+    No watermark: a row arriving late still updates its window, so the final table
+    equals the batch count.  Each batch writes only the windows it changed.
+    """
+    from lumen.plans.counter import ticks_per_minute
+
+    jobs.run_available(jobs.changelog(ticks_per_minute(source), changelog), checkpoint)
+
+
+def counter_ticks_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Emissions per reader and minute, computed as a continuous job."""
+    base = work_dir(spark, "counter_ticks_per_minute_stream")
+    source = jobs.table_stream(spark, root, "counter_ticks")
+    ticks_per_minute_job(spark, source, f"{base}/changelog", f"{base}/checkpoint")
+    return jobs.latest_per_key(spark, f"{base}/changelog", ["reader", "window_start"], ["ticks"])
+
+
 def counter_resume_job(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> None:
     """Renumber each reader's emissions as a counter resuming from its checkpoint would."""
     resumed = run_stream(source, CounterResume(), "append")

@@ -282,7 +282,8 @@ class TopicLightCounter(KeyedProcessor):
     per record.
 
     ``emit="records"`` gives one row per counted record with its running count
-    (the relay); ``emit="totals"`` one row per light whose count grew.
+    (the relay); ``emit="trace"`` the same rows with the light's previous and new
+    on/off state; ``emit="totals"`` one row per light whose count grew.
     """
 
     key = ("light_id",)
@@ -294,14 +295,30 @@ class TopicLightCounter(KeyedProcessor):
             T.StructField("topics", T.ArrayType(T.StringType())),
             T.StructField("partitions", T.ArrayType(T.IntegerType())),
             T.StructField("max_offsets", T.ArrayType(T.LongType())),
+            T.StructField("state", T.StringType()),
         ]
     )
 
     def __init__(self, emit: str = "records"):
-        if emit not in ("records", "totals"):
+        if emit not in ("records", "trace", "totals"):
             raise ValueError(emit)
         self.emit = emit
-        if emit == "records":
+        if emit == "trace":
+            self.output_schema = T.StructType(
+                [
+                    T.StructField("topic", T.StringType()),
+                    T.StructField("partition", T.IntegerType()),
+                    T.StructField("offset", T.LongType()),
+                    T.StructField("timestamp", T.TimestampType()),
+                    T.StructField("light_id", T.StringType()),
+                    T.StructField("action", T.StringType()),
+                    T.StructField("prev_state", T.StringType()),
+                    T.StructField("state", T.StringType()),
+                    T.StructField("changed", T.BooleanType()),
+                    T.StructField("running_count", T.LongType()),
+                ]
+            )
+        elif emit == "records":
             self.output_schema = T.StructType(
                 [
                     T.StructField("topic", T.StringType()),
@@ -318,10 +335,10 @@ class TopicLightCounter(KeyedProcessor):
             )
 
     def initial_state(self) -> tuple:
-        return (0, [], [], [])
+        return (0, [], [], [], fsm.UNKNOWN)
 
     def process(self, key, events, state):
-        count, topics, parts, offsets = state
+        count, topics, parts, offsets, light_state = state
         topic = events["topic"].to_numpy()
         part = events["partition"].to_numpy()
         off = events["offset"].to_numpy(dtype=np.int64)
@@ -337,9 +354,36 @@ class TopicLightCounter(KeyedProcessor):
         marks = {(t, int(p)): int(o) for t, p, o in zip(list(topics or []), list(parts or []), list(offsets or []))}
         for (t, p), o in ev.groupby(["topic", "partition"], sort=False)["offset"].max().items():
             marks[(t, int(p))] = max(int(o), marks.get((t, int(p)), -1))
-        new_state = (int(counts[-1]), [t for t, _ in marks], [p for _, p in marks], list(marks.values()))
+        action = ev["action"].to_numpy()
+        states = np.where(action == fsm.TURN_ON, fsm.ON, fsm.OFF).astype(object)
+        new_state = (
+            int(counts[-1]),
+            [t for t, _ in marks],
+            [p for _, p in marks],
+            list(marks.values()),
+            states[-1],
+        )
         if self.emit == "totals":
             return pd.DataFrame({"light_id": [key[0]], "commands": [int(counts[-1])]}), new_state
+        if self.emit == "trace":
+            prev = np.empty(n, dtype=object)
+            prev[0] = light_state or fsm.UNKNOWN
+            prev[1:] = states[:-1]
+            out = pd.DataFrame(
+                {
+                    "topic": ev["topic"].to_numpy(),
+                    "partition": ev["partition"].to_numpy(),
+                    "offset": ev["offset"].to_numpy(),
+                    "timestamp": ev["timestamp"].to_numpy(),
+                    "light_id": np.full(n, key[0], dtype=object),
+                    "action": action,
+                    "prev_state": prev,
+                    "state": states,
+                    "changed": states != prev,
+                    "running_count": counts,
+                }
+            )
+            return out, new_state
         out = pd.DataFrame(
             {
                 "topic": ev["topic"].to_numpy(),

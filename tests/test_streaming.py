@@ -242,3 +242,12 @@ def test_topic_streams_in_one_batch_equal_batch_jobs(spark, which, request):
     bad = M.validate_payloads(spark, root).filter(F.col("error").isNotNull())
     cols = ["topic", "partition", "offset", "error"]
     assert rows(S.quarantine_bad_payloads(spark, root), cols) == rows(bad, cols)
+
+
+def test_trace_from_messages_and_ticks_per_minute_as_streams(spark, sf_tiny):
+    cols = ["topic", "partition", "offset", "timestamp", "light_id", "action", "prev_state", "state", "changed", "running_count"]
+    assert rows(S.light_state_from_messages_stream(spark, sf_tiny), cols) == rows(
+        M.light_state_from_messages(spark, sf_tiny), cols
+    )
+    cols = ["reader", "window_start", "ticks"]
+    assert rows(S.counter_ticks_per_minute_stream(spark, sf_tiny), cols) == rows(K.counter_ticks_per_minute(spark, sf_tiny), cols)
