@@ -290,9 +290,14 @@ def hot_lights(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Lights holding at least ``min_share`` of all valid distinct records, with their share.
 
     Counts come from the per-light aggregate (partial aggregation keeps memory to
-    one entry per light per task); the total is a single scalar.
+    one entry per light per task).  That small table is checkpointed to the shared
+    checkpoint folder, so the total and the filter read it back instead of
+    decoding the topic twice; the total is a single scalar.
     """
-    counts = light_record_counts(valid)
+    from lumen.session import checkpoint_root
+
+    checkpoint_root(valid.sparkSession)
+    counts = light_record_counts(valid).checkpoint(eager=True)
     total = counts.agg(F.sum("commands").alias("t")).first()["t"] or 0
     if total == 0:
         return counts.select("light_id", F.lit(0.0).alias("share")).limit(0)

@@ -151,3 +151,26 @@ def test_transition_query_laws(spark, sf_small):
     assert df.filter(F.col("next_state") == fsm.UNKNOWN).count() == 0
     per_light = df.groupBy("light_id").agg(F.count_if(~F.col("changed")).alias("unchanged"), F.count("*").alias("n"))
     assert per_light.filter((F.col("unchanged") > 1) | (F.col("n") != 2)).count() == 0
+
+
+def test_hot_light_is_spread_over_tasks(spark):
+    """A light holding a third of the commands is split by seq slices across partitions."""
+    from lumen.operators import keyed
+
+    rnd = random.Random(7)
+    rows = [(i, "hot" if i % 3 == 0 else f"l{rnd.randint(0, 200)}", rnd.choice(fsm.ACTIONS)) for i in range(6000)]
+    df = commands_df(spark, rows)
+    clustered = C.clustered_commands(df, slice_width=250)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = (
+            clustered.filter(F.col("light_id") == "hot")
+            .select(F.spark_partition_id().alias("p"), keyed.SLICE)
+            .groupBy("p")
+            .agg(F.count("*").alias("n"))
+            .collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(parts) > 1 and max(r.n for r in parts) < 2000
+    assert trace_rows(C.trace_commands(df, slice_width=250)) == fold(rows)
