@@ -52,6 +52,10 @@ class KeyedProcessor:
     def empty_output(self) -> pd.DataFrame:
         return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in self.output_schema.fields})
 
+    def sort(self, events: pd.DataFrame) -> pd.DataFrame:
+        """Events of one key in ``order``; processors may override with a faster sort."""
+        return events.sort_values(list(self.order), kind="stable").reset_index(drop=True)
+
 
 def ship_by_value() -> None:
     """Pickle this package's processors by value, so Python workers need not have it installed."""
@@ -62,15 +66,11 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["lumen"])
 
 
-def _sorted(events: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
-    return events.sort_values(list(order), kind="stable").reset_index(drop=True)
-
-
 def _state_fn(proc: KeyedProcessor):
     def fn(key, chunks: Iterator[pd.DataFrame], group_state):
         events = pd.concat(list(chunks), ignore_index=True)
         state = group_state.get if group_state.exists else proc.initial_state()
-        out, state = proc.process(tuple(key), _sorted(events, proc.order), tuple(state))
+        out, state = proc.process(tuple(key), proc.sort(events), tuple(state))
         group_state.update(tuple(state))
         if len(out):
             yield out
@@ -337,13 +337,21 @@ class TopicLightCounter(KeyedProcessor):
     def initial_state(self) -> tuple:
         return (0, [], [], [], fsm.UNKNOWN)
 
+    def sort(self, events: pd.DataFrame) -> pd.DataFrame:
+        topic_code = pd.factorize(events["topic"], sort=True)[0]
+        ts = events["timestamp"].to_numpy().astype("datetime64[us]").astype(np.int64)
+        idx = np.lexsort((topic_code, events["offset"].to_numpy(), events["partition"].to_numpy(), ts))
+        return events.take(idx).reset_index(drop=True)
+
     def process(self, key, events, state):
         count, topics, parts, offsets, light_state = state
         topic = events["topic"].to_numpy()
         part = events["partition"].to_numpy()
         off = events["offset"].to_numpy(dtype=np.int64)
-        # Copies of one record are equal in every column: keep the first of each id.
-        keep = ~events.duplicated(RECORD_ID).to_numpy()
+        # Copies of one record are equal in every column, so after sorting they are adjacent.
+        keep = np.ones(len(events), dtype=bool)
+        if len(events) > 1:
+            keep[1:] = ~((off[1:] == off[:-1]) & (part[1:] == part[:-1]) & (topic[1:] == topic[:-1]))
         for t, p, o in zip(list(topics or []), list(parts or []), list(offsets or [])):
             keep &= ~((topic == t) & (part == p) & (off <= o))
         if not keep.any():
@@ -352,8 +360,12 @@ class TopicLightCounter(KeyedProcessor):
         n = len(ev)
         counts = np.arange(1, n + 1, dtype=np.int64) + int(count or 0)
         marks = {(t, int(p)): int(o) for t, p, o in zip(list(topics or []), list(parts or []), list(offsets or []))}
-        for (t, p), o in ev.groupby(["topic", "partition"], sort=False)["offset"].max().items():
-            marks[(t, int(p))] = max(int(o), marks.get((t, int(p)), -1))
+        kt, kp, ko = topic[keep], part[keep], off[keep]
+        for t in np.unique(kt):
+            in_t = kt == t
+            for p in np.unique(kp[in_t]):
+                o = int(ko[in_t & (kp == p)].max())
+                marks[(t, int(p))] = max(o, marks.get((t, int(p)), -1))
         action = ev["action"].to_numpy()
         states = np.where(action == fsm.TURN_ON, fsm.ON, fsm.OFF).astype(object)
         new_state = (
