@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lumen.functions import fsm
@@ -174,3 +176,20 @@ def test_hot_light_is_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(parts) > 1 and max(r.n for r in parts) < 2000
     assert trace_rows(C.trace_commands(df, slice_width=250)) == fold(rows)
+
+_command = st.tuples(
+    st.integers(min_value=0, max_value=60),
+    st.sampled_from(["a", "A", "a ", "", "é", "hot", "hot", "hot"]),
+    st.sampled_from(["TURN_ON", "TURN_OFF", "TURN_ON ", "DIM"]),
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_command, min_size=1, max_size=40), width=st.integers(min_value=1, max_value=20))
+def test_trace_property_against_fold(spark, rows, width):
+    # One action per seq, so repeated seqs are true copies.
+    first = {}
+    for seq, light, action in rows:
+        first.setdefault(seq, (light, action))
+    rows = [(seq, *first[seq]) for seq, _, _ in rows]
+    assert trace_rows(C.trace_commands(commands_df(spark, rows), slice_width=width)) == fold(rows)

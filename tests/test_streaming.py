@@ -60,10 +60,15 @@ def test_state_machine_stream_restart_equals_batch(spark, sf_small, folders):
     src, out, ckpt = folders
     table = pq.read_table(f"{sf_small}/light_commands.parquet")
     parts = seq_ranges(table, "seq", 5)
-    stage(table, src, "light_commands", parts[:3])
-    S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
-    stage(table, src, "light_commands-later", parts[3:], seed=1)
-    S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
+    # Small Arrow batches, so one light's rows of a micro-batch arrive in several chunks.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        stage(table, src, "light_commands", parts[:3])
+        S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
+        stage(table, src, "light_commands-later", parts[3:], seed=1)
+        S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     got = rows(spark.read.parquet(out), TRACE)
     assert got == rows(C.light_state_tracking(spark, sf_small), TRACE)
 
