@@ -27,9 +27,10 @@ from lumen.functions import fsm
 
 SLICE = "_slice"
 
-# Default slice widths: at most this many seq values, or this much event time,
-# share one window group.
+# Default seq slice: at most this many seq values share one window group.
 COMMAND_SLICE_SEQS = 1 << 20
+# A fixed event-time slice for callers that want one; by default the event-time
+# width is derived from the data (``time_width_for``).
 MESSAGE_SLICE_MICROS = 60 * 1_000_000
 
 

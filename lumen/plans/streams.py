@@ -26,6 +26,7 @@ from lumen.streaming.processors import (
     CounterResume,
     LightStateMachine,
     PartitionDeduplicator,
+    RelayRouter,
     RunningCounter,
     TopicLightCounter,
     run_batch,
@@ -159,23 +160,59 @@ def counting_relay_job(
 ) -> None:
     """Decode, validate, count per light and publish the events again as JSON.
 
-    Valid records flow to ``sink`` (topic records with ``value`` only and no key);
-    invalid ones are set aside in ``quarantine`` with their error by a second query
-    over the same source.  ``strict`` instead fails the job at the first invalid
-    record.  Both queries resume from their checkpoints without losing or
-    repeating output.
+    One query reads and decodes each record once.  Valid records are counted per
+    light and go to ``sink`` as topic records (``value`` only, no key); invalid ones
+    go to ``quarantine`` once each, with their error.  Each micro-batch is written
+    to ``batch_id=N`` folders in both places with overwrite, so a retried batch
+    replaces its own output: a restart from ``checkpoint`` neither loses nor
+    repeats rows.  ``strict`` instead fails the job at the first invalid record.
     """
     if strict:
         err = P.payload_error("value")
-        source = source.filter(
+        checked = source.filter(
             F.when(err.isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("invalid payload: "), err)))
         )
-    relayed = relay_records(source).select(
-        F.lit(None).cast("binary").alias("key"), "value", *M.RECORD_ID, "light_id", "action", "running_count"
+        relayed = relay_records(checked).select(
+            F.lit(None).cast("binary").alias("key"), "value", *M.RECORD_ID, "light_id", "action", "running_count"
+        )
+        jobs.run_available(jobs.append_to_folder(relayed, sink), f"{checkpoint}/relay")
+        return
+
+    decoded = M.with_decoded(source.select(*M.RECORD_ID, "timestamp", "value"))
+    ok = F.col("error").isNull()
+    # Only quarantined records keep their raw payload; published values are re-encoded.
+    routed = decoded.select(
+        *M.RECORD_ID,
+        "timestamp",
+        "light_id",
+        "action",
+        "error",
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(ok, F.lit(0)).otherwise(F.lit(1)).alias("_route"),
+        F.when(ok, F.col("light_id")).alias("_light"),
+        F.when(~ok, F.col("topic")).alias("_topic"),
+        F.when(~ok, F.col("partition")).alias("_partition"),
     )
-    jobs.run_available(jobs.append_to_folder(relayed, sink), f"{checkpoint}/relay")
-    if not strict:
-        quarantine_job(spark, source, quarantine, f"{checkpoint}/quarantine")
+    out = run_stream(routed, RelayRouter(), "append")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.filter(F.col("_route") == 0).select(
+                F.lit(None).cast("binary").alias("key"),
+                P.encode_event("light_id", "action").alias("value"),
+                *M.RECORD_ID,
+                "light_id",
+                "action",
+                "running_count",
+            ).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            batch.filter(F.col("_route") == 1).select(*M.RECORD_ID, "timestamp", "value", "error").write.mode(
+                "overwrite"
+            ).parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    jobs.run_available(out.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint}/relay")
 
 
 def counting_relay(spark: SparkSession, root: str) -> DataFrame:

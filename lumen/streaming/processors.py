@@ -370,10 +370,10 @@ class TopicLightCounter(KeyedProcessor):
         states = np.where(action == fsm.TURN_ON, fsm.ON, fsm.OFF).astype(object)
         new_state = (
             int(counts[-1]),
-            [t for t, _ in marks],
-            [p for _, p in marks],
-            list(marks.values()),
-            states[-1],
+            [str(t) for t, _ in marks],
+            [int(p) for _, p in marks],
+            [int(o) for o in marks.values()],
+            str(states[-1]),
         )
         if self.emit == "totals":
             return pd.DataFrame({"light_id": [key[0]], "commands": [int(counts[-1])]}), new_state
@@ -433,6 +433,99 @@ class PartitionDeduplicator(KeyedProcessor):
         return ev.reset_index(drop=True), (int(ev["offset"].max()),)
 
 
+ROUTE_KEY = ("_route", "_light", "_topic", "_partition")
+
+
+class RelayRouter(KeyedProcessor):
+    """The relay's single stateful pass over decoded topic records.
+
+    Valid records are keyed by light (route 0) and counted as by
+    ``TopicLightCounter``; invalid ones are keyed by topic partition (route 1) and
+    passed once each with their error, using that partition's offset high-water
+    mark.  One query therefore reads and decodes the topic once for both the
+    published values and the quarantine.
+    """
+
+    key = ROUTE_KEY
+    order = tuple(RECORD_ORDER)
+    input_columns = (*ROUTE_KEY, "topic", "partition", "offset", "timestamp", "light_id", "action", "value", "error")
+    state_schema = TopicLightCounter.state_schema
+    output_schema = T.StructType(
+        [
+            T.StructField("_route", T.IntegerType()),
+            T.StructField("topic", T.StringType()),
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("timestamp", T.TimestampType()),
+            T.StructField("light_id", T.StringType()),
+            T.StructField("action", T.StringType()),
+            T.StructField("running_count", T.LongType()),
+            T.StructField("value", T.BinaryType()),
+            T.StructField("error", T.StringType()),
+        ]
+    )
+
+    def __init__(self):
+        self.counter = TopicLightCounter("trace")
+
+    def initial_state(self) -> tuple:
+        return self.counter.initial_state()
+
+    def sort(self, events: pd.DataFrame) -> pd.DataFrame:
+        return self.counter.sort(events)
+
+    def process(self, key, events, state):
+        names = [f.name for f in self.output_schema.fields]
+        if key[0] == 0:
+            out, state = self.counter.process((key[1],), events, state)
+            if out.empty:
+                return self.empty_output(), state
+            n = len(out)
+            none = pd.Series(np.full(n, None, dtype=object))
+            out = pd.DataFrame(
+                {
+                    "_route": np.zeros(n, dtype=np.int32),
+                    "topic": out["topic"],
+                    "partition": out["partition"],
+                    "offset": out["offset"],
+                    "timestamp": out["timestamp"],
+                    "light_id": out["light_id"],
+                    "action": out["action"],
+                    "running_count": out["running_count"],
+                    "value": none,
+                    "error": none,
+                }
+            )
+            return out, state
+        count, topics, parts, offsets, light_state = state
+        mark = offsets[0] if offsets else None
+        off = events["offset"].to_numpy(dtype=np.int64)
+        keep = np.ones(len(events), dtype=bool)
+        if len(events) > 1:
+            keep[1:] = off[1:] != off[:-1]
+        if mark is not None:
+            keep &= off > mark
+        if not keep.any():
+            return self.empty_output(), state
+        ev = events[keep]
+        new_mark = int(ev["offset"].max()) if mark is None else max(int(mark), int(ev["offset"].max()))
+        out = pd.DataFrame(
+            {
+                "_route": 1,
+                "topic": ev["topic"].to_numpy(),
+                "partition": ev["partition"].to_numpy(),
+                "offset": ev["offset"].to_numpy(),
+                "timestamp": ev["timestamp"].to_numpy(),
+                "light_id": None,
+                "action": None,
+                "running_count": None,
+                "value": ev["value"].to_numpy(),
+                "error": ev["error"].to_numpy(),
+            }
+        )
+        return out[names], (int(count or 0), [str(key[2])], [int(key[3])], [int(new_mark)], light_state)
+
+
 # ---------------------------------------------------------------------------
 # Counter that resumes from its checkpoint.
 
