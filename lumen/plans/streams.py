@@ -150,6 +150,50 @@ def relay_records(source: DataFrame) -> DataFrame:
     return counted.withColumn("value", P.encode_event("light_id", "action"))
 
 
+def routed_relay(source: DataFrame) -> DataFrame:
+    """Decode topic records once and run the relay's single stateful pass (see ``RelayRouter``)."""
+    decoded = M.with_decoded(source.select(*M.RECORD_ID, "timestamp", "value"))
+    ok = F.col("error").isNull()
+    # Only quarantined records keep their raw payload; published values are re-encoded.
+    routed = decoded.select(
+        *M.RECORD_ID,
+        "timestamp",
+        "light_id",
+        "action",
+        "error",
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(ok, F.lit(0)).otherwise(F.lit(1)).alias("_route"),
+        F.when(ok, F.col("light_id")).alias("_light"),
+        F.when(~ok, F.col("topic")).alias("_topic"),
+        F.when(~ok, F.col("partition")).alias("_partition"),
+    )
+    return run_stream(routed, RelayRouter(), "append")
+
+
+def write_relay_batch(batch: DataFrame, publish, quarantine_path: str) -> None:
+    """Split one micro-batch of ``routed_relay`` output: publish relayed values, set invalid records aside.
+
+    The batch is cached so the stateful pass is not recomputed for the second write.
+    """
+    batch.persist()
+    try:
+        publish(
+            batch.filter(F.col("_route") == 0).select(
+                F.lit(None).cast("binary").alias("key"),
+                P.encode_event("light_id", "action").alias("value"),
+                *M.RECORD_ID,
+                "light_id",
+                "action",
+                "running_count",
+            )
+        )
+        batch.filter(F.col("_route") == 1).select(*M.RECORD_ID, "timestamp", "value", "error").write.mode(
+            "overwrite"
+        ).parquet(quarantine_path)
+    finally:
+        batch.unpersist()
+
+
 def counting_relay_job(
     spark: SparkSession,
     source: DataFrame,
@@ -178,39 +222,14 @@ def counting_relay_job(
         jobs.run_available(jobs.append_to_folder(relayed, sink), f"{checkpoint}/relay")
         return
 
-    decoded = M.with_decoded(source.select(*M.RECORD_ID, "timestamp", "value"))
-    ok = F.col("error").isNull()
-    # Only quarantined records keep their raw payload; published values are re-encoded.
-    routed = decoded.select(
-        *M.RECORD_ID,
-        "timestamp",
-        "light_id",
-        "action",
-        "error",
-        F.when(~ok, F.col("value")).alias("value"),
-        F.when(ok, F.lit(0)).otherwise(F.lit(1)).alias("_route"),
-        F.when(ok, F.col("light_id")).alias("_light"),
-        F.when(~ok, F.col("topic")).alias("_topic"),
-        F.when(~ok, F.col("partition")).alias("_partition"),
-    )
-    out = run_stream(routed, RelayRouter(), "append")
+    out = routed_relay(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.filter(F.col("_route") == 0).select(
-                F.lit(None).cast("binary").alias("key"),
-                P.encode_event("light_id", "action").alias("value"),
-                *M.RECORD_ID,
-                "light_id",
-                "action",
-                "running_count",
-            ).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-            batch.filter(F.col("_route") == 1).select(*M.RECORD_ID, "timestamp", "value", "error").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        write_relay_batch(
+            batch,
+            lambda rows: rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"),
+            f"{quarantine}/batch_id={batch_id}",
+        )
 
     jobs.run_available(out.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint}/relay")
 
@@ -399,24 +418,41 @@ def counting_relay_live(spark: SparkSession, settings, checkpoint: str, quaranti
     """Start the relay on a live topic: source topic in, JSON values (no key) out to the sink topic.
 
     ``settings`` is a ``lumen.sources.kafka.TopicSettings``; the servers come from it or
-    from the ``KAFKA_BOOTSTRAP_SERVERS`` environment variable.  Returns the running
-    queries (relay, and quarantine unless ``strict``).
+    from the ``KAFKA_BOOTSTRAP_SERVERS`` environment variable.  One query reads the
+    topic once; each micro-batch publishes its values with Kafka's batch writer
+    (at-least-once, like any Kafka producer) and appends invalid records to
+    ``quarantine/batch_id=N``.  Returns the running query.
     """
     from lumen.sources import kafka
 
     source = kafka.kafka_source(spark, settings)
     if strict:
         err = P.payload_error("value")
-        source = source.filter(
+        checked = source.filter(
             F.when(err.isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("invalid payload: "), err)))
         )
-    relayed = relay_records(source)
-    queries = [kafka.kafka_sink(relayed, settings, f"{checkpoint}/relay").start()]
-    if not strict:
-        bad = M.with_decoded(source.select(*M.RECORD_ID, "timestamp", "value")).filter(F.col("error").isNotNull())
-        once = run_stream(bad.select(*M.RECORD_ID, "timestamp", "value", "error"), PartitionDeduplicator(QUARANTINE_SCHEMA))
-        queries.append(jobs.append_to_folder(once, quarantine).option("checkpointLocation", f"{checkpoint}/quarantine").start())
-    return queries
+        return kafka.kafka_sink(relay_records(checked), settings, f"{checkpoint}/relay").start()
+
+    servers, topic = settings.servers(), settings.sink_topic
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_relay_batch(
+            batch,
+            lambda rows: rows.select("value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("topic", topic)
+            .save(),
+            f"{quarantine}/batch_id={batch_id}",
+        )
+
+    return (
+        routed_relay(source)
+        .writeStream.outputMode("append")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{checkpoint}/relay")
+        .start()
+    )
 
 
 def counter_to_console_live(spark: SparkSession, checkpoint: str, readers: int = 1, rows_per_second: int = 1):
