@@ -1,4 +1,4 @@
-"""Readers for the input tables, as batch or as stream, always with the declared schema."""
+"""Readers for the input tables, always with the declared schema (streams: ``lumen.streaming.jobs.table_stream``)."""
 
 from __future__ import annotations
 
@@ -34,17 +34,3 @@ def read_counter_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "text_lines")
-
-
-def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1
-) -> DataFrame:
-    """Read a folder of parquet files of table ``name`` as a stream.
-
-    Files are taken oldest first; ``max_files_per_trigger`` bounds how much one
-    micro-batch (and so one key's share of it) can hold.
-    """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
