@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+import sys
 import time
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import payload_rules as R
 from lumen.plans import commands as C
@@ -18,7 +23,7 @@ from lumen.plans import messages as M
 from lumen.plans import streams as S
 from lumen.sources.tables import read_counter_ticks
 from lumen.streaming import jobs
-from lumen.streaming.processors import LightStateMachine, run_batch
+from lumen.streaming.processors import KeyedProcessor, LightStateMachine, run_batch, run_stream
 
 
 def stage(table: pa.Table, folder, name: str, parts: list[np.ndarray], seed: int = 0) -> list[str]:
@@ -236,8 +241,6 @@ def test_commands_to_topic_keeps_seq_order_per_file(spark, sf_tiny, tmp_path):
 
 @pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
 def test_topic_streams_in_one_batch_equal_batch_jobs(spark, which, request):
-    from pyspark.sql import functions as F
-
     root = request.getfixturevalue(which)
     cols = ["topic", "partition", "offset", "light_id", "action", "running_count", "value"]
     assert rows(S.counting_relay(spark, root), cols) == rows(M.counting_relay_backfill(spark, root), cols)
@@ -256,3 +259,45 @@ def test_trace_from_messages_and_ticks_per_minute_as_streams(spark, sf_tiny):
     )
     cols = ["reader", "window_start", "ticks"]
     assert rows(S.counter_ticks_per_minute_stream(spark, sf_tiny), cols) == rows(K.counter_ticks_per_minute(spark, sf_tiny), cols)
+
+
+class _EchoWithTotals(KeyedProcessor):
+    """Test logic: for every command, one echo row and one row with the light's running total."""
+
+    key = ("light_id",)
+    order = ("seq",)
+    input_columns = ("seq", "light_id", "action")
+    state_schema = T.StructType([T.StructField("seen", T.LongType())])
+    output_schema = T.StructType(
+        [T.StructField("light_id", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("n", T.LongType())]
+    )
+
+    def initial_state(self):
+        return (0,)
+
+    def process(self, key, events, state):
+        ev = events.drop_duplicates("seq")
+        n = np.arange(1, len(ev) + 1, dtype=np.int64) + int(state[0])
+        echo = pd.DataFrame({"light_id": key[0], "seq": ev["seq"].to_numpy(), "kind": "echo", "n": n})
+        total = echo.assign(kind="total")
+        out = pd.concat([echo, total], ignore_index=True)
+        return out, (int(n[-1]) if len(n) else int(state[0]),)
+
+
+def test_user_logic_emitting_several_rows_per_event(spark, sf_tiny, tmp_path):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cmds = C.valid_commands(C.read_commands(spark, sf_tiny))
+    want = rows(C.light_state_tracking(spark, sf_tiny), ["light_id", "seq", "running_count"])
+    for got in (
+        run_batch(cmds, _EchoWithTotals()),
+        _run_user_stream(spark, sf_tiny, tmp_path),
+    ):
+        echo = rows(got.filter(F.col("kind") == "echo"), ["light_id", "seq", "n"])
+        total = rows(got.filter(F.col("kind") == "total"), ["light_id", "seq", "n"])
+        assert echo == total == want
+
+
+def _run_user_stream(spark, root, tmp_path):
+    out = run_stream(S.commands_stream(spark, root), _EchoWithTotals())
+    jobs.run_available(jobs.append_to_folder(out, str(tmp_path / "out")), str(tmp_path / "ck"))
+    return spark.read.parquet(str(tmp_path / "out"))
