@@ -172,7 +172,8 @@ def key_totals(df: DataFrame, key: str, identity: Sequence[str], last_by: str, v
     all tasks; the per-key aggregate then only moves partial results (one row per
     key per task), so skew never concentrates raw rows.
     """
-    distinct = df.select(key, *identity, last_by, value.alias("_v")).distinct()
+    cols = list(dict.fromkeys([key, *identity, last_by]))
+    distinct = df.select(*cols, value.alias("_v")).distinct()
     return distinct.groupBy(key).agg(
         F.count(F.lit(1)).alias("_count"),
         F.max_by("_v", last_by).alias("_last_value"),
