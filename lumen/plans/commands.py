@@ -14,6 +14,7 @@ from lumen.functions import fsm
 from lumen.functions.payloads import encode_event
 from lumen.operators import keyed
 from lumen.schemas import TRACE_COLUMNS
+from lumen.sources.sinks import write_once
 from lumen.sources.tables import read_commands, read_saved_state
 
 
@@ -245,15 +246,15 @@ def merge_light_state(spark: SparkSession, root: str) -> DataFrame:
 def write_merged_state(spark: SparkSession, saved_path: str, commands: DataFrame, out_path: str) -> DataFrame:
     """Run one merge as a job: read the saved table at ``saved_path``, write the next one.
 
-    Each merge writes a complete new table version to its own ``out_path`` with
-    ``overwrite``; Spark commits the folder as one job, so readers see the old or the
-    new version, and rerunning the same merge (same input version, same commands)
-    rewrites the same result instead of counting the commands twice.
+    Each merge writes a complete new table version to its own ``out_path``; Spark
+    commits the folder as one job, so readers see the old or the new version, and
+    rerunning the same merge finds the committed version and leaves it as it is
+    instead of counting the commands twice.
     """
     from lumen.schemas import SAVED_STATE
 
     saved = spark.read.schema(SAVED_STATE).parquet(saved_path)
-    merge_state(saved, commands).write.mode("overwrite").parquet(out_path)
+    write_once(merge_state(saved, commands), out_path)
     return spark.read.parquet(out_path)
 
 
@@ -326,24 +327,29 @@ def rejected_commands(commands: DataFrame) -> DataFrame:
     )
 
 
+def _append_new_seqs(spark: SparkSession, rows: DataFrame, path: str, schema) -> None:
+    """Append the rows whose seq is not yet at ``path`` (creating it when absent)."""
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        existing = reader.parquet(path)
+        existing.limit(1).count()
+    except Exception:
+        rows.write.mode("errorifexists").parquet(path)
+    else:
+        rows.join(existing.select("seq"), "seq", "left_anti").write.mode("append").parquet(path)
+
+
 def ingest_commands_job(spark: SparkSession, commands: DataFrame, table_path: str, quarantine_path: str) -> int:
     """Merge new commands into the command table by seq; reruns add nothing.
 
-    Rejected rows go to ``quarantine_path`` (replaced by each run); accepted rows
-    whose seq is not yet in the table are appended.  Returns the table's row count.
+    Rejected rows go to ``quarantine_path`` and accepted rows to the table, each
+    only when their seq is not there yet, so reruns add nothing and nothing is
+    deleted.  Returns the table's row count.
     """
     from lumen.schemas import COMMANDS
 
-    rejected_commands(commands).dropDuplicates(["seq"]).write.mode("overwrite").parquet(quarantine_path)
-    incoming = valid_commands(commands).dropDuplicates(["seq"])
-    try:
-        existing = spark.read.schema(COMMANDS).parquet(table_path)
-        existing.limit(1).count()
-    except Exception:
-        incoming.write.mode("overwrite").parquet(table_path)
-    else:
-        fresh = incoming.join(existing.select("seq"), "seq", "left_anti")
-        fresh.write.mode("append").parquet(table_path)
+    _append_new_seqs(spark, rejected_commands(commands).dropDuplicates(["seq"]), quarantine_path, None)
+    _append_new_seqs(spark, valid_commands(commands).dropDuplicates(["seq"]), table_path, COMMANDS)
     return spark.read.schema(COMMANDS).parquet(table_path).count()
 
 

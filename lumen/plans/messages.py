@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lumen.functions import fsm
 from lumen.functions import payloads as P
 from lumen.operators import keyed
+from lumen.sources.sinks import write_once
 from lumen.sources.tables import read_messages
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -87,7 +88,7 @@ def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: st
         existing = spark.read.schema(MESSAGES).parquet(table_path)
         existing.limit(1).count()
     except Exception:
-        incoming.write.mode("overwrite").parquet(table_path)
+        incoming.write.mode("errorifexists").parquet(table_path)
     else:
         incoming.join(existing.select(*RECORD_ID), RECORD_ID, "left_anti").write.mode("append").parquet(table_path)
     return spark.read.schema(MESSAGES).parquet(table_path).count()
@@ -147,11 +148,12 @@ def relay_backfill_job(
     """
     decoded = with_decoded(messages)
     valid = decoded.filter(F.col("error").isNull()).drop("error")
-    relay_output(trace_records(valid, keyed.time_width_for(messages, "timestamp"))).select(
+    relayed = relay_output(trace_records(valid, keyed.time_width_for(messages, "timestamp"))).select(
         F.lit(None).cast("binary").alias("key"), "value", "running_count", *RECORD_ID
-    ).write.mode("overwrite").parquet(out_path)
+    )
+    write_once(relayed, out_path)
     bad = decoded.filter(F.col("error").isNotNull()).select(*RECORD_ID, "timestamp", "value", "error")
-    distinct_records(bad).write.mode("overwrite").parquet(quarantine_path)
+    write_once(distinct_records(bad), quarantine_path)
 
 
 def _light_totals(valid: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from lumen.plans import commands as C
 from lumen.plans import messages as M
 from lumen.plans import text as X
 from lumen.session import work_dir
-from lumen.sources.sinks import print_rows
+from lumen.sources.sinks import print_rows, write_once
 from lumen.streaming import jobs
 from lumen.streaming.processors import (
     CounterResume,
@@ -187,9 +187,7 @@ def write_relay_batch(batch: DataFrame, publish, quarantine_path: str) -> None:
                 "running_count",
             )
         )
-        batch.filter(F.col("_route") == 1).select(*M.RECORD_ID, "timestamp", "value", "error").write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
+        write_once(batch.filter(F.col("_route") == 1).select(*M.RECORD_ID, "timestamp", "value", "error"), quarantine_path)
     finally:
         batch.unpersist()
 
@@ -227,7 +225,7 @@ def counting_relay_job(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_relay_batch(
             batch,
-            lambda rows: rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"),
+            lambda rows: write_once(rows, f"{sink}/batch_id={batch_id}"),
             f"{quarantine}/batch_id={batch_id}",
         )
 
@@ -390,8 +388,8 @@ def commands_to_topic_job(spark: SparkSession, commands: DataFrame, folder: str,
 
     Range partitioning on seq plus a sort inside each partition keeps every output
     file (one topic partition's worth) in rising seq order.  The write replaces
-    ``folder`` as a whole, so a rerun after a stop publishes the full set again
-    rather than losing or doubling messages.
+    ``folder`` once: a rerun after a completed publish finds it and skips, and a
+    rerun after an interrupted one completes it, so no message is lost or doubled.
     """
     c = C.valid_commands(commands).dropDuplicates(["seq"])
     msgs = c.select(
@@ -400,7 +398,7 @@ def commands_to_topic_job(spark: SparkSession, commands: DataFrame, folder: str,
         P.encode_event("light_id", "action").alias("value"),
         F.lit(topic).alias("topic"),
     )
-    msgs.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(folder)
+    write_once(msgs.repartitionByRange("seq").sortWithinPartitions("seq"), folder)
 
 
 def commands_to_topic(spark: SparkSession, root: str, topic: str = "light-commands") -> DataFrame:

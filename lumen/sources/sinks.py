@@ -52,5 +52,27 @@ def console_stream(df: DataFrame, rows_per_batch: int = 2**31 - 1) -> DataStream
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+def is_committed(df: DataFrame, path: str) -> bool:
+    """True when a completed Spark write (its ``_SUCCESS`` marker) is already at ``path``."""
+    jvm = df.sparkSession._jvm
+    conf = df.sparkSession._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(conf).exists(marker))
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as parquet to ``path`` unless a completed write is already there.
+
+    Nothing is ever deleted: a rerun finds the committed output and skips, and an
+    interrupted attempt leaves only hidden ``_temporary`` files, so appending
+    completes it.  Returns True when this call wrote the data.
+    """
+    if is_committed(df, path):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a new table to ``path``; fails rather than replace anything already there."""
+    df.write.mode("errorifexists").parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lumen.schemas import TABLES
+from lumen.sources.sinks import write_once
 
 
 def table_stream(
@@ -50,11 +51,10 @@ def append_to_folder(df: DataFrame, path: str) -> DataStreamWriter:
 
 
 def changelog_batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = None):
-    """foreachBatch function writing each batch's rows to ``path/batch_id=N`` (idempotent per batch)."""
+    """foreachBatch function writing each batch's rows to ``path/batch_id=N`` once (a replayed batch is skipped)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if extra is not None:
+        if write_once(batch, f"{path}/batch_id={batch_id}") and extra is not None:
             extra(batch, batch_id)
 
     return write

@@ -72,3 +72,12 @@ def test_strict_relay_stops_at_first_invalid_record(spark, sf_tiny, tmp_path):
         S.counting_relay_job(
             spark, src, str(tmp_path / "out"), str(tmp_path / "q"), str(tmp_path / "ck"), strict=True
         )
+
+
+def test_write_once_never_replaces_committed_output(spark, tmp_path):
+    from lumen.sources.sinks import write_once
+
+    path = str(tmp_path / "t")
+    assert write_once(literal_table(spark, ["first"]), path) is True
+    assert write_once(literal_table(spark, ["second", "third"]), path) is False
+    assert [r.value for r in spark.read.parquet(path).collect()] == ["first"]
