@@ -164,16 +164,20 @@ def running_position(
     return out.drop("_all") if key == "_all" else out
 
 
-def key_totals(df: DataFrame, key: str, identity: Sequence[str], last_by: str, value: Column) -> DataFrame:
-    """Per key: distinct events, the value of the latest one, first and last ``last_by``.
+def key_totals(df: DataFrame, key: str, identity: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Per key: distinct events, the value of the latest one in ``order``, first and last order value.
 
     Rows sharing ``identity`` must be copies (equal in every selected column).
-    De-duplication shuffles on all those columns, which spreads a hot key over
-    all tasks; the per-key aggregate then only moves partial results (one row per
-    key per task), so skew never concentrates raw rows.
+    De-duplication shuffles on plain columns, which spreads a hot key over all
+    tasks; the per-key aggregate then only moves partial results (one row per key
+    per task), so skew never concentrates raw rows.  A multi-column order is
+    combined into a struct only in that final aggregate; a single order column
+    keeps it a hash aggregate.
     """
-    cols = list(dict.fromkeys([key, *identity, last_by]))
+    order = list(order)
+    cols = list(dict.fromkeys([key, *identity, *order]))
     distinct = df.select(*cols, value.alias("_v")).distinct()
+    last_by = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
     return distinct.groupBy(key).agg(
         F.count(F.lit(1)).alias("_count"),
         F.max_by("_v", last_by).alias("_last_value"),

@@ -84,7 +84,7 @@ def redundant_commands(spark: SparkSession, root: str, slice_width: int = keyed.
 
 
 def _totals(commands: DataFrame) -> DataFrame:
-    return keyed.key_totals(valid_commands(commands), "light_id", ["seq"], "seq", fsm.is_on("action"))
+    return keyed.key_totals(valid_commands(commands), "light_id", ["seq"], ["seq"], fsm.is_on("action"))
 
 
 CURRENT_STATE_SQL = """

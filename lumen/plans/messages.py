@@ -157,10 +157,7 @@ def relay_backfill_job(
 
 
 def _light_totals(valid: DataFrame) -> DataFrame:
-    order = F.struct(*[F.col(c) for c in LIGHT_ORDER])
-    return keyed.key_totals(
-        valid.withColumn("_order", order), "light_id", RECORD_ID, "_order", fsm.is_on("action")
-    )
+    return keyed.key_totals(valid, "light_id", RECORD_ID, LIGHT_ORDER, fsm.is_on("action"))
 
 
 def current_state_from_messages(spark: SparkSession, root: str) -> DataFrame:
