@@ -205,9 +205,10 @@ def counting_relay_job(
     One query reads and decodes each record once.  Valid records are counted per
     light and go to ``sink`` as topic records (``value`` only, no key); invalid ones
     go to ``quarantine`` once each, with their error.  Each micro-batch is written
-    to ``batch_id=N`` folders in both places with overwrite, so a retried batch
-    replaces its own output: a restart from ``checkpoint`` neither loses nor
-    repeats rows.  ``strict`` instead fails the job at the first invalid record.
+    once to ``batch_id=N`` folders in both places; a batch replayed after a restart
+    from ``checkpoint`` finds its committed folders and skips them, so output is
+    neither lost nor repeated.  ``strict`` instead fails the job at the first
+    invalid record.
     """
     if strict:
         err = P.payload_error("value")
