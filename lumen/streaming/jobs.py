@@ -3,9 +3,10 @@
 Every job takes an explicit checkpoint folder.  Append sinks use Spark's file
 sink, whose log makes output exactly-once across restarts.  Upsert-style sinks
 ("one row per light, replaced as it changes") are changelogs: each micro-batch
-writes its changed rows to its own ``batch_id=N`` folder with overwrite, so a
-retried batch replaces rather than duplicates its output, and
-``latest_per_key`` turns the changelog into the current table.
+writes its changed rows once to its own ``batch_id=N`` folder (a batch replayed
+after a restart finds the committed folder and is skipped, so nothing is
+duplicated or deleted), and ``latest_per_key`` turns the changelog into the
+current table.
 """
 
 from __future__ import annotations
