@@ -287,6 +287,13 @@ def fsm_transition(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+FSM_DRY_RUN_SQL = f"""
+SELECT count(*) AS commands, count(*) FILTER (WHERE changed) AS changes,
+       count(*) FILTER (WHERE NOT changed) AS redundant, coalesce(max(running_count), 0) AS max_running_count
+FROM ({LIGHT_STATE_TRACE_SQL}) t
+"""
+
+
 def fsm_dry_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole trace with no sink (Spark's ``noop`` writer) and report what it evaluated.
 

@@ -23,6 +23,7 @@ CASES = {
     "resume": (lambda s, r: C.resume_light_state(s, r, slice_width=200), C.RESUME_LIGHT_STATE_SQL),
     "merge": (C.merge_light_state, C.MERGE_LIGHT_STATE_SQL),
     "fsm_transition": (C.fsm_transition, C.FSM_TRANSITION_SQL),
+    "fsm_dry_run": (C.fsm_dry_run, C.FSM_DRY_RUN_SQL),
     "ingest_commands": (C.ingest_light_commands, C.INGEST_LIGHT_COMMANDS_SQL),
     "late_commands": (C.late_commands, C.LATE_COMMANDS_SQL),
     "late_commands_sliced": (lambda s, r: C.late_commands(s, r, slice_width=50), C.LATE_COMMANDS_SQL),
