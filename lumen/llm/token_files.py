@@ -177,7 +177,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
                     yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
-    return files.repartition("file").mapInArrow(run, schema)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given as a number, or the few rows would go to one task
+    return files.repartition(tasks, "file").mapInArrow(run, schema)
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
