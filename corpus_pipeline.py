@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumen.llm import decontamination, packing, secrets, toxicity
+from lumen.llm import decontamination, ngram_join, packing, secrets, toxicity
 from lumen.llm.tokens import tokenizer_path
 from lumen.session import work_dir
 
@@ -20,6 +20,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(toxicity.fit_toxicity(docs, labels).score(F.col("text")) < 0.7)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: five-word shingles, similarity of 0.8 or more."""
+    return ngram_join.first_of_each(docs, size=5, percent=80)
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     return decontamination.without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
@@ -38,6 +43,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("near-duplicates", drop_near_duplicates),
     ("decontamination", drop_leaks),
     ("secrets", mask_secrets),
     ("packing", pack),
