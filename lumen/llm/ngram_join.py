@@ -29,6 +29,7 @@ from lumen.llm.words import BLANK_SEPARATED, list_array, mix, read_words, shingl
 from lumen.session import work_dir
 
 MOST_SHARED = 8  #: tokens that a pair must share at most before it is verified
+VERIFYING = 0.3  #: weight of the pairs to verify against the rows of shared tokens; few pairs are left to verify
 
 
 @dataclass(frozen=True)
@@ -99,21 +100,26 @@ def _prefixes(sets: DataFrame, like: Likeness) -> DataFrame:
                     continue
                 # l shared tokens asked for: reading the groups of the prefix, and verifying those met l times
                 met = np.cumsum(count[low:high] - 1)[may_lack : may_lack + MOST_SHARED].astype(float)
-                ask = int(np.argmin(met + met / np.arange(1, len(met) + 1) * 20)) + 1
+                ask = int(np.argmin(met + met / np.arange(1, len(met) + 1) * VERIFYING)) + 1
                 rows.append((i, low, may_lack + ask, ask, high - low))
             i, low, size, ask, shared = (np.array(c, np.int64) for c in zip(*rows)) if rows else [np.zeros(0, np.int64)] * 5
             at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-            columns = [token[at], *(np.repeat(c, size) for c in (batch.column(0).to_numpy()[i], n[i], ask, shared))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["token", "doc_id", "n", "ask", "shared"])
+            columns = [token[at], at - np.repeat(low, size), *(np.repeat(c, size) for c in (batch.column(0).to_numpy()[i], n[i], ask, shared))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["token", "place", "doc_id", "n", "ask", "shared"])
 
-    return sets.select("doc_id", "n", "tokens").mapInArrow(run, "token long, doc_id long, n long, ask long, shared long")
+    return sets.select("doc_id", "n", "tokens").mapInArrow(run, "token long, place long, doc_id long, n long, ask long, shared long")
 
 
 def _candidates(met: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs ``a``, ``b`` from rows of shared prefix tokens, if they share enough and could be similar at all."""
+    """Pairs ``a``, ``b`` from rows of shared prefix tokens, if they share enough of them.
+
+    The two sizes tell how many tokens a similar pair shares.  That shortens both prefixes to what
+    each side may lack of them, besides the tokens asked for.
+    """
     need = F.ceil((F.col("n_a") + F.col("n_b")) * like.percent / (100 + like.percent) - 1e-9)
-    possible = met.where(F.least("shared_a", "shared_b") >= need)
-    return possible.groupBy("a", "b").agg(F.count("*").alias("met"), F.min(F.least("ask_a", "ask_b")).alias("ask")).where("met >= ask").select("a", "b", "met")
+    ask = F.least("ask_a", "ask_b")
+    near = met.where((F.col("place_a") < F.col("shared_a") - need + ask) & (F.col("place_b") < F.col("shared_b") - need + ask) & (F.least("shared_a", "shared_b") >= need))
+    return near.groupBy("a", "b").agg(F.count("*").alias("met"), F.min(ask).alias("ask")).where("met >= ask").select("a", "b", "met")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
@@ -164,9 +170,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     tokens = saved(_prefixes(sets_left, like), f"{folder}/prefixes")
 
     # each document with the leader of its groups that it meets most; a leader has the largest shared part
-    rank = F.struct((-F.col("shared") / F.col("n")).alias("rank"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("ask").alias("ask_b"), F.col("shared").alias("shared_b"))
+    rank = F.struct((-F.col("shared") / F.col("n")).alias("rank"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("ask").alias("ask_b"), F.col("shared").alias("shared_b"), F.col("place").alias("place_b"))
     leaders = tokens.groupBy("token").agg(F.min(rank).alias("leader"), F.count("*").alias("members")).where("members > 1").select("token", "leader.*")
-    side = lambda name: [F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "ask", "shared"))]
+    side = lambda name: [F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "ask", "shared", "place"))]
     with_leader = _candidates(tokens.select("token", *side("a")).join(leaders, "token").where("a <> b"), like)
     best = with_leader.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
     links = saved(_verified(best, sets_left, like), f"{folder}/leader-links")
