@@ -176,7 +176,7 @@ def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 label_column: str = "toxic", most_rows: int = 4000, least_share: float = 0.025) -> ToxicityModel:
+                 label_column: str = "toxic", most_rows: int = 2000, least_share: float = 0.025) -> ToxicityModel:
     """Learn from labelled documents: ``labels`` has their ids and 1 for toxic, 0 for ordinary.
 
     Both classes give equally many documents, up to ``most_rows`` each, chosen by a hash of their
