@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     found = saved(components(links.union(more), f"{folder}/all"), f"{folder}/components")
 
     joined = sets.select("doc_id", *keys).join(classes, keys, "left").join(found.select(F.col("id").alias("first"), "component"), "first", "left")
-    return joined.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", F.when(F.col("doc_id").isNotNull(), F.col("first")), "doc_id").alias("component_id"))
+    return joined.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id")).alias("component_id"))
 
 
 def first_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
