@@ -15,7 +15,7 @@ from lumen.functions.payloads import encode_event
 from lumen.operators import keyed
 from lumen.schemas import TRACE_COLUMNS
 from lumen.sources.sinks import write_once
-from lumen.sources.tables import read_commands, read_saved_state
+from lumen.sources.tables import exists, read_commands, read_saved_state
 
 
 def valid_commands(commands: DataFrame) -> DataFrame:
@@ -336,14 +336,11 @@ def rejected_commands(commands: DataFrame) -> DataFrame:
 
 def _append_new_seqs(spark: SparkSession, rows: DataFrame, path: str, schema) -> None:
     """Append the rows whose seq is not yet at ``path`` (creating it when absent)."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        existing = reader.parquet(path)
-        existing.limit(1).count()
-    except Exception:
+    if not exists(spark, path):
         rows.write.mode("errorifexists").parquet(path)
-    else:
-        rows.join(existing.select("seq"), "seq", "left_anti").write.mode("append").parquet(path)
+        return
+    existing = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    rows.join(existing.select("seq"), "seq", "left_anti").write.mode("append").parquet(path)
 
 
 def ingest_commands_job(spark: SparkSession, commands: DataFrame, table_path: str, quarantine_path: str) -> int:

@@ -19,7 +19,7 @@ from lumen.functions import fsm
 from lumen.functions import payloads as P
 from lumen.operators import keyed
 from lumen.sources.sinks import write_once
-from lumen.sources.tables import read_messages
+from lumen.sources.tables import exists, read_messages
 
 RECORD_ID = ["topic", "partition", "offset"]
 LIGHT_ORDER = ["timestamp", "partition", "offset", "topic"]
@@ -84,13 +84,10 @@ def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: st
     from lumen.schemas import MESSAGES
 
     incoming = messages.dropDuplicates(RECORD_ID)
-    try:
+    if exists(spark, table_path):
         existing = spark.read.schema(MESSAGES).parquet(table_path)
-        existing.limit(1).count()
-    except Exception:
-        incoming.write.mode("errorifexists").parquet(table_path)
-    else:
-        incoming.join(existing.select(*RECORD_ID), RECORD_ID, "left_anti").write.mode("append").parquet(table_path)
+        incoming = incoming.join(existing.select(*RECORD_ID), RECORD_ID, "left_anti")
+    incoming.write.mode("append").parquet(table_path)
     return spark.read.schema(MESSAGES).parquet(table_path).count()
 
 

@@ -55,7 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="lumen-checkpoints-")
     sc.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
 

@@ -11,6 +11,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path for Spark's file systems, and the one it lies in."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there, there.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    there, fs = _file_system(spark, path)
+    return bool(fs.exists(there))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    there, fs = _file_system(spark, path)
+    return bool(fs.exists(there) and fs.getFileStatus(there).isDirectory())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema (no inference)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))

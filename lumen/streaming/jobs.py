@@ -19,19 +19,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lumen.schemas import TABLES
 from lumen.sources.sinks import write_once
+from lumen.sources.tables import is_folder, table_path
 
 
 def table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Stream the parquet files of table ``name`` found in ``folder`` (``<name>*.parquet`` or a subfolder).
+    """Stream the parquet files of table ``name`` found in ``folder``.
 
-    Files are taken oldest first, at most ``max_files_per_trigger`` per micro-batch.
+    A table is one file or several (``<name>*.parquet``), or a folder ``<name>.parquet`` of part
+    files.  Files are taken oldest first, at most ``max_files_per_trigger`` per micro-batch.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    table = table_path(folder, name)
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
