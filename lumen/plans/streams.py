@@ -10,6 +10,7 @@ sources, sinks and checkpoints for use on live streams and topics.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,12 @@ from lumen.plans import messages as M
 from lumen.plans import text as X
 from lumen.session import work_dir
 from lumen.sources.sinks import print_rows, write_once
+from lumen.sources.tables import exists
 from lumen.streaming import jobs
 from lumen.streaming.processors import (
     CounterResume,
     LightStateMachine,
-    PartitionDeduplicator,
-    RelayRouter,
     RunningCounter,
-    TopicLightCounter,
     run_batch,
     run_stream,
 )
@@ -144,125 +143,123 @@ def messages_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return jobs.table_stream(spark, folder, "light_messages", max_files_per_trigger)
 
 
-def relay_records(source: DataFrame) -> DataFrame:
-    """Valid records of a topic stream, counted per light and re-encoded."""
-    counted = run_stream(M.valid_records(source), TopicLightCounter("records"), "append")
-    return counted.withColumn("value", P.encode_event("light_id", "action"))
-
-
-def routed_relay(source: DataFrame) -> DataFrame:
-    """Decode topic records once and run the relay's single stateful pass (see ``RelayRouter``)."""
-    decoded = M.with_decoded(source.select(*M.RECORD_ID, "timestamp", "value"))
-    ok = F.col("error").isNull()
-    # Only quarantined records keep their raw payload; published values are re-encoded.
-    routed = decoded.select(
-        *M.RECORD_ID,
-        "timestamp",
-        "light_id",
-        "action",
-        "error",
-        F.when(~ok, F.col("value")).alias("value"),
-        F.when(ok, F.lit(0)).otherwise(F.lit(1)).alias("_route"),
-        F.when(ok, F.col("light_id")).alias("_light"),
-        F.when(~ok, F.col("topic")).alias("_topic"),
-        F.when(~ok, F.col("partition")).alias("_partition"),
-    )
-    return run_stream(routed, RelayRouter(), "append")
+def landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded records that ``landing_writer`` has put in ``folder``, one row for each record id."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(folder).drop("batch_id").dropDuplicates(M.RECORD_ID)
+
+
+def landed_valid(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_records(spark, folder).filter(F.col("error").isNull())
+
+
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("light_id", T.StringType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
 
 
-def write_relay_batch(batch: DataFrame, publish, quarantine_path: str) -> None:
-    """Split one micro-batch of ``routed_relay`` output: publish relayed values, set invalid records aside.
+def landing_writer(folder: str, then: Callable[[DataFrame, int], None] | None = None, strict: bool = False):
+    """foreachBatch function that decodes topic records and lands each one once, whatever order they arrive in.
 
-    The batch is cached so the stateful pass is not recomputed for the second write.
+    A record is known by its id: copies inside the batch and records of earlier batches are left
+    out, looked up only in the offsets that the batch covers.  ``then`` gets the batch's new
+    records.  Only invalid records keep their raw ``value``.  ``strict`` fails at an invalid one.
+    Jobs compute counts and states from the landed table, in record order, so a record that
+    arrives late gets the place that its timestamp gives it.
     """
-    batch.persist()
-    try:
-        publish(
-            batch.filter(F.col("_route") == 0).select(
-                F.lit(None).cast("binary").alias("key"),
-                P.encode_event("light_id", "action").alias("value"),
-                *M.RECORD_ID,
-                "light_id",
-                "action",
-                "running_count",
-            )
-        )
-        write_once(batch.filter(F.col("_route") == 1).select(*M.RECORD_ID, "timestamp", "value", "error"), quarantine_path)
-    finally:
-        batch.unpersist()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, f"{folder}/batch_id={batch_id}"
+        decoded = M.with_decoded(batch.select(*M.RECORD_ID, "timestamp", "value"))
+        bad = F.col("error").isNotNull()
+        rows = decoded.select(*M.RECORD_ID, "timestamp", "light_id", "action", "error", F.when(bad, F.col("value")).alias("value"))
+        if batch_id and exists(spark, folder):
+            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+            earlier = spark.read.schema(LANDED_SCHEMA).parquet(folder)
+            earlier = earlier.filter((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+            rows = rows.join(earlier.select(*M.RECORD_ID), M.RECORD_ID, "left_anti")
+        write_once(rows.dropDuplicates(M.RECORD_ID), own)
+        new = landed_records(spark, own)
+        if strict and (first := new.filter(bad).first()):
+            raise ValueError(f"invalid payload: {first['error']} at {first['topic']}-{first['partition']}:{first['offset']}")
+        if then is not None:
+            then(new, batch_id)
+
+    return write
+
+
+def _land(source: DataFrame, folder: str, checkpoint: str, then=None, strict: bool = False) -> None:
+    writer = source.writeStream.outputMode("append").foreachBatch(landing_writer(folder, then, strict))
+    jobs.run_available(writer, checkpoint)
+
+
+def _set_aside(quarantine: str):
+    """Writes a batch's invalid records, with their raw payload and error."""
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        bad = new.filter(F.col("error").isNotNull()).select(*M.RECORD_ID, "timestamp", "value", "error")
+        write_once(bad, f"{quarantine}/batch_id={batch_id}")
+
+    return write
 
 
 def counting_relay_job(
-    spark: SparkSession,
-    source: DataFrame,
-    sink: str,
-    quarantine: str,
-    checkpoint: str,
-    strict: bool = False,
+    spark: SparkSession, source: DataFrame, sink: str, quarantine: str, checkpoint: str, strict: bool = False
 ) -> None:
-    """Decode, validate, count per light and publish the events again as JSON.
-
-    One query reads and decodes each record once.  Valid records are counted per
-    light and go to ``sink`` as topic records (``value`` only, no key); invalid ones
-    go to ``quarantine`` once each, with their error.  Each micro-batch is written
-    once to ``batch_id=N`` folders in both places; a batch replayed after a restart
-    from ``checkpoint`` finds its committed folders and skips them, so output is
-    neither lost nor repeated.  ``strict`` instead fails the job at the first
-    invalid record.
+    """Decode and validate topic records and publish the valid ones again as JSON, each once.
+
+    One query reads and decodes each record once.  Values go to ``sink`` as topic records (no
+    key), invalid records to ``quarantine`` with their error, both in a folder for each batch.
+    The landed records at ``checkpoint/records`` give the counts (``relayed``).
     """
-    if strict:
-        err = P.payload_error("value")
-        checked = source.filter(
-            F.when(err.isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("invalid payload: "), err)))
-        )
-        relayed = relay_records(checked).select(
-            F.lit(None).cast("binary").alias("key"), "value", *M.RECORD_ID, "light_id", "action", "running_count"
-        )
-        jobs.run_available(jobs.append_to_folder(relayed, sink), f"{checkpoint}/relay")
-        return
-
-    out = routed_relay(source)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_relay_batch(
-            batch,
-            lambda rows: write_once(rows, f"{sink}/batch_id={batch_id}"),
-            f"{quarantine}/batch_id={batch_id}",
-        )
+    def publish(new: DataFrame, batch_id: int) -> None:
+        valid = new.filter(F.col("error").isNull())
+        value = P.encode_event("light_id", "action").alias("value")
+        write_once(valid.select(F.lit(None).cast("binary").alias("key"), value, *M.RECORD_ID), f"{sink}/batch_id={batch_id}")
+        _set_aside(quarantine)(new, batch_id)
+
+    _land(source, f"{checkpoint}/records", f"{checkpoint}/relay", publish, strict)
 
-    jobs.run_available(out.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint}/relay")
+
+def relayed(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Everything a relay has published so far, each light's records numbered in record order."""
+    return M.relay_output(M.trace_records(landed_valid(spark, f"{checkpoint}/records")))
 
 
 def counting_relay(spark: SparkSession, root: str) -> DataFrame:
     """The relay over the whole topic stream; returns what it published."""
     base = work_dir(spark, "counting_relay")
     counting_relay_job(spark, messages_stream(spark, root), f"{base}/out", f"{base}/quarantine", f"{base}/checkpoint")
-    out = spark.read.parquet(f"{base}/out")
-    return out.select(*M.RECORD_ID, "light_id", "action", "running_count", "value")
-
-
-def light_state_from_messages_job(
-    spark: SparkSession, source: DataFrame, sink: str, quarantine: str, checkpoint: str
-) -> None:
-    """Track each light's on/off state from a topic stream; invalid records go to ``quarantine``."""
-    traced = run_stream(M.valid_records(source), TopicLightCounter("trace"), "append")
-    jobs.run_available(jobs.append_to_folder(traced, sink), f"{checkpoint}/trace")
-    quarantine_job(spark, source, quarantine, f"{checkpoint}/quarantine")
+    return relayed(spark, f"{base}/checkpoint")
 
 
 def light_state_from_messages_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The per-light trace from the topic as a continuous job; returns the trace it appended."""
+    """The per-light on/off trace over the records that a continuous job has landed."""
     base = work_dir(spark, "light_state_from_messages_stream")
-    light_state_from_messages_job(
-        spark, messages_stream(spark, root), f"{base}/trace", f"{base}/quarantine", f"{base}/checkpoint"
-    )
-    return spark.read.parquet(f"{base}/trace")
+    _land(messages_stream(spark, root), f"{base}/records", f"{base}/checkpoint", _set_aside(f"{base}/quarantine"))
+    trace = M.trace_records(landed_valid(spark, f"{base}/records"))
+    return trace.select(*M.RECORD_ID, "timestamp", "light_id", "action", "prev_state", "state", "changed", "running_count")
 
 
 def key_counts_job(spark: SparkSession, source: DataFrame, changelog: str, checkpoint: str) -> None:
     """Upsert table of valid distinct records per light; each batch writes only lights whose count grew."""
-    totals = run_stream(M.valid_records(source), TopicLightCounter("totals"), "update")
-    jobs.run_available(jobs.changelog(totals, changelog), checkpoint)
+    records = f"{checkpoint}/records"
+
+    def count(new: DataFrame, batch_id: int) -> None:
+        grown = new.filter(F.col("error").isNull()).select("light_id").distinct()
+        known = landed_valid(spark, records).join(grown, "light_id", "left_semi")
+        write_once(M.light_record_counts(known), f"{changelog}/batch_id={batch_id}")
+
+    _land(source, records, f"{checkpoint}/counts", count)
 
 
 def key_counts_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -272,36 +269,22 @@ def key_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     return jobs.latest_per_key(spark, f"{base}/changelog", ["light_id"], ["commands"])
 
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
+def quarantine_job(spark: SparkSession, source: DataFrame, quarantine: str, passed: str, checkpoint: str) -> None:
+    """Set each invalid record aside once, with its error; valid ones go on to ``passed``, decoded."""
 
-def quarantine_job(spark: SparkSession, source: DataFrame, quarantine: str, checkpoint: str) -> None:
-    """Append each invalid record once, with its error, to ``quarantine``.
+    def split(new: DataFrame, batch_id: int) -> None:
+        _set_aside(quarantine)(new, batch_id)
+        valid = new.filter(F.col("error").isNull()).select(*M.RECORD_ID, "timestamp", "light_id", "action")
+        write_once(valid, f"{passed}/batch_id={batch_id}")
 
-    Copies are dropped per topic partition with an offset high-water mark, so
-    state is one number per partition rather than one entry per record.
-    """
-    bad = M.with_decoded(source.select(*M.RECORD_ID, "timestamp", "value")).filter(F.col("error").isNotNull()).select(
-        *M.RECORD_ID, "timestamp", "value", "error"
-    )
-    once = run_stream(bad, PartitionDeduplicator(QUARANTINE_SCHEMA), "append")
-    jobs.run_available(jobs.append_to_folder(once, quarantine), checkpoint)
+    _land(source, f"{checkpoint}/records", f"{checkpoint}/quarantine", split)
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Invalid topic records set aside with their reason, continuously."""
     base = work_dir(spark, "quarantine_bad_payloads")
-    quarantine_job(spark, messages_stream(spark, root), f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/quarantine")
+    quarantine_job(spark, messages_stream(spark, root), f"{base}/quarantine", f"{base}/valid", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/quarantine").drop("batch_id")
 
 
 # ---------------------------------------------------------------------------
@@ -424,34 +407,16 @@ def counting_relay_live(spark: SparkSession, settings, checkpoint: str, quaranti
     """
     from lumen.sources import kafka
 
-    source = kafka.kafka_source(spark, settings)
-    if strict:
-        err = P.payload_error("value")
-        checked = source.filter(
-            F.when(err.isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("invalid payload: "), err)))
-        )
-        return kafka.kafka_sink(relay_records(checked), settings, f"{checkpoint}/relay").start()
-
     servers, topic = settings.servers(), settings.sink_topic
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_relay_batch(
-            batch,
-            lambda rows: rows.select("value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("topic", topic)
-            .save(),
-            f"{quarantine}/batch_id={batch_id}",
-        )
-
-    return (
-        routed_relay(source)
-        .writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{checkpoint}/relay")
-        .start()
-    )
+    def publish(new: DataFrame, batch_id: int) -> None:
+        values = new.filter(F.col("error").isNull()).select(P.encode_event("light_id", "action").alias("value"))
+        values.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        _set_aside(quarantine)(new, batch_id)
+
+    writer = kafka.kafka_source(spark, settings).writeStream.outputMode("append")
+    landed = writer.foreachBatch(landing_writer(f"{checkpoint}/records", publish, strict))
+    return landed.option("checkpointLocation", f"{checkpoint}/relay").start()
 
 
 def counter_to_console_live(spark: SparkSession, checkpoint: str, readers: int = 1, rows_per_second: int = 1):

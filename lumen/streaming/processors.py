@@ -265,271 +265,6 @@ class RunningCounter(KeyedProcessor):
         return out, (int(counts[-1]), int(ev["seq"].iloc[-1]))
 
 
-# ---------------------------------------------------------------------------
-# Per-light counting over topic records.
-
-RECORD_ID = ["topic", "partition", "offset"]
-RECORD_ORDER = ["timestamp", "partition", "offset", "topic"]
-
-
-class TopicLightCounter(KeyedProcessor):
-    """Counts each light's valid distinct topic records, in record order.
-
-    Besides the count, the state keeps, per topic partition the light has used,
-    the highest offset already counted.  Offsets rise with arrival in a
-    partition, so a record at or below that mark is a redelivered copy and is
-    skipped; state stays one small entry per light and partition instead of one
-    per record.
-
-    ``emit="records"`` gives one row per counted record with its running count
-    (the relay); ``emit="trace"`` the same rows with the light's previous and new
-    on/off state; ``emit="totals"`` one row per light whose count grew.
-    """
-
-    key = ("light_id",)
-    order = tuple(RECORD_ORDER)
-    input_columns = ("topic", "partition", "offset", "timestamp", "light_id", "action")
-    state_schema = T.StructType(
-        [
-            T.StructField("running_count", T.LongType()),
-            T.StructField("topics", T.ArrayType(T.StringType())),
-            T.StructField("partitions", T.ArrayType(T.IntegerType())),
-            T.StructField("max_offsets", T.ArrayType(T.LongType())),
-            T.StructField("state", T.StringType()),
-        ]
-    )
-
-    def __init__(self, emit: str = "records"):
-        if emit not in ("records", "trace", "totals"):
-            raise ValueError(emit)
-        self.emit = emit
-        if emit == "trace":
-            self.output_schema = T.StructType(
-                [
-                    T.StructField("topic", T.StringType()),
-                    T.StructField("partition", T.IntegerType()),
-                    T.StructField("offset", T.LongType()),
-                    T.StructField("timestamp", T.TimestampType()),
-                    T.StructField("light_id", T.StringType()),
-                    T.StructField("action", T.StringType()),
-                    T.StructField("prev_state", T.StringType()),
-                    T.StructField("state", T.StringType()),
-                    T.StructField("changed", T.BooleanType()),
-                    T.StructField("running_count", T.LongType()),
-                ]
-            )
-        elif emit == "records":
-            self.output_schema = T.StructType(
-                [
-                    T.StructField("topic", T.StringType()),
-                    T.StructField("partition", T.IntegerType()),
-                    T.StructField("offset", T.LongType()),
-                    T.StructField("light_id", T.StringType()),
-                    T.StructField("action", T.StringType()),
-                    T.StructField("running_count", T.LongType()),
-                ]
-            )
-        else:
-            self.output_schema = T.StructType(
-                [T.StructField("light_id", T.StringType()), T.StructField("commands", T.LongType())]
-            )
-
-    def initial_state(self) -> tuple:
-        return (0, [], [], [], fsm.UNKNOWN)
-
-    def sort(self, events: pd.DataFrame) -> pd.DataFrame:
-        topic_code = pd.factorize(events["topic"], sort=True)[0]
-        ts = events["timestamp"].to_numpy().astype("datetime64[us]").astype(np.int64)
-        idx = np.lexsort((topic_code, events["offset"].to_numpy(), events["partition"].to_numpy(), ts))
-        return events.take(idx).reset_index(drop=True)
-
-    def process(self, key, events, state):
-        count, topics, parts, offsets, light_state = state
-        topic = events["topic"].to_numpy()
-        part = events["partition"].to_numpy()
-        off = events["offset"].to_numpy(dtype=np.int64)
-        # Copies of one record are equal in every column, so after sorting they are adjacent.
-        keep = np.ones(len(events), dtype=bool)
-        if len(events) > 1:
-            keep[1:] = ~((off[1:] == off[:-1]) & (part[1:] == part[:-1]) & (topic[1:] == topic[:-1]))
-        for t, p, o in zip(list(topics or []), list(parts or []), list(offsets or [])):
-            keep &= ~((topic == t) & (part == p) & (off <= o))
-        if not keep.any():
-            return self.empty_output(), state
-        ev = events if keep.all() else events[keep]
-        n = len(ev)
-        counts = np.arange(1, n + 1, dtype=np.int64) + int(count or 0)
-        marks = {(t, int(p)): int(o) for t, p, o in zip(list(topics or []), list(parts or []), list(offsets or []))}
-        kt, kp, ko = topic[keep], part[keep], off[keep]
-        for t in np.unique(kt):
-            in_t = kt == t
-            for p in np.unique(kp[in_t]):
-                o = int(ko[in_t & (kp == p)].max())
-                marks[(t, int(p))] = max(o, marks.get((t, int(p)), -1))
-        action = ev["action"].to_numpy()
-        states = np.where(action == fsm.TURN_ON, fsm.ON, fsm.OFF).astype(object)
-        new_state = (
-            int(counts[-1]),
-            [str(t) for t, _ in marks],
-            [int(p) for _, p in marks],
-            [int(o) for o in marks.values()],
-            str(states[-1]),
-        )
-        if self.emit == "totals":
-            return pd.DataFrame({"light_id": [key[0]], "commands": [int(counts[-1])]}), new_state
-        if self.emit == "trace":
-            prev = np.empty(n, dtype=object)
-            prev[0] = light_state or fsm.UNKNOWN
-            prev[1:] = states[:-1]
-            out = pd.DataFrame(
-                {
-                    "topic": ev["topic"].to_numpy(),
-                    "partition": ev["partition"].to_numpy(),
-                    "offset": ev["offset"].to_numpy(),
-                    "timestamp": ev["timestamp"].to_numpy(),
-                    "light_id": np.full(n, key[0], dtype=object),
-                    "action": action,
-                    "prev_state": prev,
-                    "state": states,
-                    "changed": states != prev,
-                    "running_count": counts,
-                }
-            )
-            return out, new_state
-        out = pd.DataFrame(
-            {
-                "topic": ev["topic"].to_numpy(),
-                "partition": ev["partition"].to_numpy(),
-                "offset": ev["offset"].to_numpy(),
-                "light_id": np.full(n, key[0], dtype=object),
-                "action": ev["action"].to_numpy(),
-                "running_count": counts,
-            }
-        )
-        return out, new_state
-
-
-class PartitionDeduplicator(KeyedProcessor):
-    """Passes each topic record once, per (topic, partition), using a high-water mark of offsets."""
-
-    key = ("topic", "partition")
-    order = ("offset",)
-    state_schema = T.StructType([T.StructField("max_offset", T.LongType())])
-
-    def __init__(self, output_schema: T.StructType):
-        self.output_schema = output_schema
-        self.input_columns = tuple(f.name for f in output_schema.fields)
-
-    def initial_state(self) -> tuple:
-        return (None,)
-
-    def process(self, key, events, state):
-        (mark,) = state
-        ev = events.drop_duplicates(["offset"])
-        if mark is not None and not pd.isna(mark):
-            ev = ev[ev["offset"] > mark]
-        if ev.empty:
-            return self.empty_output(), state
-        return ev.reset_index(drop=True), (int(ev["offset"].max()),)
-
-
-ROUTE_KEY = ("_route", "_light", "_topic", "_partition")
-
-
-class RelayRouter(KeyedProcessor):
-    """The relay's single stateful pass over decoded topic records.
-
-    Valid records are keyed by light (route 0) and counted as by
-    ``TopicLightCounter``; invalid ones are keyed by topic partition (route 1) and
-    passed once each with their error, using that partition's offset high-water
-    mark.  One query therefore reads and decodes the topic once for both the
-    published values and the quarantine.
-    """
-
-    key = ROUTE_KEY
-    order = tuple(RECORD_ORDER)
-    input_columns = (*ROUTE_KEY, "topic", "partition", "offset", "timestamp", "light_id", "action", "value", "error")
-    state_schema = TopicLightCounter.state_schema
-    output_schema = T.StructType(
-        [
-            T.StructField("_route", T.IntegerType()),
-            T.StructField("topic", T.StringType()),
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("timestamp", T.TimestampType()),
-            T.StructField("light_id", T.StringType()),
-            T.StructField("action", T.StringType()),
-            T.StructField("running_count", T.LongType()),
-            T.StructField("value", T.BinaryType()),
-            T.StructField("error", T.StringType()),
-        ]
-    )
-
-    def __init__(self):
-        self.counter = TopicLightCounter("trace")
-
-    def initial_state(self) -> tuple:
-        return self.counter.initial_state()
-
-    def sort(self, events: pd.DataFrame) -> pd.DataFrame:
-        return self.counter.sort(events)
-
-    def process(self, key, events, state):
-        names = [f.name for f in self.output_schema.fields]
-        if key[0] == 0:
-            out, state = self.counter.process((key[1],), events, state)
-            if out.empty:
-                return self.empty_output(), state
-            n = len(out)
-            none = pd.Series(np.full(n, None, dtype=object))
-            out = pd.DataFrame(
-                {
-                    "_route": np.zeros(n, dtype=np.int32),
-                    "topic": out["topic"],
-                    "partition": out["partition"],
-                    "offset": out["offset"],
-                    "timestamp": out["timestamp"],
-                    "light_id": out["light_id"],
-                    "action": out["action"],
-                    "running_count": out["running_count"],
-                    "value": none,
-                    "error": none,
-                }
-            )
-            return out, state
-        count, topics, parts, offsets, light_state = state
-        mark = offsets[0] if offsets else None
-        off = events["offset"].to_numpy(dtype=np.int64)
-        keep = np.ones(len(events), dtype=bool)
-        if len(events) > 1:
-            keep[1:] = off[1:] != off[:-1]
-        if mark is not None:
-            keep &= off > mark
-        if not keep.any():
-            return self.empty_output(), state
-        ev = events[keep]
-        new_mark = int(ev["offset"].max()) if mark is None else max(int(mark), int(ev["offset"].max()))
-        out = pd.DataFrame(
-            {
-                "_route": 1,
-                "topic": ev["topic"].to_numpy(),
-                "partition": ev["partition"].to_numpy(),
-                "offset": ev["offset"].to_numpy(),
-                "timestamp": ev["timestamp"].to_numpy(),
-                "light_id": None,
-                "action": None,
-                "running_count": None,
-                "value": ev["value"].to_numpy(),
-                "error": ev["error"].to_numpy(),
-            }
-        )
-        return out[names], (int(count or 0), [str(key[2])], [int(key[3])], [int(new_mark)], light_state)
-
-
-# ---------------------------------------------------------------------------
-# Counter that resumes from its checkpoint.
-
-
 class CounterResume(KeyedProcessor):
     """Renumbers a reader's emissions 1, 2, 3, ... across restarts, as a checkpointed counter would."""
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import sys
 import time
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -143,60 +142,40 @@ def _offset_parts(table: pa.Table, n: int) -> list[np.ndarray]:
     return parts
 
 
-def test_topic_streams_restart(spark, sf_small, tmp_path):
+@pytest.mark.parametrize("cut", ["offsets", "random"])
+def test_topic_streams_restart(spark, sf_small, tmp_path, cut):
+    """Whatever order records arrive in, with copies and a restart, streams equal the batch jobs."""
     table = pq.read_table(f"{sf_small}/light_messages.parquet")
-    parts = _offset_parts(table, 4)
+    parts = _offset_parts(table, 4) if cut == "offsets" else np.array_split(np.random.default_rng(2).permutation(len(table)), 4)
     src = str(tmp_path / "in")
     os.makedirs(src)
-    relay, quarantine, log = str(tmp_path / "relay"), str(tmp_path / "quarantine"), str(tmp_path / "log")
+    sink, quarantine, log = str(tmp_path / "relay"), str(tmp_path / "quarantine"), str(tmp_path / "log")
 
     def run():
-        S.counting_relay_job(spark, S.messages_stream(spark, src), relay, quarantine, str(tmp_path / "ck1"))
+        S.counting_relay_job(spark, S.messages_stream(spark, src), sink, quarantine, str(tmp_path / "ck1"))
         S.key_counts_job(spark, S.messages_stream(spark, src), log, str(tmp_path / "ck2"))
 
     _stage_in_two_runs(spark, table, src, "light_messages", parts, run)
 
     counts = jobs.latest_per_key(spark, log, ["light_id"], ["commands"])
     assert rows(counts, ["light_id", "commands"]) == rows(M.message_counts_per_light(spark, sf_small), ["light_id", "commands"])
-
-    # Relay: every valid record once; each light numbered 1..n following arrival batches,
-    # and inside a batch by (timestamp, partition, offset).
-    got = spark.read.parquet(relay).collect()
-    ids = [(r.topic, r.partition, r.offset) for r in got]
-    assert len(ids) == len(set(ids))
-    valid = {(r.topic, r.partition, r.offset): (r.light_id, r.action) for r in M.decode_payloads(spark, sf_small).collect() if r.valid}
-    assert set(ids) == set(valid)
-    batch_of = {}
-    pylist = table.to_pylist()
-    for b, idx in enumerate(parts):
-        for i in idx:
-            r = pylist[i]
-            batch_of.setdefault((r["topic"], r["partition"], r["offset"]), b)
-    per_light = defaultdict(list)
-    ts = {(r["topic"], r["partition"], r["offset"]): r["timestamp"] for r in pylist}
-    for k in valid:
-        per_light[valid[k][0]].append((batch_of[k], ts[k], k[1], k[2], k[0], k))
-    expected = {}
-    for light, items in per_light.items():
-        for n, it in enumerate(sorted(items), 1):
-            expected[it[-1]] = n
-    for r in got:
-        k = (r.topic, r.partition, r.offset)
-        assert (r.light_id, r.action) == valid[k]
-        assert r.running_count == expected[k]
-        assert r.key is None
-
-    q = spark.read.parquet(quarantine).collect()
-    want_bad = {}
-    for r in pylist:
-        k = (r["topic"], r["partition"], r["offset"])
-        err = R.decode(r["value"])[0]
-        if err is not None:
-            want_bad[k] = (err, r["value"])
-    assert len(q) == len(want_bad)
-    for r in q:
-        err, value = want_bad[(r.topic, r.partition, r.offset)]
-        assert r.error == err and (None if r.value is None else bytes(r.value)) == (None if value is None else bytes(value))
+    cols = [*M.RECORD_ID, "light_id", "action", "running_count", "value"]
+    backfill = M.counting_relay_backfill(spark, sf_small)
+    assert rows(S.relayed(spark, str(tmp_path / "ck1")), cols) == rows(backfill, cols)
+    assert rows(spark.read.parquet(sink), [*M.RECORD_ID, "value"]) == rows(backfill, [*M.RECORD_ID, "value"])
+
+    want = {(r["topic"], r["partition"], r["offset"]): (err, r["value"]) for r in table.to_pylist() if (err := R.decode(r["value"])[0]) is not None}
+    got = spark.read.parquet(quarantine).collect()
+    assert len(got) == len(want)
+    assert {(r.topic, r.partition, r.offset): (r.error, None if r.value is None else bytes(r.value)) for r in got} == want
+
+
+def test_streams_read_tables_that_are_folders(spark, sf_tiny, tmp_path):
+    for name in ("light_messages", "light_commands"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = S.key_counts_stream(spark, str(tmp_path))
+    assert rows(found, ["light_id", "commands"]) == rows(M.message_counts_per_light(spark, sf_tiny), ["light_id", "commands"])
+    assert jobs.table_stream(spark, str(tmp_path), "light_commands").isStreaming
 
 
 def test_counter_resume_across_restarts(spark, sf_small, tmp_path):
