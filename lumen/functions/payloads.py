@@ -8,7 +8,7 @@ Decoding is strict about what it accepts and fills defaults for what is absent:
 * the only keys are exactly ``lightId`` and ``action``; a repeated key keeps its
   last value;
 * ``lightId``: absent gives ``""``; a string gives its unescaped text (no trimming
-  or normalisation); an integer its digits; ``true`` / ``false`` that word;
+  or normalisation); a number its text as written; ``true`` / ``false`` that word;
 * ``action``: absent gives ``TURN_ON``; the exact strings ``TURN_ON`` /
   ``TURN_OFF``; the ordinals ``0`` (TURN_ON) and ``1`` (TURN_OFF).
 
@@ -119,8 +119,20 @@ def _error_from(value: Column, malformed: Column, keys: Column, light: Column, a
     )
 
 
-def _light_from(light: Column) -> Column:
-    return F.coalesce(light.cast("string"), F.lit(DEFAULT_LIGHT_ID))
+# A number as written after the last id key of the object; variants keep only its value.
+# The object's fields are matched one by one, with values that are text, plain, or flat objects and arrays.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_VALUE = rf"(?:{_TEXT}|[^\s\",\[\]{{}}]++|[\[{{][^\[\]{{}}]*+[\]}}])"
+_FIELD = rf"\s*{_TEXT}\s*:\s*{_VALUE}\s*"
+NUMBER_PATTERN = rf"(?s)^\s*\{{(?:{_FIELD},)*\s*%s\s*:\s*(-?[0-9][0-9.eE+-]*+)\s*(?:,{_FIELD})*+\}}"
+ID_KEY = r'"(?:l|\\u006[cC])[^"]*+"'  # of the two known keys, the one that starts with l
+ID_KEY_ANY_CASE = '"(?i:lightId)"'
+
+
+def light_text(text: Column, light: Column, light_type: Column, key: str = ID_KEY) -> Column:
+    """A light id's text: strings unescaped, numbers as written, the default when absent."""
+    written = F.when(~light_type.isin("STRING", "BOOLEAN"), F.regexp_extract(text, NUMBER_PATTERN % key, 1))
+    return F.coalesce(F.nullif(written, F.lit("")), light.cast("string"), F.lit(DEFAULT_LIGHT_ID))
 
 
 def _action_from(action: Column, action_type: Column, action_text: Column) -> Column:
@@ -171,7 +183,7 @@ def decode_columns(
     ok = F.col("_pl_error").isNull()
     decoded = F.struct(
         F.col("_pl_error").alias(error),
-        F.when(~slow, F.regexp_extract(text, COMPACT_PATTERN, 1)).when(ok, _light_from(light)).alias(light_id),
+        F.when(~slow, F.regexp_extract(text, COMPACT_PATTERN, 1)).when(ok, light_text(text, light, lt)).alias(light_id),
         F.when(~slow, F.col("_pl_quick")).when(ok, _action_from(act, at, atxt)).alias(action),
     )
     # The decoded columns come out of a generator: Spark does not push a filter on
@@ -203,11 +215,41 @@ def decode_payload(value: Column | str) -> Column:
     err = _error_from(v, is_malformed(fields), top_level_keys(v), light, act, F.schema_of_variant(light), at, atxt)
     return F.struct(
         err.alias("error"),
-        F.when(err.isNull(), _light_from(light)).alias("light_id"),
+        F.when(err.isNull(), light_text(_text(v), light, F.schema_of_variant(light))).alias("light_id"),
         F.when(err.isNull(), _action_from(act, at, atxt)).alias("action"),
     )
 
 
+def repair_columns(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``repaired``, ``light_id`` and ``action``: the payload read by relaxed rules.
+
+    Keys count whatever their ASCII case (the last one in the text wins), other keys are ignored,
+    and a text action is taken without outer blanks and in any case.  The rest is as strict as
+    ``decode_columns``: nulls, nested ids, other actions and broken JSON stay rejected.
+    """
+    text = _text(F.col(value))
+    fields = df.withColumn("_fields", F.map_entries(F.from_json(text, "map<string,variant>", PARSE_OPTIONS)))
+
+    def last(name: str) -> Column:
+        return F.try_element_at(F.filter("_fields", lambda f: F.lower(f["key"]) == name.lower()), F.lit(-1))
+
+    found = fields.withColumns({"_light": last(LIGHT_ID_FIELD), "_action": last(ACTION_FIELD)})
+    light, action = F.col("_light.value"), F.col("_action.value")
+    typed = found.withColumns({"_lt": F.schema_of_variant(light), "_at": F.schema_of_variant(action)})
+    word = F.lower(F.btrim(action.cast("string"), F.lit(" \t\r\n")))
+    command = F.when(F.col("_action").isNull(), F.lit(DEFAULT_ACTION))
+    for ordinal, name in ACTION_ORDINALS.items():
+        command = command.when((F.col("_at") == "BIGINT") & (action.cast("string") == str(ordinal)), F.lit(name))
+        command = command.when((F.col("_at") == "STRING") & (word == name.lower()), F.lit(name))
+    plain = F.col("_lt").isin("STRING", "BOOLEAN", "BIGINT", "DOUBLE") | F.col("_lt").startswith("DECIMAL")
+    read = typed.withColumn("_command", command)
+    clear = F.col("_fields").isNotNull() & (F.col("_light").isNull() | plain) & F.col("_command").isNotNull()
+    out = read.withColumn("repaired", F.coalesce(clear, F.lit(False)))
+    light_id = F.when(F.col("repaired"), light_text(text, light, F.col("_lt"), ID_KEY_ANY_CASE))
+    out = out.withColumns({"light_id": light_id, "action": F.when(F.col("repaired"), F.col("_command"))})
+    return out.drop("_fields", "_light", "_action", "_lt", "_at", "_command")
+
+
 def encode_event(light_id: Column | str, action: Column | str) -> Column:
     """UTF-8 bytes of ``{"lightId":ID,"action":"ACTION"}``: compact, lightId first.
 

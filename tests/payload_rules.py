@@ -17,11 +17,21 @@ class _Reject(Exception):
     pass
 
 
+class _Number(str):
+    """A number's text as written."""
+
+
+class _Whole(_Number):
+    pass
+
+
 def _no_constants(name):
     raise _Reject(name)
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=lambda pairs: ("obj", pairs), parse_constant=_no_constants)
+_DECODER = json.JSONDecoder(
+    object_pairs_hook=lambda pairs: ("obj", pairs), parse_constant=_no_constants, parse_int=_Whole, parse_float=_Number
+)
 
 
 def decode(value: bytes | None) -> tuple[str | None, str | None, str | None]:
@@ -48,14 +58,12 @@ def decode(value: bytes | None) -> tuple[str | None, str | None, str | None]:
         return "null_field", None, None
     if isinstance(light, (tuple, list)):
         return "bad_light_id", None, None
-    if isinstance(action, str) and action in ACTIONS:
+    if isinstance(action, _Whole) and int(action) in ORDINALS:
+        act = ORDINALS[int(action)]
+    elif isinstance(action, str) and action in ACTIONS:
         act = action
-    elif isinstance(action, int) and not isinstance(action, bool) and action in ORDINALS:
-        act = ORDINALS[action]
     else:
         return "bad_action", None, None
     if isinstance(light, bool):
         light = "true" if light else "false"
-    elif not isinstance(light, str):
-        light = str(light)
-    return None, light, act
+    return None, str(light), act

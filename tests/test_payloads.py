@@ -45,6 +45,11 @@ CASES = [
     (b' \n {"action":"TURN_OFF"}', (None, "", "TURN_OFF")),
     (b'{"lightId":"a\\u00e9\\"b\\\\c"}', (None, 'aé"b\\c', "TURN_ON")),
     ('{"lightId":"  salón "}'.encode(), (None, "  salón ", "TURN_ON")),
+    (b'{"lightId":1.50}', (None, "1.50", "TURN_ON")),
+    (b' {"lightId":1E+3 , "action":1} {"lightId":2}', (None, "1E+3", "TURN_OFF")),
+    (b'{"lightId":"a,b","action":0,"lightId":-0.70}', (None, "-0.70", "TURN_ON")),
+    (b'{"light\\u0049d":7.0}', (None, "7.0", "TURN_ON")),
+    (b'{"lightId":1234567890123456789012345678901234567890123}', (None, "1234567890123456789012345678901234567890123", "TURN_ON")),
     (b'{"lightId":12345678901234567890123}', (None, "12345678901234567890123", "TURN_ON")),
     (b'{"lightId":NaN}', ("malformed", None, None)),
     (b'{"lightId":01}', ("malformed", None, None)),
