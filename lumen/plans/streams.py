@@ -16,49 +16,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumen.functions import fsm
 from lumen.functions import payloads as P
 from lumen.plans import commands as C
+from lumen.plans import counter as K
 from lumen.plans import messages as M
 from lumen.plans import text as X
 from lumen.session import work_dir
 from lumen.sources.sinks import print_rows, write_once
 from lumen.sources.tables import exists
 from lumen.streaming import jobs
-from lumen.streaming.processors import (
-    CounterResume,
-    LightStateMachine,
-    RunningCounter,
-    run_batch,
-    run_stream,
-)
+from lumen.streaming.processors import LightStateMachine, run_batch, run_stream
 
 # ---------------------------------------------------------------------------
 # Typed commands as a stream.
 
+# What the state machine keeps per light.
+LIGHTS_SCHEMA = "light_id string, state string, running_count long, last_seq long, batch_id int"
+# Every so many batches all lights are stored, and in between only those that moved.
+BATCHES_PER_SNAPSHOT = 10
+
 
 def commands_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Valid typed commands read as a stream (files in rising seq order)."""
+    """Valid typed commands read as a stream (files in rising seq order).
+
+    Without ``max_files_per_trigger`` the first batch takes all that is there, in whatever order
+    the files were written.
+    """
     return C.valid_commands(jobs.table_stream(spark, folder, "light_commands", max_files_per_trigger))
 
 
-def light_state_tracking_job(
-    spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, emit: str = "trace"
-) -> None:
-    """Keep per-light state machine state across micro-batches and append trace rows to ``sink``.
+def stored_lights(spark: SparkSession, folder: str, before_batch: int | None = None) -> DataFrame:
+    """Each light's stored state, running count and last seq (as they were before a given batch)."""
+    log = spark.read.schema(LIGHTS_SCHEMA).parquet(folder)
+    if before_batch is not None:
+        snapshot = (before_batch - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        log = log.where(F.col("batch_id").between(snapshot, before_batch - 1))
+    return jobs.latest_rows(log, ["light_id"], ["state", "running_count", "last_seq"])
+
+
+def _new_commands(batch: DataFrame, trace: DataFrame, high: int) -> DataFrame:
+    """The batch's commands after ``high``, the last seq applied; the others must be copies of traced ones."""
+    low = batch.where(F.col("seq") <= high).agg(F.min("seq")).first()[0]
+    if low is not None:
+        late = batch.where(F.col("seq") <= high).join(trace.where(F.col("seq") >= low), "seq", "left_anti").first()
+        if late:
+            raise ValueError(f"command {late['seq']} arrived after command {high}: batches must come in rising seq")
+    return batch.where(F.col("seq") > high)
+
+
+def _run_machine(source: DataFrame, sink: str, checkpoint: str, columns: list[str]) -> None:
+    """Run each batch of commands through the state machine, going on from the stored lights.
+
+    A batch is one run of the batch trace, which spreads a busy light over tasks.  ``columns`` of
+    the trace go to a folder for each batch in ``sink``, the lights to ``checkpoint/lights``.
+    """
+    lights = f"{checkpoint}/lights"
 
-    A copy of an already applied seq changes nothing: the state remembers each
-    light's last applied seq.  Restarting from ``checkpoint`` resumes state and
-    position; the file sink's log keeps output exactly-once.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, start, known = batch.sparkSession, None, None
+        if batch_id:
+            known = stored_lights(spark, lights, batch_id)
+            high = known.agg(F.max("last_seq")).first()[0]
+            if high is not None:
+                earlier = spark.read.parquet(sink).where(F.col("batch_id") < batch_id)
+                batch = _new_commands(batch, earlier.select("seq"), high)
+            start = known.select("light_id", F.col("state").alias("start_state"), F.col("running_count").alias("start_count"))
+        keep = tuple(c for c in columns if c not in C.TRACE_COLUMNS)
+        traced = C.trace_commands(batch, start=start, keep=keep)
+        write_once(traced.select(*columns), f"{sink}/batch_id={batch_id}")
+        done = spark.read.schema(traced.select(*columns).schema).parquet(f"{sink}/batch_id={batch_id}")
+        moved = done.groupBy("light_id").agg(
+            fsm.state_from_code(F.max_by(fsm.is_on("action"), "seq")).alias("state"),
+            F.max("running_count").alias("running_count"),
+            F.max("seq").alias("last_seq"),
+        )
+        if known is not None and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            moved = moved.unionByName(known.join(moved, "light_id", "left_anti"))
+        write_once(moved, f"{lights}/batch_id={batch_id}")
+
+    jobs.run_available(source.writeStream.outputMode("append").foreachBatch(write), f"{checkpoint}/stream")
+
+
+def light_state_tracking_job(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> None:
+    """Keep each light's state across micro-batches and append trace rows to ``sink``.
+
+    A copy of an applied seq changes nothing.  Restarting from ``checkpoint`` resumes states and
+    position; a batch that was interrupted is not written twice.
     """
-    traced = run_stream(source, LightStateMachine(emit), "append")
-    jobs.run_available(jobs.append_to_folder(traced, sink), checkpoint)
+    _run_machine(source, sink, checkpoint, C.TRACE_COLUMNS)
 
 
 def light_state_tracking_stream(spark: SparkSession, root: str) -> DataFrame:
     """The light state machine as a continuous job; returns the trace table it appended."""
     base = work_dir(spark, "light_state_tracking_stream")
-    light_state_tracking_job(spark, commands_stream(spark, root), f"{base}/trace", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/trace")
+    light_state_tracking_job(spark, commands_stream(spark, root, None), f"{base}/trace", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/trace").drop("batch_id")
 
 
 RUNNING_COUNT_STREAM_SQL = """
@@ -69,27 +122,31 @@ FROM (SELECT DISTINCT seq, light_id, action, issued_at FROM light_commands WHERE
 
 def running_count_job(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> None:
     """Pass commands through, numbering each light's commands; counts continue after a restart."""
-    counted = run_stream(source, RunningCounter(), "append")
-    jobs.run_available(jobs.append_to_folder(counted, sink), checkpoint)
+    _run_machine(source, sink, checkpoint, ["seq", "light_id", "action", "issued_at", "running_count"])
 
 
 def running_count_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct command with its light's running count, as a continuous job."""
     base = work_dir(spark, "running_count_stream")
-    running_count_job(spark, commands_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    running_count_job(spark, commands_stream(spark, root, None), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").drop("batch_id")
 
 
 def current_state_job(spark: SparkSession, source: DataFrame, changelog: str, checkpoint: str) -> None:
-    """Upsert table of each light's current state: each batch writes only the lights that moved."""
-    latest = run_stream(source, LightStateMachine("latest"), "update")
+    """Upsert table of each light's current state: each batch writes only the lights with commands in it.
+
+    The state is the action of the highest seq, a plain streaming aggregate: tasks combine their
+    rows of a busy light first, and copies and late commands change nothing.
+    """
+    last = source.groupBy("light_id").agg(F.max_by(fsm.is_on("action"), "seq").alias("on"), F.max("seq").alias("last_seq"))
+    latest = last.select("light_id", fsm.state_from_code("on").alias("state"), "last_seq")
     jobs.run_available(jobs.changelog(latest, changelog), checkpoint)
 
 
 def current_state_stream(spark: SparkSession, root: str) -> DataFrame:
     """Continuously updated current state per light; returns the table after all input."""
     base = work_dir(spark, "current_state_stream")
-    current_state_job(spark, commands_stream(spark, root), f"{base}/changelog", f"{base}/checkpoint")
+    current_state_job(spark, commands_stream(spark, root, None), f"{base}/changelog", f"{base}/checkpoint")
     return jobs.latest_per_key(spark, f"{base}/changelog", ["light_id"], ["state", "last_seq"])
 
 
@@ -102,18 +159,13 @@ FROM light_commands WHERE action IN ('TURN_ON', 'TURN_OFF') GROUP BY light_id
 
 def exported_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Per-light state and count stored by the stopped state machine job at ``checkpoint``."""
-    st = jobs.read_state(spark, checkpoint)
-    return st.select(
-        F.col("key.light_id").alias("light_id"),
-        F.col("value.groupState.state").alias("state"),
-        F.col("value.groupState.running_count").alias("running_count"),
-    )
+    return stored_lights(spark, f"{checkpoint}/lights").select("light_id", "state", "running_count")
 
 
 def export_state_store(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming state machine over all commands, stop it, then read its stored state."""
     base = work_dir(spark, "export_state_store")
-    light_state_tracking_job(spark, commands_stream(spark, root), f"{base}/trace", f"{base}/checkpoint")
+    light_state_tracking_job(spark, commands_stream(spark, root, None), f"{base}/trace", f"{base}/checkpoint")
     return exported_state(spark, f"{base}/checkpoint")
 
 
@@ -124,7 +176,7 @@ def keyed_stateful_flat_map(spark: SparkSession, root: str) -> DataFrame:
     commands that really changed the light (zero or one row per event).
     """
     base = work_dir(spark, "keyed_stateful_flat_map")
-    changes = run_stream(commands_stream(spark, root), LightStateMachine("changes"), "append")
+    changes = run_stream(commands_stream(spark, root, None), LightStateMachine("changes"), "append")
     jobs.run_available(jobs.append_to_folder(changes, f"{base}/out"), f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
@@ -317,9 +369,7 @@ def ticks_per_minute_job(spark: SparkSession, source: DataFrame, changelog: str,
     No watermark: a row arriving late still updates its window, so the final table
     equals the batch count.  Each batch writes only the windows it changed.
     """
-    from lumen.plans.counter import ticks_per_minute
-
-    jobs.run_available(jobs.changelog(ticks_per_minute(source), changelog), checkpoint)
+    jobs.run_available(jobs.changelog(K.ticks_per_minute(source), changelog), checkpoint)
 
 
 def counter_ticks_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -330,17 +380,20 @@ def counter_ticks_per_minute_stream(spark: SparkSession, root: str) -> DataFrame
     return jobs.latest_per_key(spark, f"{base}/changelog", ["reader", "window_start"], ["ticks"])
 
 
-def counter_resume_job(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> None:
-    """Renumber each reader's emissions as a counter resuming from its checkpoint would."""
-    resumed = run_stream(source, CounterResume(), "append")
-    jobs.run_available(jobs.append_to_folder(resumed, sink), checkpoint)
+def counter_resume_job(spark: SparkSession, source: DataFrame, ticks: str, checkpoint: str) -> None:
+    """Land each emission once in ``ticks``; ``K.resumed_values`` of that table continues the numbers.
+
+    The position is the landed table itself, so an emission that arrives late still gets the
+    number that its time gives it, and stops and restarts leave no trace.
+    """
+    jobs.run_available(jobs.append_to_folder(source, ticks), checkpoint)
 
 
 def counter_resume(spark: SparkSession, root: str) -> DataFrame:
     """Counter values continued across stops instead of restarting at 1."""
     base = work_dir(spark, "counter_resume")
-    counter_resume_job(spark, jobs.table_stream(spark, root, "counter_ticks"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    counter_resume_job(spark, jobs.table_stream(spark, root, "counter_ticks"), f"{base}/ticks", f"{base}/checkpoint")
+    return K.resumed_values(spark.read.parquet(f"{base}/ticks"))
 
 
 def hello_world(spark: SparkSession, root: str) -> DataFrame:

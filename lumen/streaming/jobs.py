@@ -70,14 +70,17 @@ def changelog(df: DataFrame, path: str, output_mode: str = "update") -> DataStre
     return df.writeStream.outputMode(output_mode).foreachBatch(changelog_batch_writer(path))
 
 
-def latest_per_key(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current table behind a changelog: per key, the row of the highest batch."""
-    log = spark.read.parquet(path)
-    value = F.struct(*[F.col(c) for c in columns])
-    latest = log.groupBy(*key).agg(F.max_by(value, "batch_id").alias("_v"))
+def latest_rows(log: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the row of the highest batch in a changelog."""
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*columns), "batch_id").alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
+def latest_per_key(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The current table behind the changelog at ``path``."""
+    return latest_rows(spark.read.parquet(path), key, columns)
+
+
 def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Per-key state of a stopped stateful job, read from its checkpoint without running it."""
+    """Per-key state of a stopped job with user logic, read from its checkpoint without running it."""
     return spark.read.format("statestore").load(checkpoint)

@@ -18,8 +18,12 @@ On a stream a key's rows of one micro-batch are gathered and sorted before
 ``process`` runs, so the source's trigger cap (``maxFilesPerTrigger``,
 ``maxOffsetsPerTrigger``) bounds the memory one key can take.
 
-The processors below are the ones the jobs use; all work on whole pandas
-columns (vectorised), never row by row.
+Timestamps reach the user logic, and leave it, as whole microseconds since 1970 (UTC): pandas
+would shift those in the repeated hour of a session time zone.  ``output_schema`` still names
+them as timestamps.
+
+``LightStateMachine`` is an example of such logic.  The built-in command streams need none of
+this: they run the batch operators of ``lumen.operators.keyed`` on each micro-batch.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumen.functions import fsm
@@ -66,6 +71,23 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["lumen"])
 
 
+def _in_micros(df: DataFrame) -> DataFrame:
+    """Timestamps as microseconds, exact whatever the session time zone."""
+    times = [f.name for f in df.schema if isinstance(f.dataType, T.TimestampType)]
+    return df.withColumns({c: F.unix_micros(c) for c in times}) if times else df
+
+
+def _wire_schema(schema: T.StructType) -> T.StructType:
+    """The schema that user logic's rows travel in, with microseconds for timestamps."""
+    long = T.LongType()
+    return T.StructType([T.StructField(f.name, long if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in schema])
+
+
+def _from_micros(df: DataFrame, schema: T.StructType) -> DataFrame:
+    times = [f.name for f in schema if isinstance(f.dataType, T.TimestampType)]
+    return df.withColumns({c: F.timestamp_micros(c) for c in times}) if times else df
+
+
 def _state_fn(proc: KeyedProcessor):
     def fn(key, chunks: Iterator[pd.DataFrame], group_state):
         events = pd.concat(list(chunks), ignore_index=True)
@@ -84,13 +106,11 @@ def run_stream(df: DataFrame, proc: KeyedProcessor, output_mode: str = "append")
 
     ship_by_value()
     cols = list(proc.input_columns) or df.columns
-    return (
-        df.select(*cols)
-        .groupBy(*proc.key)
-        .applyInPandasWithState(
-            _state_fn(proc), proc.output_schema, proc.state_schema, output_mode, GroupStateTimeout.NoTimeout
-        )
+    groups = _in_micros(df.select(*cols)).groupBy(*proc.key)
+    out = groups.applyInPandasWithState(
+        _state_fn(proc), _wire_schema(proc.output_schema), proc.state_schema, output_mode, GroupStateTimeout.NoTimeout
     )
+    return _from_micros(out, proc.output_schema)
 
 
 def run_batch(df: DataFrame, proc: KeyedProcessor) -> DataFrame:
@@ -98,7 +118,7 @@ def run_batch(df: DataFrame, proc: KeyedProcessor) -> DataFrame:
     ship_by_value()
     cols = list(proc.input_columns) or df.columns
     keys = list(proc.key)
-    ordered = df.select(*cols).repartition(*keys).sortWithinPartitions(*keys, *proc.order)
+    ordered = _in_micros(df.select(*cols)).repartition(*keys).sortWithinPartitions(*keys, *proc.order)
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
@@ -118,7 +138,7 @@ def run_batch(df: DataFrame, proc: KeyedProcessor) -> DataFrame:
                 if len(out):
                     yield out
 
-    return ordered.mapInPandas(fn, proc.output_schema)
+    return _from_micros(ordered.mapInPandas(fn, _wire_schema(proc.output_schema)), proc.output_schema)
 
 
 # ---------------------------------------------------------------------------
@@ -136,14 +156,6 @@ TRACE_SCHEMA = T.StructType(
     ]
 )
 
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("light_id", T.StringType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-
 # What the state machine stores per light.
 MACHINE_STATE = T.StructType(
     [
@@ -173,20 +185,19 @@ class LightStateMachine(KeyedProcessor):
     """Per-light on/off machine with running count.
 
     ``emit`` chooses the rows: ``"trace"`` one per command, ``"changes"`` only
-    real changes (zero or one per command), ``"latest"`` one snapshot per light
-    whose state moved in this call.
+    real changes (zero or one per command).
     """
 
     key = ("light_id",)
     order = ("seq",)
     input_columns = ("seq", "light_id", "action")
     state_schema = MACHINE_STATE
+    output_schema = TRACE_SCHEMA
 
     def __init__(self, emit: str = "trace"):
-        if emit not in ("trace", "changes", "latest"):
+        if emit not in ("trace", "changes"):
             raise ValueError(emit)
         self.emit = emit
-        self.output_schema = LATEST_SCHEMA if emit == "latest" else TRACE_SCHEMA
 
     def initial_state(self) -> tuple:
         return (fsm.UNKNOWN, 0, None)
@@ -202,9 +213,6 @@ class LightStateMachine(KeyedProcessor):
         states = np.where(action == fsm.TURN_ON, fsm.ON, fsm.OFF).astype(object)
         counts = np.arange(1, n + 1, dtype=np.int64) + int(count or 0)
         new_state = (states[-1], int(counts[-1]), int(seq[-1]))
-        if self.emit == "latest":
-            out = pd.DataFrame({"light_id": [key[0]], "state": [states[-1]], "last_seq": [new_state[2]]})
-            return out, new_state
         prev = np.empty(n, dtype=object)
         prev[0] = cur or fsm.UNKNOWN
         prev[1:] = states[:-1]
@@ -225,68 +233,3 @@ class LightStateMachine(KeyedProcessor):
             }
         )
         return out, new_state
-
-
-class RunningCounter(KeyedProcessor):
-    """Numbers each light's commands from 1 and passes the commands through unchanged."""
-
-    key = ("light_id",)
-    order = ("seq",)
-    input_columns = ("seq", "light_id", "action", "issued_at")
-    state_schema = T.StructType([T.StructField("running_count", T.LongType()), T.StructField("last_seq", T.LongType())])
-    output_schema = T.StructType(
-        [
-            T.StructField("seq", T.LongType()),
-            T.StructField("light_id", T.StringType()),
-            T.StructField("action", T.StringType()),
-            T.StructField("issued_at", T.TimestampType()),
-            T.StructField("running_count", T.LongType()),
-        ]
-    )
-
-    def initial_state(self) -> tuple:
-        return (0, None)
-
-    def process(self, key, events, state):
-        count, last_seq = state
-        ev = _new_commands(events, last_seq)
-        if ev.empty:
-            return self.empty_output(), state
-        counts = np.arange(1, len(ev) + 1, dtype=np.int64) + int(count or 0)
-        out = pd.DataFrame(
-            {
-                "seq": ev["seq"].to_numpy(),
-                "light_id": np.full(len(ev), key[0], dtype=object),
-                "action": ev["action"].to_numpy(),
-                "issued_at": ev["issued_at"].to_numpy(),
-                "running_count": counts,
-            }
-        )
-        return out, (int(counts[-1]), int(ev["seq"].iloc[-1]))
-
-
-class CounterResume(KeyedProcessor):
-    """Renumbers a reader's emissions 1, 2, 3, ... across restarts, as a checkpointed counter would."""
-
-    key = ("reader",)
-    order = ("ingest_ts", "value")
-    input_columns = ("reader", "value", "ingest_ts")
-    state_schema = T.StructType([T.StructField("emitted", T.LongType())])
-    output_schema = T.StructType(
-        [
-            T.StructField("reader", T.IntegerType()),
-            T.StructField("value", T.LongType()),
-            T.StructField("ingest_ts", T.TimestampType()),
-            T.StructField("resumed_value", T.LongType()),
-        ]
-    )
-
-    def initial_state(self) -> tuple:
-        return (0,)
-
-    def process(self, key, events, state):
-        (emitted,) = state
-        if events.empty:
-            return self.empty_output(), state
-        resumed = np.arange(1, len(events) + 1, dtype=np.int64) + int(emitted or 0)
-        return events[["reader", "value", "ingest_ts"]].assign(resumed_value=resumed), (int(resumed[-1]),)

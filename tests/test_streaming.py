@@ -60,19 +60,15 @@ def folders(tmp_path):
 TRACE = ["seq", "light_id", "action", "prev_state", "state", "changed", "running_count"]
 
 
-def test_state_machine_stream_restart_equals_batch(spark, sf_small, folders):
+def test_state_machine_stream_restart_equals_batch(spark, sf_small, folders, monkeypatch):
     src, out, ckpt = folders
     table = pq.read_table(f"{sf_small}/light_commands.parquet")
     parts = seq_ranges(table, "seq", 5)
-    # Small Arrow batches, so one light's rows of a micro-batch arrive in several chunks.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
-        stage(table, src, "light_commands", parts[:3])
-        S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
-        stage(table, src, "light_commands-later", parts[3:], seed=1)
-        S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    monkeypatch.setattr(S, "BATCHES_PER_SNAPSHOT", 2)
+    stage(table, src, "light_commands", parts[:3])
+    S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
+    stage(table, src, "light_commands-later", parts[3:], seed=1)
+    S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
     got = rows(spark.read.parquet(out), TRACE)
     assert got == rows(C.light_state_tracking(spark, sf_small), TRACE)
 
@@ -82,6 +78,15 @@ def test_state_machine_stream_restart_equals_batch(spark, sf_small, folders):
     assert exported == sorted((k, cur[k], cnt[k]) for k in cur)
 
 
+def test_commands_out_of_order_stop_the_stream(spark, sf_tiny, folders):
+    src, out, ckpt = folders
+    table = pq.read_table(f"{sf_tiny}/light_commands.parquet")
+    first, second = seq_ranges(table, "seq", 2, copies_to_last=0)
+    stage(table, src, "light_commands", [second, first])
+    with pytest.raises(Exception, match="rising seq"):
+        S.light_state_tracking_job(spark, S.commands_stream(spark, src), out, ckpt)
+
+
 def _stage_in_two_runs(spark, table, src, name, parts, run):
     stage(table, src, name, parts[: len(parts) // 2])
     run()
@@ -175,20 +180,21 @@ def test_streams_read_tables_that_are_folders(spark, sf_tiny, tmp_path):
         spark.read.parquet(f"{sf_tiny}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     found = S.key_counts_stream(spark, str(tmp_path))
     assert rows(found, ["light_id", "commands"]) == rows(M.message_counts_per_light(spark, sf_tiny), ["light_id", "commands"])
-    assert jobs.table_stream(spark, str(tmp_path), "light_commands").isStreaming
+    for stream, batch in ((S.light_state_tracking_stream, C.light_state_tracking), (S.current_state_stream, C.current_state)):
+        want = batch(spark, sf_tiny)
+        assert rows(stream(spark, str(tmp_path)), want.columns) == rows(want, want.columns)
 
 
 def test_counter_resume_across_restarts(spark, sf_small, tmp_path):
     table = pq.read_table(f"{sf_small}/counter_ticks.parquet")
-    order = np.argsort(table.column("ingest_ts").to_numpy(), kind="stable")
-    parts = list(np.array_split(order, 3))
+    parts = list(np.array_split(np.random.default_rng(3).permutation(len(table)), 3))
     src, out = str(tmp_path / "in"), str(tmp_path / "out")
     os.makedirs(src)
     for i, p in enumerate(parts):
         stage(table, src, f"counter_ticks-{i}", [p], seed=i)
         S.counter_resume_job(spark, jobs.table_stream(spark, src, "counter_ticks"), out, str(tmp_path / "ck"))
     cols = ["reader", "value", "ingest_ts", "resumed_value"]
-    assert rows(spark.read.parquet(out), cols) == rows(K.resumed_values(read_counter_ticks(spark, sf_small)), cols)
+    assert rows(K.resumed_values(spark.read.parquet(out)), cols) == rows(K.resumed_values(read_counter_ticks(spark, sf_small)), cols)
 
 
 def test_counter_to_console_prints_every_row(spark, sf_tiny, capsys):
@@ -276,6 +282,38 @@ def test_user_logic_emitting_several_rows_per_event(spark, sf_tiny, tmp_path):
         assert echo == total == want
 
 
+class _Echo(KeyedProcessor):
+    """Test logic: every command as it came."""
+
+    key = ("light_id",)
+    order = ("seq",)
+    state_schema = T.StructType([T.StructField("seen", T.LongType())])
+    output_schema = T.StructType(
+        [T.StructField("light_id", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("issued_at", T.TimestampType())]
+    )
+    input_columns = ("light_id", "seq", "issued_at")
+
+    def initial_state(self):
+        return (0,)
+
+    def process(self, key, events, state):
+        return events[list(self.input_columns)], state
+
+
+def test_user_logic_keeps_times_in_a_repeated_hour(spark):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    times = [1_793_509_200_000_000 + i * 600_000_001 for i in range(20)]  # 1 November 2026, 05:00 UTC and later
+    df = spark.createDataFrame([("a", i, t) for i, t in enumerate(times)] + [("a", 99, None)], "light_id string, seq long, t long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = run_batch(df.withColumn("issued_at", F.timestamp_micros("t")), _Echo())
+        got = {r[0]: r[1] for r in out.select("seq", F.unix_micros("issued_at")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {**dict(enumerate(times)), 99: None}
+
+
 def _run_user_stream(spark, root, tmp_path):
     out = run_stream(S.commands_stream(spark, root), _EchoWithTotals())
     jobs.run_available(jobs.append_to_folder(out, str(tmp_path / "out")), str(tmp_path / "ck"))
