@@ -20,18 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lumen.functions import fsm
 
 SLICE = "_slice"
 
-# Default seq slice: at most this many seq values share one window group.
-COMMAND_SLICE_SEQS = 1 << 20
-# A fixed event-time slice for callers that want one; by default the event-time
-# width is derived from the data (``time_width_for``).
-MESSAGE_SLICE_MICROS = 60 * 1_000_000
+# Slices hold about this many rows of all keys together, and more where that would make too many slices.
+TARGET_SLICE_ROWS = 1 << 20
+MAX_SLICES = 4096
 
 
 def seq_slice(seq: Column | str, width: int) -> Column:
@@ -50,24 +48,42 @@ def time_slice(ts: Column | str, width_micros: int) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(width_micros)).cast("long")
 
 
-def cluster(df: DataFrame, key: str | Sequence[str], slice_expr: Column) -> DataFrame:
+def _keys(key: str | Sequence[str] | None) -> list[str]:
+    """Key columns as a list; none for a scan over the whole table, whose slices alone then spread it."""
+    return [] if key is None else [key] if isinstance(key, str) else list(key)
+
+
+def cluster(df: DataFrame, key: str | Sequence[str] | None, slice_expr: Column) -> DataFrame:
     """Add the slice column and hash-cluster rows by ``(key, slice)``: the trace's one shuffle.
 
     The slice is made non-nullable so that both branches of ``ordered_trace`` keep
     identical plans below this exchange and Spark reuses it instead of shuffling twice.
     """
-    keys = [key] if isinstance(key, str) else list(key)
+    keys = _keys(key)
     return df.withColumn(SLICE, F.coalesce(slice_expr, F.lit(0).cast("long"))).repartition(*keys, SLICE)
 
 
+def _reading_all(groups: GroupedData, columns: Sequence[str], *aggs: Column) -> DataFrame:
+    """Aggregate ``groups`` by a plan that reads all of ``columns``, needed or not.
+
+    Both branches of a scan then read the same columns of the shuffled rows, so Spark shuffles
+    (and reads) the table once for the two.  The condition on the hash holds for every group.
+    """
+    if not columns:
+        return groups.agg(F.count(F.lit(1)).alias("_copies"), *aggs)
+    read = groups.agg(F.max(F.hash(*columns)).alias("_read"), *aggs)
+    return read.where(F.col("_read").isNotNull()).drop("_read")
+
+
 def ordered_trace(
     clustered: DataFrame,
-    key: str | Sequence[str],
+    key: str | Sequence[str] | None,
     order: Sequence[str],
     identity: Sequence[str] | None,
     state: Column | None,
     *,
     start: DataFrame | None = None,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Running count, and optionally previous state and change flag, per key in ``order``.
 
@@ -84,11 +100,11 @@ def ordered_trace(
     the count already reached (a resumed run).  Keys without it start at
     UNKNOWN and 0.
 
-    Returns one row per distinct event: the input columns without the slice, plus
+    Returns one row per distinct event: the input columns (the slice only with ``keep_slice``), plus
     ``running_count`` (continuing from ``start_count``) and, with a state,
     ``state``, ``prev_state`` and ``changed``.
     """
-    keys = [key] if isinstance(key, str) else list(key)
+    keys = _keys(key)
     order = list(order)
     if identity is None:
         events = clustered
@@ -114,7 +130,8 @@ def ordered_trace(
         aggs = [F.max(c).alias(c) for c in order if c not in identity]
         if on_code is not None:
             aggs.append(F.max(on_code).alias("_on"))
-        distinct = clustered.groupBy(*keys, SLICE, *identity).agg(F.count(F.lit(1)).alias("_copies"), *aggs)
+        rest = [c for c in clustered.columns if c not in (*keys, SLICE, *identity)]
+        distinct = _reading_all(clustered.groupBy(*keys, SLICE, *identity), rest, *aggs)
     summary_aggs = [F.count(F.lit(1)).alias("_n")]
     if state is not None:
         last_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
@@ -139,7 +156,7 @@ def ordered_trace(
     if state is not None:
         prev = F.coalesce(F.col("_lag"), F.col("_carry"), F.lit(fsm.UNKNOWN))
         traced = traced.withColumn("prev_state", prev).withColumn("changed", F.col("state") != F.col("prev_state"))
-    return traced.drop("_rn", "_lag", "_before", "_carry", SLICE)
+    return traced.drop("_rn", "_lag", "_before", "_carry", *([] if keep_slice else [SLICE]))
 
 
 def running_position(
@@ -157,11 +174,7 @@ def running_position(
     numbered inside each slice and offset by the counts of earlier slices.  Only
     the per-slice counts ever meet in one task.
     """
-    if key is None:
-        df = df.withColumn("_all", F.lit(0))
-        key = "_all"
-    out = ordered_trace(cluster(df, key, slice_expr), key, order, identity, None)
-    return out.drop("_all") if key == "_all" else out
+    return ordered_trace(cluster(df, key, slice_expr), key, order, identity, None)
 
 
 def key_totals(df: DataFrame, key: str, identity: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
@@ -203,38 +216,52 @@ def running_max_before(
     joined back, so neither a hot key nor a global scan (``key=None``) runs in one
     task.  Nulls in ``value`` are ignored; rows sharing ``identity`` are copies.
     """
-    keys = [] if key is None else ([key] if isinstance(key, str) else list(key))
-    if not keys:
-        df = df.withColumn("_all", F.lit(0))
-        keys = ["_all"]
+    keys = _keys(key)
     clustered = cluster(df, keys, slice_expr)
     distinct = clustered.dropDuplicates([*keys, SLICE, *identity])
     w_local = Window.partitionBy(*keys, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = distinct.withColumn("_m_local", F.max(value).over(w_local))
-    slice_max = clustered.groupBy(*keys, SLICE).agg(F.max(value).alias("_smax"))
+    rest = [c for c in clustered.columns if c not in (*keys, SLICE)]
+    slice_max = _reading_all(clustered.groupBy(*keys, SLICE), rest, F.max(value).alias("_smax"))
     w_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     prefix = slice_max.select(*keys, SLICE, F.max("_smax").over(w_slices).alias("_m_before"))
     joined = local.join(prefix, [*keys, SLICE], "inner")
     result = joined.withColumn(out, F.greatest(F.col("_m_local"), F.col("_m_before")))
-    return result.drop("_m_local", "_m_before", SLICE, "_all")
+    return result.drop("_m_local", "_m_before", SLICE)
 
 
-# Target number of rows (of all keys together) per time slice when the width is derived from data.
-TARGET_SLICE_ROWS = 1 << 20
+def width_for(df: DataFrame, position: Column, target_rows: int = TARGET_SLICE_ROWS) -> int:
+    """A slice width for ``position`` (a seq, or microseconds) that suits the table's size.
+
+    One aggregate over the position gives its span and row count.  A slice then holds about
+    ``target_rows`` rows of all keys together, however sparse the positions are, and no more
+    than ``MAX_SLICES`` slices cover the table, so the per-slice summaries stay small beside
+    the data.  Results don't depend on the width.
+    """
+    low, high, n = df.select(position.alias("_p")).agg(F.min("_p"), F.max("_p"), F.count("_p")).first()
+    if not n:
+        return 1
+    return (high - low + 1) * max(target_rows, n // MAX_SLICES) // n + 1
 
 
 def time_width_for(df: DataFrame, ts: str, target_rows: int = TARGET_SLICE_ROWS) -> int:
-    """A time-slice width (microseconds) holding about ``target_rows`` rows of all keys together.
+    """``width_for`` a timestamp column, in microseconds."""
+    return width_for(df, F.unix_micros(F.col(ts)), target_rows)
 
-    One aggregate over the timestamp column (span and row count, a single row to
-    the driver).  Rows per slice then average ``target_rows`` across every key, so
-    no single key's slice can average more, whatever its share; bursts scale it by
-    their peak-to-mean rate.
+
+def running(clustered: DataFrame, key: str, order: Sequence[str], *, sums: dict[str, Column], maxima: dict[str, Column]) -> DataFrame:
+    """Running sums and maxima per key, up to and including each row; nulls are ignored.
+
+    ``clustered`` has one row per event and its slice (``cluster``, or ``ordered_trace`` with
+    ``keep_slice``).  As there, values run inside each slice and the slices' totals are combined
+    per key and joined back.
     """
-    row = df.agg(
-        F.min(F.unix_micros(F.col(ts))).alias("lo"), F.max(F.unix_micros(F.col(ts))).alias("hi"), F.count(ts).alias("n")
-    ).first()
-    if row is None or not row["n"]:
-        return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, span * target_rows // int(row["n"]) + 1)
+    within = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    values = [(name, F.sum, c) for name, c in sums.items()] + [(name, F.max, c) for name, c in maxima.items()]
+    totals = clustered.groupBy(key, SLICE).agg(*[f(c).alias(f"_{name}") for name, f, c in values])
+    before = totals.select(key, SLICE, *[f(f"_{name}").over(earlier).alias(f"_{name}") for name, f, _ in values])
+    rows = clustered.select("*", *[f(c).over(within).alias(name) for name, f, c in values]).join(before, [key, SLICE])
+    both = {name: F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"_{name}"), F.lit(0)) for name in sums}
+    both |= {name: F.greatest(name, f"_{name}") for name in maxima}
+    return rows.withColumns(both).drop(SLICE, *[f"_{name}" for name in both])

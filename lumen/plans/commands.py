@@ -23,17 +23,19 @@ def valid_commands(commands: DataFrame) -> DataFrame:
     return commands.filter(fsm.is_valid_action("action"))
 
 
-def clustered_commands(commands: DataFrame, slice_width: int = keyed.COMMAND_SLICE_SEQS) -> DataFrame:
-    """Valid commands clustered by (light_id, seq slice)."""
+def clustered_commands(commands: DataFrame, slice_width: int | None = None) -> DataFrame:
+    """Valid commands clustered by (light_id, seq slice); the width suits the table unless given."""
+    slice_width = slice_width or keyed.width_for(commands, F.col("seq"))
     return keyed.cluster(valid_commands(commands), "light_id", keyed.seq_slice("seq", slice_width))
 
 
 def trace_commands(
     commands: DataFrame,
     *,
-    slice_width: int = keyed.COMMAND_SLICE_SEQS,
+    slice_width: int | None = None,
     start: DataFrame | None = None,
     keep: tuple[str, ...] = (),
+    keep_slice: bool = False,
 ) -> DataFrame:
     """The state machine trace: one row per distinct valid command.
 
@@ -42,9 +44,9 @@ def trace_commands(
     """
     clustered = clustered_commands(commands.select("seq", "light_id", "action", *keep), slice_width)
     traced = keyed.ordered_trace(
-        clustered, "light_id", ["seq"], ["seq"], fsm.state_after("action"), start=start
+        clustered, "light_id", ["seq"], ["seq"], fsm.state_after("action"), start=start, keep_slice=keep_slice
     )
-    return traced.select(*TRACE_COLUMNS, *keep)
+    return traced.select(*TRACE_COLUMNS, *keep, *([keyed.SLICE] if keep_slice else []))
 
 
 # The trace stated in SQL, for DuckDB over the same tables (used by the tests).
@@ -68,17 +70,17 @@ STATE_CHANGES_SQL = f"SELECT * FROM ({LIGHT_STATE_TRACE_SQL}) t WHERE changed"
 REDUNDANT_COMMANDS_SQL = f"SELECT * FROM ({LIGHT_STATE_TRACE_SQL}) t WHERE NOT changed"
 
 
-def light_state_tracking(spark: SparkSession, root: str, slice_width: int = keyed.COMMAND_SLICE_SEQS) -> DataFrame:
+def light_state_tracking(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Every distinct command run through its light's state machine, one trace row each."""
     return trace_commands(read_commands(spark, root), slice_width=slice_width)
 
 
-def state_changes(spark: SparkSession, root: str, slice_width: int = keyed.COMMAND_SLICE_SEQS) -> DataFrame:
+def state_changes(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Only the commands that really changed their light's state."""
     return light_state_tracking(spark, root, slice_width).filter(F.col("changed"))
 
 
-def redundant_commands(spark: SparkSession, root: str, slice_width: int = keyed.COMMAND_SLICE_SEQS) -> DataFrame:
+def redundant_commands(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Commands that left their light in the state it already had."""
     return light_state_tracking(spark, root, slice_width).filter(~F.col("changed"))
 
@@ -120,7 +122,7 @@ FROM ({LIGHT_STATE_TRACE_SQL}) t GROUP BY light_id
 """
 
 
-def light_change_summary(spark: SparkSession, root: str, slice_width: int = keyed.COMMAND_SLICE_SEQS) -> DataFrame:
+def light_change_summary(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Per light: commands, real changes, redundant commands, final state, first and last seq."""
     trace = light_state_tracking(spark, root, slice_width)
     return trace.groupBy("light_id").agg(
@@ -192,7 +194,7 @@ WINDOW w AS (PARTITION BY light_id ORDER BY seq)
 """
 
 
-def resume_light_state(spark: SparkSession, root: str, slice_width: int = keyed.COMMAND_SLICE_SEQS) -> DataFrame:
+def resume_light_state(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """The trace continued from the state and count saved by an earlier, stopped run."""
     start = saved_start(read_saved_state(spark, root))
     return trace_commands(read_commands(spark, root), slice_width=slice_width, start=start)
@@ -390,7 +392,7 @@ FROM m WHERE issued_at < m
 """
 
 
-def late_commands(spark: SparkSession, root: str, slice_width: int = keyed.COMMAND_SLICE_SEQS) -> DataFrame:
+def late_commands(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Commands issued earlier than a command that arrived before them, and by how much.
 
     Switch clocks drift and commands queue, so a command's ``issued_at`` can be
@@ -400,6 +402,7 @@ def late_commands(spark: SparkSession, root: str, slice_width: int = keyed.COMMA
     The running maximum over the whole log is a sliced scan, not a single-task window.
     """
     c = read_commands(spark, root).select("seq", "light_id", "issued_at")
+    slice_width = slice_width or keyed.width_for(c, F.col("seq"))
     m = keyed.running_max_before(c, None, "seq", "issued_at", ["seq"], keyed.seq_slice("seq", slice_width), "_m")
     return m.filter(F.col("issued_at") < F.col("_m")).select(
         "seq", "light_id", "issued_at", (F.unix_micros("_m") - F.unix_micros("issued_at")).alias("lateness_us")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lumen.functions import fsm
 from lumen.functions import payloads as P
 from lumen.operators import keyed
+from lumen.session import work_dir
 from lumen.sources.sinks import write_once
 from lumen.sources.tables import exists, read_messages
 
@@ -153,6 +154,52 @@ def relay_backfill_job(
     write_once(distinct_records(bad), quarantine_path)
 
 
+def rekeyed(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Valid records keyed by their light, with their place in the target topic.
+
+    The hash of the light id picks the target partition, of as many as the source has unless
+    given.  Places in it follow record order over all its lights, so each light's records rise.
+    """
+    if partitions is None:
+        partitions = messages.select("topic", "partition").distinct().count()
+    valid = valid_records(messages).select(*RECORD_ID, "timestamp", "light_id", "action")
+    target = F.pmod(F.xxhash64("light_id"), F.lit(max(partitions, 1))).cast("int")
+    width = keyed.time_width_for(messages, "timestamp")
+    placed = keyed.running_position(
+        valid.withColumn("target_partition", target), "target_partition", LIGHT_ORDER, RECORD_ID, keyed.time_slice("timestamp", width)
+    )
+    key, value = F.encode("light_id", "UTF-8").alias("key"), P.encode_event("light_id", "action").alias("value")
+    return placed.select(*RECORD_ID, key, value, "target_partition", (F.col("running_count") - 1).alias("target_offset"))
+
+
+def rekey_topic(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Republish the topic keyed by light, so that one partition holds all of a light's commands, in order."""
+    folder = f"{work_dir(spark, 'rekey_topic')}/topic"
+    records = rekeyed(read_messages(spark, root), partitions)
+    in_order = records.repartitionByRange("target_partition", "target_offset")
+    write_once(in_order.sortWithinPartitions("target_partition", "target_offset"), folder)
+    return spark.read.parquet(folder)
+
+
+def repaired_records(messages: DataFrame) -> DataFrame:
+    """Each rejected record with its error and, where its meaning is clear, the repaired command."""
+    rejected = with_decoded(messages.select(*RECORD_ID, "value")).where(F.col("error").isNotNull())
+    read = P.repair_columns(distinct_records(rejected.select(*RECORD_ID, "value", "error")).withColumnRenamed("value", "raw"), "raw")
+    value = F.when(F.col("repaired"), P.encode_event("light_id", "action"))
+    return read.select(*RECORD_ID, "error", "repaired", "light_id", "action", value.alias("value"), "raw")
+
+
+def repair_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Repair rejected records whose meaning is clear and publish them again; the others stay in quarantine."""
+    base = work_dir(spark, "repair_rejected_messages")
+    write_once(repaired_records(read_messages(spark, root)), f"{base}/reviewed")
+    reviewed = spark.read.parquet(f"{base}/reviewed")
+    again = reviewed.where("repaired").select(F.lit(None).cast("binary").alias("key"), "value", *RECORD_ID)
+    write_once(again, f"{base}/topic")
+    write_once(reviewed.where("not repaired").select(*RECORD_ID, F.col("raw").alias("value"), "error"), f"{base}/quarantine")
+    return reviewed.drop("raw")
+
+
 def _light_totals(valid: DataFrame) -> DataFrame:
     return keyed.key_totals(valid, "light_id", RECORD_ID, LIGHT_ORDER, fsm.is_on("action"))
 
@@ -222,10 +269,6 @@ def topic_offset_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Offsets per slice when scanning a topic partition in offset order.
-OFFSET_SLICE = 1 << 20
-
-
 LATE_MESSAGES_SQL = """
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM light_messages),
 m AS (
@@ -238,7 +281,7 @@ FROM m WHERE "timestamp" < m
 """
 
 
-def late_messages(spark: SparkSession, root: str, offset_slice: int = OFFSET_SLICE) -> DataFrame:
+def late_messages(spark: SparkSession, root: str, offset_slice: int | None = None) -> DataFrame:
     """Records whose producer time is earlier than that of a lower offset in their partition.
 
     The running maximum of earlier timestamps is a two-level scan
@@ -246,6 +289,7 @@ def late_messages(spark: SparkSession, root: str, offset_slice: int = OFFSET_SLI
     topic, so offsets are cut into slices whose maxima are prefix-combined.
     """
     recs = read_messages(spark, root).select(*RECORD_ID, "timestamp")
+    offset_slice = offset_slice or keyed.width_for(recs, F.col("offset"))
     m = keyed.running_max_before(
         recs, ["topic", "partition"], "offset", "timestamp", ["offset"], keyed.seq_slice("offset", offset_slice), "_m"
     )

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from lumen.operators import keyed
 from lumen.sources.tables import read_text_lines
 
-# line_id values per slice when numbering lines in order.
-LINE_SLICE = 1 << 20
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per line: rows repeating a line id with the same text count once."""
     return lines.dropDuplicates(["line_id", "text"])
@@ -40,13 +36,14 @@ def text_lines_to_console(spark: SparkSession, root: str) -> DataFrame:
 LITERAL_SOURCE_SQL = "SELECT row_number() OVER (ORDER BY line_id) - 1 AS seq, text AS value FROM text_lines"
 
 
-def literal_source(spark: SparkSession, root: str, slice_width: int = LINE_SLICE) -> DataFrame:
+def literal_source(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """The stored texts, as a list in line order, turned into a bounded table with positions from 0.
 
     Positions come from ``running_position`` rather than a global ``row_number``,
     which Spark would compute in one task.
     """
-    lines = distinct_lines(read_text_lines(spark, root))
+    lines = read_text_lines(spark, root)
+    slice_width = slice_width or keyed.width_for(lines, F.col("line_id"))
     pos = keyed.running_position(lines, None, ["line_id"], ["line_id"], keyed.seq_slice("line_id", slice_width))
     return pos.select((F.col("running_count") - 1).alias("seq"), F.col("text").alias("value"))
 

@@ -51,7 +51,7 @@ def spark_rows(sdf, columns: list[str]) -> list[tuple]:
         for x in r:
             if isinstance(x, datetime.datetime) and x.tzinfo is not None:
                 x = x.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-            if isinstance(x, datetime.datetime):
+            if isinstance(x, datetime.date):
                 x = pd.Timestamp(x)
             t.append(_norm(x))
         res.append(tuple(t))

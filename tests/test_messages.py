@@ -53,7 +53,7 @@ def _brute_trace(recs):
     return out
 
 
-@pytest.mark.parametrize("slice_micros", [M.keyed.MESSAGE_SLICE_MICROS, 7_000_000])
+@pytest.mark.parametrize("slice_micros", [60_000_000, 7_000_000])
 def test_trace_from_messages(spark, case, slice_micros):
     root, recs = case
     want = _brute_trace(recs)

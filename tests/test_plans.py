@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from lumen.plans import commands as C
 from lumen.plans import messages as M
+from lumen.plans import text as X
 
 
 def final_plan(df) -> str:
@@ -28,6 +31,13 @@ def test_trace_shuffles_the_data_once(spark, sf_tiny):
     assert any("ReusedExchange" in line for line in lines)
 
 
+@pytest.mark.parametrize("job", [M.counting_relay_backfill, M.late_messages, C.late_commands, X.literal_source])
+def test_scans_read_and_shuffle_the_table_once(spark, sf_tiny, job):
+    lines = final_plan(job(spark, sf_tiny)).splitlines()
+    assert sum("FileScan parquet" in line for line in lines) == 1
+    assert sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in lines) == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_tiny):
     plan = C.light_state_tracking(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(action, [TURN_OFF,TURN_ON])" in plan

@@ -8,6 +8,7 @@ from lumen.plans import commands as C
 from lumen.plans import counter as K
 from lumen.plans import messages as M
 from lumen.plans import text as X
+from lumen.plans import usage as U
 from lumen.sources.tables import read_counter_ticks
 from oracle import assert_same
 
@@ -28,6 +29,14 @@ CASES = {
     "late_commands": (C.late_commands, C.LATE_COMMANDS_SQL),
     "late_commands_sliced": (lambda s, r: C.late_commands(s, r, slice_width=50), C.LATE_COMMANDS_SQL),
     "idle_saved_lights": (C.idle_saved_lights, C.IDLE_SAVED_LIGHTS_SQL),
+    "on_durations": (U.light_on_durations, U.LIGHT_ON_DURATIONS_SQL),
+    "on_durations_sliced": (lambda s, r: U.light_on_durations(s, r, slice_width=90), U.LIGHT_ON_DURATIONS_SQL),
+    "daily_usage": (U.daily_light_usage, U.DAILY_LIGHT_USAGE_SQL),
+    "flapping": (U.flapping_lights, U.FLAPPING_LIGHTS_SQL),
+    "flapping_sliced": (
+        lambda s, r: U.flapping(C.trace_commands(C.read_commands(s, r), keep=("issued_at",)).where("changed"), slice_micros=1),
+        U.FLAPPING_LIGHTS_SQL,
+    ),
     "encode": (C.encode_commands, C.ENCODE_COMMANDS_SQL),
     "ingest_messages": (M.ingest_light_messages, M.INGEST_LIGHT_MESSAGES_SQL),
     "duplicates": (M.duplicate_deliveries, M.DUPLICATE_DELIVERIES_SQL),
