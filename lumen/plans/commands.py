@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lumen.functions import fsm
 from lumen.functions.payloads import encode_event
 from lumen.operators import keyed
-from lumen.schemas import TRACE_COLUMNS
+from lumen.schemas import SAVED_STATE, TRACE_COLUMNS
 from lumen.sources.sinks import write_once
 from lumen.sources.tables import exists, read_commands, read_saved_state
 
@@ -250,13 +251,16 @@ def write_merged_state(spark: SparkSession, saved_path: str, commands: DataFrame
 
     Each merge writes a complete new table version to its own ``out_path``; Spark
     commits the folder as one job, so readers see the old or the new version, and
-    rerunning the same merge finds the committed version and leaves it as it is
-    instead of counting the commands twice.
+    rerunning the same merge leaves the committed version as it is.  ``merged_seq`` keeps the
+    highest seq merged so far: a later merge skips commands up to it, so the same
+    commands merged into their own result don't count twice.
     """
-    from lumen.schemas import SAVED_STATE
-
-    saved = spark.read.schema(SAVED_STATE).parquet(saved_path)
-    write_once(merge_state(saved, commands), out_path)
+    saved = spark.read.schema(T.StructType([*SAVED_STATE, T.StructField("merged_seq", T.LongType())])).parquet(saved_path)
+    done = saved.agg(F.max("merged_seq")).first()[0]
+    new = commands if done is None else commands.where(F.col("seq") > done)
+    last = new.agg(F.max("seq")).first()[0]
+    merged = merge_state(saved.drop("merged_seq"), new)
+    write_once(merged.withColumn("merged_seq", F.lit(done if last is None else last).cast("long")), out_path)
     return spark.read.parquet(out_path)
 
 

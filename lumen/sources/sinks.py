@@ -14,6 +14,8 @@ from typing import TextIO
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from lumen.sources.tables import has_files
+
 
 def format_row(row, columns: list[str]) -> str:
     if len(columns) == 1:
@@ -63,12 +65,16 @@ def is_committed(df: DataFrame, path: str) -> bool:
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` as parquet to ``path`` unless a completed write is already there.
 
-    Nothing is ever deleted: a rerun finds the committed output and skips, and an
-    interrupted attempt leaves only hidden ``_temporary`` files, so appending
-    completes it.  Returns True when this call wrote the data.
+    Nothing is ever deleted.  A rerun finds the committed output and skips.  An attempt that was
+    interrupted while writing leaves only hidden ``_temporary`` files, and is done again.  One
+    interrupted while its finished files were moved into place can't be told from other data:
+    the write then fails, instead of doubling rows, until someone has removed the folder.
+    Returns True when this call wrote the data.
     """
     if is_committed(df, path):
         return False
+    if has_files(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds files of an unfinished write; remove the folder and run again")
     df.write.mode("append").parquet(path)
     return True
 

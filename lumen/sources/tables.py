@@ -27,6 +27,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(there) and fs.getFileStatus(there).isDirectory())
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds anything but Spark's hidden files."""
+    there, fs = _file_system(spark, path)
+    return bool(fs.exists(there)) and any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(there))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema (no inference)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))

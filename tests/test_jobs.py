@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 import payload_rules as R
 from lumen.plans import commands as C
 from lumen.plans import messages as M
+from lumen.sources.sinks import write_once
 
 
 def test_ingest_commands_rerun_adds_nothing(spark, sf_tiny, tmp_path):
@@ -40,3 +42,21 @@ def test_relay_backfill_job_writes_values_and_quarantine(spark, sf_tiny, tmp_pat
     bad = {k: e for k, e in bad.items() if e is not None}
     q = {(r.topic, r.partition, r.offset): r.error for r in spark.read.parquet(quarantine).collect()}
     assert q == bad
+
+
+def test_merging_the_same_commands_again_counts_them_once(spark, sf_tiny, tmp_path):
+    commands = C.read_commands(spark, sf_tiny)
+    first = C.write_merged_state(spark, f"{sf_tiny}/saved_light_state.parquet", commands, str(tmp_path / "1"))
+    again = C.write_merged_state(spark, str(tmp_path / "1"), commands, str(tmp_path / "2"))
+    cols = ["light_id", "state", "command_count", "saved_at", "merged_seq"]
+    assert sorted(first.select(*cols).collect()) == sorted(again.select(*cols).collect())
+    assert again.where("updated").isEmpty()
+
+
+def test_unfinished_write_is_not_doubled(spark, tmp_path):
+    path = tmp_path / "out"
+    assert write_once(spark.range(5), str(path)) and not write_once(spark.range(5), str(path))
+    (path / "_SUCCESS").unlink()
+    with pytest.raises(FileExistsError):
+        write_once(spark.range(5), str(path))
+    assert spark.read.parquet(str(path)).count() == 5
