@@ -185,6 +185,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     outside = mixed.where("part <> main").select("token", F.col("part").alias("part_a"), *side("a"))
     others = mixed.select("token", "main", F.col("part").alias("part_b"), *side("b"))
     between = outside.join(others, "token").where("part_a <> part_b and (part_b = main or a < b)")
+    # a token's main component tells the sides, so a pair comes both ways; _candidates treats them alike
+    between = between.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
     more = _verified(saved(_candidates(between, like).select("a", "b"), f"{folder}/pairs"), sets_left, like)
     found = saved(components(links.union(more), f"{folder}/all"), f"{folder}/components")
 
