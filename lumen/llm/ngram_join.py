@@ -162,10 +162,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     few = F.floor(F.floor(F.col("n") * like.percent / 100) * extra)
     left = saved(met.where(F.col("count") > few).select("doc_id").distinct(), f"{folder}/left")
 
-    # 2. all their tokens, rare ones first
-    whole = shingle_sets(join_ids(rows, left, "doc_id", "left_semi"), like, None).select("doc_id", "n", F.explode("tokens").alias("token"))
+    # 2. all their tokens, rare ones first; key_1 keeps different texts of one id apart
+    whole = shingle_sets(join_ids(rows, left, "doc_id", "left_semi"), like, None).select("doc_id", "n", "key_1", F.explode("tokens").alias("token"))
     counts = whole.groupBy("token").agg(F.count("*").alias("count")).where("count > 1")
-    ordered = whole.join(counts.hint("shuffle_hash"), "token").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("count", "token"))).alias("tokens"))
+    ordered = whole.join(counts.hint("shuffle_hash"), "token").groupBy("doc_id", "n", "key_1").agg(F.array_sort(F.collect_set(F.struct("count", "token"))).alias("tokens"))  # a set: rows may repeat
     sets_left = saved(ordered.where(F.size("tokens") * 100 >= F.col("n") * like.percent), f"{folder}/ordered")
     tokens = saved(_prefixes(sets_left, like), f"{folder}/prefixes")
 
@@ -188,10 +188,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     # a token's main component tells the sides, so a pair comes both ways; _candidates treats them alike
     between = between.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
     more = _verified(saved(_candidates(between, like).select("a", "b"), f"{folder}/pairs"), sets_left, like)
-    found = saved(components(links.union(more), f"{folder}/all"), f"{folder}/components")
 
-    joined = sets.select("doc_id", *keys).join(classes, keys, "left").join(found.select(F.col("id").alias("first"), "component"), "first", "left")
-    return joined.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id")).alias("component_id"))
+    # an id with several texts links their classes
+    several = sets.where("doc_id is not null").groupBy("doc_id").agg(F.min("key_1").alias("low"), F.max("key_1").alias("high")).where("low < high").select("doc_id")
+    theirs = join_ids(sets.select("doc_id", *keys), saved(several, f"{folder}/several"), "doc_id", "left_semi").join(classes, keys)
+    same = theirs.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    found = saved(components(links.union(more).union(same), f"{folder}/all"), f"{folder}/components")
+
+    joined = sets.select("doc_id", *keys).join(classes, keys, "left").withColumn("first", F.coalesce("first", "doc_id"))
+    joined = joined.join(found.select(F.col("id").alias("first"), "component"), "first", "left")
+    return joined.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first")).alias("component_id"))
 
 
 def first_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
