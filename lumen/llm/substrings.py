@@ -6,7 +6,9 @@ segment.  Only segments whose anchor occurs in several documents can repeat anyt
 
 * a segment that an earlier document has in full is repeated;
 * all others are dealt to shards by anchor, where an FM-index of the anchor's segments finds the
-  stretches that they share with earlier documents.
+  stretches that they share with earlier documents;
+* an anchor with too many words for one index has its windows grouped by hash instead, so that no
+  task holds all its segments.
 
 A shard holds each distinct segment once, however many documents have it, for the first of them.
 """
@@ -27,7 +29,7 @@ from lumen.llm.words import BLANK_SEPARATED, list_array, mix, read_words, shingl
 from lumen.session import work_dir
 
 ANCHOR_WORDS = 16
-SHARD_WORDS = 500_000  #: words in one index; an anchor with more gets several, each searched for the rest
+SHARD_WORDS = 500_000  #: words in one index; windows of an anchor with more are grouped by hash
 
 
 def _segments(w, hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -126,6 +128,32 @@ def _stretches(segments: DataFrame, window: int) -> DataFrame:
     return dealt.mapInArrow(run, "anchor long, content long, owner long, start int, end int")
 
 
+def _windows(segments: DataFrame, window: int) -> DataFrame:
+    """A row for each window of each segment: its first word and a hash of its words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(3)
+            ends = lists.offsets.to_numpy().astype(np.int64)
+            words = lists.values.to_numpy().view(np.uint64)[ends[0] : ends[-1]]
+            values, begins = shingles(words, ends - ends[0], window, short_as_one=False)
+            which = np.repeat(np.arange(len(batch)), np.diff(begins))
+            start = (np.arange(len(values)) - begins[which]).astype(np.int32)
+            columns = [*(batch.column(i).take(pa.array(which)) for i in (0, 2, 1)), pa.array(start), pa.array(values.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "owner", "start", "hash"])
+
+    return segments.mapInArrow(run, "anchor long, content long, owner long, start int, hash long")
+
+
+def _repeated_windows(segments: DataFrame, window: int, folder: str) -> DataFrame:
+    """As ``_stretches``, a row for each window, for anchors of any number of segments."""
+    windows = saved(_windows(segments, window), f"{folder}/windows")
+    ends = F.min("owner").alias("low"), F.max("owner").alias("high")
+    first = saved(windows.groupBy("anchor", "hash").agg(*ends).where("low < high").drop("high"), f"{folder}/first-windows")
+    again = _joined(windows, first, first.count(), ["anchor", "hash"]).where("owner > low")
+    return again.select("anchor", "content", "owner", "start", (F.col("start") + window).alias("end"))
+
+
 def _by_text(intervals: DataFrame) -> DataFrame:
     """All intervals of a text in one row, with overlapping ones merged."""
 
@@ -163,12 +191,18 @@ def repeated_spans(rows: DataFrame, window: int, folder: str) -> DataFrame:
     parts = own.where("first is null or doc_id = first").select("doc_id", "text_key", F.inline("segments"))
     where = F.struct("doc_id", "text_key", "word", "size")
     contents = parts.groupBy("anchor", "content").agg(F.min(where).alias("at"), F.max("doc_id").alias("last"))
-    shared = contents.groupBy("anchor").agg(F.min("at.doc_id").alias("low"), F.max("last").alias("high"), F.count("*").alias("contents")).where("low < high").select("anchor", "contents")
-    contents = saved(contents.join(shared, "anchor").select("anchor", "content", "at.*", "last", "contents"), f"{folder}/contents")
-
-    partly = contents.where("contents > 1")
-    wanted = partly.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "content", "word", "size")).alias("wanted"))
-    found = _stretches(_with_words(_joined(rows, wanted, partly.count(), ["doc_id", "text_key"])), window)
+    shared = contents.groupBy("anchor").agg(F.min("at.doc_id").alias("low"), F.max("last").alias("high"), F.count("*").alias("contents"), F.sum("at.size").alias("words")).where("low < high").select("anchor", "contents", "words")
+    contents = saved(contents.join(shared, "anchor").select("anchor", "content", "at.*", "last", "contents", "words"), f"{folder}/contents")
+
+    def read(partly: DataFrame, n: int) -> DataFrame:
+        wanted = partly.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "content", "word", "size")).alias("wanted"))
+        return _with_words(_joined(rows, wanted, n, ["doc_id", "text_key"]))
+
+    partly, large = contents.where("contents > 1"), F.col("words") > SHARD_WORDS
+    n, n_large = partly.agg(F.count("*"), F.count_if(large)).first()
+    found = _stretches(read(partly.where(~large), n - n_large), window)
+    if n_large:
+        found = found.union(_repeated_windows(read(partly.where(large), n_large), window, folder))
     whole = contents.where("doc_id < last").select("anchor", "content", F.col("doc_id").alias("owner"), F.lit(0).alias("start"), F.col("size").alias("end"))
     known = saved(whole.withColumn("later", F.lit(True)).union(found.withColumn("later", F.lit(False))), f"{folder}/known")
     again = _joined(parts, known, known.count(), ["anchor", "content"]).where("if(later, doc_id > owner, doc_id = owner)")
