@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.llm.ranges import id_starts, range_of
+from lumen.llm.tables import saved
 from lumen.llm.words import LETTERS_DIGITS, mix, read_words
+from lumen.session import work_dir
 
 #: Common words of four languages: a chain begins after each of them and holds none.
 COMMON = (
@@ -89,6 +91,53 @@ def fingerprint(text: Column) -> Column:
     return spots(text)
 
 
+def length_parts(longest: int, percent: int) -> list[int]:
+    """First set length of each partition; sets alike by ``percent`` lie in one or in neighbouring ones."""
+    starts = [1]
+    while starts[-1] <= longest:
+        starts.append(starts[-1] * 100 // percent + 1)
+    return starts
+
+
+def near_duplicates(docs: DataFrame, percent: int = 60, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """All pairs of ids ``a`` < ``b`` whose sets of chains have a ``likeness`` of at least ``percent`` / 100.
+
+    Sets are partitioned by length.  Sets of the same or neighbouring partitions are compared if
+    they share one of their rarest chains, so many that a similar set can't lack them all.  Texts
+    without words and rows with a null id are in no pair; of texts with equal ids the most alike counts.
+    """
+    folder = work_dir(docs.sparkSession, "spots")
+
+    @F.arrow_udf("array<long>")
+    def spots(texts: pa.Array) -> pa.Array:
+        return pa.array([s.astype(np.int64) for s in spot_sets(texts)], pa.list_(pa.int64()))
+
+    sets = docs.select(F.col(id_column).cast("long").alias("id"), spots(text_column).alias("spots")).where("id is not null and size(spots) > 0")
+    sets = saved(sets.distinct().select("id", F.xxhash64("spots").alias("key"), F.size("spots").alias("n"), "spots"), f"{folder}/sets")
+    starts = length_parts(sets.agg(F.max("n")).first()[0] or 1, percent)
+    part = F.size(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("n")))
+
+    chains = sets.select("id", "key", "n", F.explode("spots").alias("chain"))
+    counts = chains.groupBy("chain").agg(F.count("*").alias("count"))
+    ordered = chains.join(counts, "chain").groupBy("id", "key", "n").agg(F.array_sort(F.collect_list(F.struct("count", "chain"))).alias("chains"))
+    may_lack = F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9)
+    first = ordered.select("id", "n", part.alias("part"), F.explode(F.slice("chains", 1, (may_lack + 1).cast("int"))).alias("c")).where("c.count > 1")
+    first = saved(first.select("id", "n", "part", "c.chain"), f"{folder}/chains")
+
+    short = first.select("chain", F.col("id").alias("x"), F.col("n").alias("n_x"), F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    long = first.select("chain", F.col("id").alias("y"), F.col("n").alias("n_y"), "part")
+    met = short.join(long, ["chain", "part"]).where(F.expr("x <> y and n_x <= n_y") & (F.col("n_x") * 100 >= F.col("n_y") * percent))
+    pairs = saved(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), f"{folder}/pairs")
+
+    @F.arrow_udf("double")
+    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([likeness(np.array(x.as_py()), np.array(y.as_py()), percent / 100 - 1e-9) for x, y in zip(a, b)], pa.float64())
+
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("spots").alias(f"spots_{name}"))
+    compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", alike("spots_a", "spots_b").alias("likeness"))
+    return compared.groupBy("a", "b").agg(F.max("likeness").alias("likeness")).where(F.col("likeness") >= percent / 100 - 1e-9)
+
+
 def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Rows in order of id within ranges, each range followed by the row after it (``follows`` is true there).
 
