@@ -125,6 +125,20 @@ def test_keyed_flat_map_batch_and_stream_equal_changes(spark, sf_small):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_keyed_flat_map_takes_a_busy_light_in_parts(spark, sf_small, monkeypatch):
+    commands = C.valid_commands(C.read_commands(spark, sf_small))
+    busiest = commands.groupBy("light_id").count().agg(F.max("count")).first()[0]
+
+    class Bounded(LightStateMachine):
+        def process(self, key, events, state):
+            assert len(events) < busiest, "a light's whole history in one frame"
+            return LightStateMachine.process(self, key, events, state)
+
+    monkeypatch.setattr(S, "COMMANDS_PER_BATCH", commands.count() // 3, raising=False)
+    monkeypatch.setattr(S, "LightStateMachine", Bounded)
+    assert rows(S.keyed_stateful_flat_map(spark, sf_small), TRACE) == rows(C.state_changes(spark, sf_small), TRACE)
+
+
 def _offset_parts(table: pa.Table, n: int) -> list[np.ndarray]:
     """Per partition, consecutive offset ranges; batch i holds range i of every partition.
 
