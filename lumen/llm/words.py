@@ -131,3 +131,18 @@ def list_array(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.
     """A column of lists from all lists' values in order and each list's length."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def kept_texts(words: Words, kept: np.ndarray) -> list[bytes]:
+    """The texts with the words marked in ``kept`` alone, with one blank between them."""
+    marks = np.zeros(len(words.data) + 1, np.int8)  # of each kept word, with one separator after it
+    marks[words.start[kept]] += 1
+    marks[np.minimum(words.end + 1, np.repeat(words.bounds[1:], words.counts()))[kept]] -= 1
+    inside = np.cumsum(marks[:-1], dtype=np.int8) > 0
+    data = words.data.copy()
+    blank = words.end[words.end < len(data)]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[words.bounds] = True
+    data[blank[~edge[blank]]] = 0x20
+    chosen, ends = data[inside].tobytes(), np.concatenate([[0], np.cumsum(inside)])[words.bounds]
+    return [chosen[a:b].removesuffix(b" ") for a, b in zip(ends[:-1], ends[1:])]
