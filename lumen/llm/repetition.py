@@ -61,13 +61,13 @@ def repetition(text: Column, repeats: int = 4, shortest: int = 6) -> Column:
     """Number of words, runs and ``collapsed`` text of each text.
 
     A run is a stretch of ``shortest`` words or more that repeats its first ``period`` words at
-    least ``repeats`` times (at least 2; the last time may break off anywhere), can't be extended and
+    least ``repeats`` times (3 or more; the last time may break off anywhere), can't be extended and
     has no smaller period.  Runs can overlap; they come by ``start`` (words from 0), then period.
     In ``collapsed`` only the first period of each run is left, with one blank between words,
     which are separated by blanks and control blanks.  A null text counts as empty.
     """
-    if repeats < 2:
-        raise ValueError("a run repeats its period at least twice")
+    if repeats < 3:
+        raise ValueError("only runs that repeat their period three times or more are found")
 
     @F.arrow_udf(SCHEMA)
     def search(texts: pa.Array) -> pa.Array:
