@@ -18,8 +18,8 @@ The check runs JVM-side with no Python: ``from_json`` into a struct of two
 ``variant`` fields keeps the last value of a repeated key, tells an explicit
 ``null`` (a variant null) from an absent key (a SQL null), keeps each value's
 JSON type (``schema_of_variant``) and reports text that is not one complete
-object in its corrupt-record field; ``json_object_keys`` lists every top-level
-key, so unknown keys show.  Both ignore text after the object.
+object in its corrupt-record field; the same text read as a map lists every
+top-level key, so unknown keys show.  Both ignore text after the object.
 """
 
 from __future__ import annotations
@@ -59,6 +59,9 @@ PARSE_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    # numbers and texts of any length; nesting deeper than the parser's 1,000 levels is malformed
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
 }
@@ -96,8 +99,8 @@ def is_malformed(fields: Column) -> Column:
 
 
 def top_level_keys(value: Column | str) -> Column:
-    """Keys of the payload's top-level object, repeats included; null when there is no complete object."""
-    return F.json_object_keys(_text(_col(value)))
+    """Keys of the payload's top-level object in the order written, repeats included; null without an object."""
+    return F.map_keys(F.from_json(_text(_col(value)), "map<string,variant>", PARSE_OPTIONS))
 
 
 def _error_from(value: Column, malformed: Column, keys: Column, light: Column, action: Column, light_type: Column,
@@ -119,20 +122,36 @@ def _error_from(value: Column, malformed: Column, keys: Column, light: Column, a
     )
 
 
-# A number as written after the last id key of the object; variants keep only its value.
-# The object's fields are matched one by one, with values that are text, plain, or flat objects and arrays.
-_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_VALUE = rf"(?:{_TEXT}|[^\s\",\[\]{{}}]++|[\[{{][^\[\]{{}}]*+[\]}}])"
-_FIELD = rf"\s*{_TEXT}\s*:\s*{_VALUE}\s*"
-NUMBER_PATTERN = rf"(?s)^\s*\{{(?:{_FIELD},)*\s*%s\s*:\s*(-?[0-9][0-9.eE+-]*+)\s*(?:,{_FIELD})*+\}}"
-ID_KEY = r'"(?:l|\\u006[cC])[^"]*+"'  # of the two known keys, the one that starts with l
-ID_KEY_ANY_CASE = '"(?i:lightId)"'
+# Strings, single marks and plain values of a JSON text.  Possessive, so that no text can use up the stack.
+TOKEN_PATTERN = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[:{}\[\]]|[^\s",:{}\[\]]++'
 
 
-def light_text(text: Column, light: Column, light_type: Column, key: str = ID_KEY) -> Column:
+def written_value(text: Column, field: Column) -> Column:
+    """The plain value of the object's field number ``field`` (from 0) as it stands in the text.
+
+    Variants keep only a number's value.  The text's tokens are folded one by one with the
+    nesting depth reached; the value is the first token after the field's colon.
+    """
+    start = F.struct(field.alias("left"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("found"))
+
+    def step(s: Column, token: Column) -> Column:
+        depth = s["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        colon = (token == ":") & (s["depth"] == 1)
+        here = (s["left"] == -1) & s["found"].isNull()
+        return F.struct((s["left"] - colon.cast("int")).alias("left"), depth.alias("depth"), F.when(here, token).otherwise(s["found"]).alias("found"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0)), start, step, lambda s: s["found"])
+
+
+def last_place(keys: Column, key: str) -> Column:
+    """Place (from 0) of the last ``key`` among the object's keys."""
+    return (F.size(keys) - F.array_position(F.reverse(keys), key)).cast("int")
+
+
+def light_text(text: Column, light: Column, light_type: Column, field: Column) -> Column:
     """A light id's text: strings unescaped, numbers as written, the default when absent."""
-    written = F.when(~light_type.isin("STRING", "BOOLEAN"), F.regexp_extract(text, NUMBER_PATTERN % key, 1))
-    return F.coalesce(F.nullif(written, F.lit("")), light.cast("string"), F.lit(DEFAULT_LIGHT_ID))
+    written = F.when(~light_type.isin("STRING", "BOOLEAN"), written_value(text, field))
+    return F.coalesce(written, light.cast("string"), F.lit(DEFAULT_LIGHT_ID))
 
 
 def _action_from(action: Column, action_type: Column, action_text: Column) -> Column:
@@ -155,7 +174,7 @@ def decode_columns(
     Payloads in the compact form (``COMPACT_PATTERN``) are decoded by one anchored
     regular expression.  The others go through stacked projections that refer to
     earlier results by name: the payload is parsed once per record (one
-    ``from_json`` for the two fields, one key scan), then the types are read once,
+    ``from_json`` for the two fields, one for the keys), then the types are read once,
     then the outcome and the decoded values are derived from those columns.  Catalyst does not merge a
     projection into the next when that would repeat an expensive expression, so
     the parse is never evaluated again for each derived column.
@@ -180,10 +199,10 @@ def decode_columns(
     bad = is_malformed(F.col("_pl_fields"))
     full_error = _error_from(v, bad, F.col("_pl_keys"), light, act, lt, at, atxt)
     checked = typed.select("*", F.when(slow, full_error).alias("_pl_error"))
-    ok = F.col("_pl_error").isNull()
+    ok, id_field = F.col("_pl_error").isNull(), last_place(F.col("_pl_keys"), LIGHT_ID_FIELD)
     decoded = F.struct(
         F.col("_pl_error").alias(error),
-        F.when(~slow, F.regexp_extract(text, COMPACT_PATTERN, 1)).when(ok, light_text(text, light, lt)).alias(light_id),
+        F.when(~slow, F.regexp_extract(text, COMPACT_PATTERN, 1)).when(ok, light_text(text, light, lt, id_field)).alias(light_id),
         F.when(~slow, F.col("_pl_quick")).when(ok, _action_from(act, at, atxt)).alias(action),
     )
     # The decoded columns come out of a generator: Spark does not push a filter on
@@ -215,7 +234,7 @@ def decode_payload(value: Column | str) -> Column:
     err = _error_from(v, is_malformed(fields), top_level_keys(v), light, act, F.schema_of_variant(light), at, atxt)
     return F.struct(
         err.alias("error"),
-        F.when(err.isNull(), light_text(_text(v), light, F.schema_of_variant(light))).alias("light_id"),
+        F.when(err.isNull(), light_text(_text(v), light, F.schema_of_variant(light), last_place(top_level_keys(v), LIGHT_ID_FIELD))).alias("light_id"),
         F.when(err.isNull(), _action_from(act, at, atxt)).alias("action"),
     )
 
@@ -245,7 +264,8 @@ def repair_columns(df: DataFrame, value: str = "value") -> DataFrame:
     read = typed.withColumn("_command", command)
     clear = F.col("_fields").isNotNull() & (F.col("_light").isNull() | plain) & F.col("_command").isNotNull()
     out = read.withColumn("repaired", F.coalesce(clear, F.lit(False)))
-    light_id = F.when(F.col("repaired"), light_text(text, light, F.col("_lt"), ID_KEY_ANY_CASE))
+    keys = F.transform(F.col("_fields"), lambda f: F.lower(f["key"]))
+    light_id = F.when(F.col("repaired"), light_text(text, light, F.col("_lt"), last_place(keys, LIGHT_ID_FIELD.lower())))
     out = out.withColumns({"light_id": light_id, "action": F.when(F.col("repaired"), F.col("_command"))})
     return out.drop("_fields", "_light", "_action", "_lt", "_at", "_command")
 

@@ -56,6 +56,31 @@ CASES = [
     (b'{"lightId":"1","x":null,"action":"DIM"}', ("unknown_field", None, None)),
 ]
 
+# Made-up payloads of a size or nesting that no device sends.
+LARGE = [
+    (b"{" + b'"action":"TURN_ON",' * 100_000 + b'"lightId":1.50}', (None, "1.50", "TURN_ON")),
+    (b'{"lightId":1.50' + b',"lightId":0.70' * 100_000 + b"}", (None, "0.70", "TURN_ON")),
+    (b'{"lightId":"' + rb"\\" * 100_000 + b'","lightId":2.0}', (None, "2.0", "TURN_ON")),
+    (b'{"lightId":' + b"7" * 1500 + b"}", (None, "7" * 1500, "TURN_ON")),
+    (b'{"lightId":{"a":[1,{"lightId":2}]},"lightId":1.50}', (None, "1.50", "TURN_ON")),
+    (b'{"lightId":"}{:","lightId":1.50}', (None, "1.50", "TURN_ON")),
+    (b'{"lightId":' + b"[" * 900 + b"]" * 900 + b"}", ("bad_light_id", None, None)),
+]
+
+
+def test_large_and_nested_payloads(spark):
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(LARGE)], "i int, value binary")
+    for decoded in (P.decode_columns(df), df.select("i", F.inline(F.array(P.decode_payload("value"))))):
+        for row in decoded.collect():
+            assert (row.error, row.light_id, row.action) == LARGE[row.i][1], LARGE[row.i][0][:60]
+
+
+def test_repair_keeps_numbers_beside_other_fields(spark):
+    # made-up payloads with fields that are ignored
+    cases = {b'{"lightId":1.50,"other":{"a":{"b":1}}}': "1.50", b'{"LIGHTID":1.50,"x":[[1]]}': "1.50", b'{"x":"}{:","lightId":2.50,"y":":"}': "2.50", b'{"lightId":7,"x":1,"lightID":1.0}': "1.0"}
+    df = P.repair_columns(spark.createDataFrame([(v,) for v in cases], "value binary"))
+    assert {bytes(r.value): r.light_id for r in df.collect()} == cases
+
 
 def test_cases_against_rules(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(CASES)], "i int, value binary")
