@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from lumen.functions import fsm
 from lumen.functions.payloads import encode_event
 from lumen.operators import keyed
+from lumen.operators.machines import Machine, run_machine
 from lumen.schemas import SAVED_STATE, TRACE_COLUMNS
+from lumen.session import checkpoint_root
 from lumen.sources.sinks import write_once
 from lumen.sources.tables import exists, read_commands, read_saved_state
 
@@ -86,6 +88,31 @@ def redundant_commands(spark: SparkSession, root: str, slice_width: int | None =
     return light_state_tracking(spark, root, slice_width).filter(~F.col("changed"))
 
 
+# A dimmer: each command moves the light one step up or down.
+DIMMER = Machine(
+    {
+        (fsm.UNKNOWN, fsm.TURN_ON): "LOW",
+        (fsm.OFF, fsm.TURN_ON): "LOW",
+        ("LOW", fsm.TURN_ON): "HIGH",
+        ("HIGH", fsm.TURN_ON): "HIGH",
+        ("HIGH", fsm.TURN_OFF): "LOW",
+        ("LOW", fsm.TURN_OFF): fsm.OFF,
+        (fsm.OFF, fsm.TURN_OFF): fsm.OFF,
+        (fsm.UNKNOWN, fsm.TURN_OFF): fsm.OFF,
+    },
+    start=fsm.UNKNOWN,
+)
+
+
+def custom_state_machine(spark: SparkSession, root: str, machine: Machine = DIMMER, slice_width: int | None = None) -> DataFrame:
+    """Every distinct command run through a machine of the user's own, whose next state may depend on the current one."""
+    checkpoint_root(spark)
+    commands = clustered_commands(read_commands(spark, root).select("seq", "light_id", "action"), slice_width)
+    numbered = keyed.ordered_trace(commands, "light_id", ["seq"], ["seq"], None)
+    traced = run_machine(numbered, "light_id", F.col("running_count") - 1, F.col("action"), machine)
+    return traced.select("seq", "light_id", "action", "prev_state", "state", "changed")
+
+
 def _totals(commands: DataFrame) -> DataFrame:
     return keyed.key_totals(valid_commands(commands), "light_id", ["seq"], ["seq"], fsm.is_on("action"))
 
