@@ -10,11 +10,9 @@ sources, sinks and checkpoints for use on live streams and topics.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lumen.functions import fsm
 from lumen.functions import payloads as P
@@ -24,8 +22,9 @@ from lumen.plans import messages as M
 from lumen.plans import text as X
 from lumen.session import work_dir
 from lumen.sources.sinks import print_rows, write_once
-from lumen.sources.tables import exists, table_path
+from lumen.sources.tables import table_path
 from lumen.streaming import jobs
+from lumen.streaming.landing import landed_valid, landing_writer
 from lumen.streaming.processors import LightStateMachine, run_batch, run_stream
 
 # ---------------------------------------------------------------------------
@@ -50,10 +49,11 @@ def commands_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def stored_lights(spark: SparkSession, folder: str, before_batch: int | None = None) -> DataFrame:
     """Each light's stored state, running count and last seq (as they were before a given batch)."""
-    log = spark.read.schema(LIGHTS_SCHEMA).parquet(folder)
-    if before_batch is not None:
+    if before_batch is None:
+        log = spark.read.schema(LIGHTS_SCHEMA).parquet(folder)
+    else:
         snapshot = (before_batch - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        log = log.where(F.col("batch_id").between(snapshot, before_batch - 1))
+        log = jobs.read_batches(spark, folder, LIGHTS_SCHEMA, range(snapshot, before_batch))
     return jobs.latest_rows(log, ["light_id"], ["state", "running_count", "last_seq"])
 
 
@@ -211,59 +211,6 @@ def messages_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return jobs.table_stream(spark, folder, "light_messages", max_files_per_trigger)
 
 
-def landed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The decoded records that ``landing_writer`` has put in ``folder``, one row for each record id."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(folder).drop("batch_id").dropDuplicates(M.RECORD_ID)
-
-
-def landed_valid(spark: SparkSession, folder: str) -> DataFrame:
-    return landed_records(spark, folder).filter(F.col("error").isNull())
-
-
-LANDED_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("light_id", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("value", T.BinaryType()),
-    ]
-)
-
-
-def landing_writer(folder: str, then: Callable[[DataFrame, int], None] | None = None, strict: bool = False):
-    """foreachBatch function that decodes topic records and lands each one once, whatever order they arrive in.
-
-    A record is known by its id: copies inside the batch and records of earlier batches are left
-    out, looked up only in the offsets that the batch covers.  ``then`` gets the batch's new
-    records.  Only invalid records keep their raw ``value``.  ``strict`` fails at an invalid one.
-    Jobs compute counts and states from the landed table, in record order, so a record that
-    arrives late gets the place that its timestamp gives it.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, own = batch.sparkSession, f"{folder}/batch_id={batch_id}"
-        decoded = M.with_decoded(batch.select(*M.RECORD_ID, "timestamp", "value"))
-        bad = F.col("error").isNotNull()
-        rows = decoded.select(*M.RECORD_ID, "timestamp", "light_id", "action", "error", F.when(bad, F.col("value")).alias("value"))
-        if batch_id and exists(spark, folder):
-            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-            earlier = spark.read.schema(LANDED_SCHEMA).parquet(folder)
-            earlier = earlier.filter((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
-            rows = rows.join(earlier.select(*M.RECORD_ID), M.RECORD_ID, "left_anti")
-        write_once(rows.dropDuplicates(M.RECORD_ID), own)
-        new = landed_records(spark, own)
-        if strict and (first := new.filter(bad).first()):
-            raise ValueError(f"invalid payload: {first['error']} at {first['topic']}-{first['partition']}:{first['offset']}")
-        if then is not None:
-            then(new, batch_id)
-
-    return write
-
-
 def _land(source: DataFrame, folder: str, checkpoint: str, then=None, strict: bool = False) -> None:
     writer = source.writeStream.outputMode("append").foreachBatch(landing_writer(folder, then, strict))
     jobs.run_available(writer, checkpoint)
@@ -318,16 +265,30 @@ def light_state_from_messages_stream(spark: SparkSession, root: str) -> DataFram
     return trace.select(*M.RECORD_ID, "timestamp", "light_id", "action", "prev_state", "state", "changed", "running_count")
 
 
+def _stored_counts(spark: SparkSession, changelog: str, snapshots: str, batch_id: int) -> DataFrame:
+    """Each light's count before a batch: the last snapshot and what the batches since have changed."""
+    last = max(batch_id - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+    schema = "light_id string, commands long, batch_id int"
+    known = jobs.read_batches(spark, snapshots, schema, [last]).withColumn("batch_id", F.lit(-1))
+    return jobs.latest_rows(known.union(jobs.read_batches(spark, changelog, schema, range(last, batch_id))), ["light_id"], ["commands"])
+
+
 def key_counts_job(spark: SparkSession, source: DataFrame, changelog: str, checkpoint: str) -> None:
-    """Upsert table of valid distinct records per light; each batch writes only lights whose count grew."""
-    records = f"{checkpoint}/records"
+    """Upsert table of valid distinct records per light; each batch writes only lights whose count grew.
 
-    def count(new: DataFrame, batch_id: int) -> None:
-        grown = new.filter(F.col("error").isNull()).select("light_id").distinct()
-        known = landed_valid(spark, records).join(grown, "light_id", "left_semi")
-        write_once(M.light_record_counts(known), f"{changelog}/batch_id={batch_id}")
+    A batch adds its own new records to the stored counts, and never reads earlier records.
+    """
+    snapshots = f"{checkpoint}/all-counts"
 
-    _land(source, records, f"{checkpoint}/counts", count)
+    def count(new: DataFrame, batch_id: int) -> None:
+        stored = _stored_counts(spark, changelog, snapshots, batch_id)
+        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            write_once(stored, f"{snapshots}/batch_id={batch_id}")
+        grown = new.filter(F.col("error").isNull()).groupBy("light_id").agg(F.count("*").alias("new"))
+        total = F.col("new") + F.coalesce("commands", F.lit(0))
+        write_once(grown.join(stored, "light_id", "left").select("light_id", total.alias("commands")), f"{changelog}/batch_id={batch_id}")
+
+    _land(source, f"{checkpoint}/records", f"{checkpoint}/counts", count)
 
 
 def key_counts_stream(spark: SparkSession, root: str) -> DataFrame:

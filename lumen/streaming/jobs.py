@@ -11,7 +11,7 @@ current table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lumen.schemas import TABLES
 from lumen.sources.sinks import write_once
-from lumen.sources.tables import is_folder, table_path
+from lumen.sources.tables import exists, is_folder, table_path
 
 
 def table_stream(
@@ -70,6 +70,14 @@ def changelog(df: DataFrame, path: str, output_mode: str = "update") -> DataStre
     return df.writeStream.outputMode(output_mode).foreachBatch(changelog_batch_writer(path))
 
 
+def read_batches(spark: SparkSession, path: str, schema: str, batches: Iterable[int]) -> DataFrame:
+    """What the named batches wrote to ``path``; no other batch's folder is opened or listed."""
+    folders = [folder for folder in (f"{path}/batch_id={b}" for b in batches) if exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def latest_rows(log: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the row of the highest batch in a changelog."""
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*columns), "batch_id").alias("_v"))

@@ -9,6 +9,7 @@ import time
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
@@ -20,8 +21,8 @@ from lumen.plans import commands as C
 from lumen.plans import counter as K
 from lumen.plans import messages as M
 from lumen.plans import streams as S
-from lumen.sources.tables import read_counter_ticks
-from lumen.streaming import jobs
+from lumen.sources.tables import read_counter_ticks, read_messages
+from lumen.streaming import jobs, landing
 from lumen.streaming.processors import KeyedProcessor, LightStateMachine, run_batch, run_stream
 
 
@@ -189,6 +190,44 @@ def test_topic_streams_restart(spark, sf_small, tmp_path, cut):
     assert {(r.topic, r.partition, r.offset): (r.error, None if r.value is None else bytes(r.value)) for r in got} == want
 
 
+def test_a_late_batch_reads_no_more_than_an_early_one(spark, sf_small, tmp_path, monkeypatch):
+    """Records arrive by offset, each batch with some of the one before it: what is looked up doesn't grow."""
+    monkeypatch.setattr(landing, "SHELF", 200)
+    monkeypatch.setattr(S, "BATCHES_PER_SNAPSHOT", 4)
+    table = pq.read_table(f"{sf_small}/light_messages.parquet")
+    offset = table.column("offset").to_numpy() - int(np.min(table.column("offset").to_numpy()))
+    first = pc.equal(table.column("partition"), int(table.column("partition")[0].as_py())).to_numpy()
+    src, log, ck = (str(tmp_path / name) for name in ("in", "log", "ck"))
+    os.makedirs(src)
+    parts = [np.flatnonzero(first & (offset >= k * 400 - 50) & (offset < k * 400 + 400)) for k in range(12)]
+    stage(table, src, "light_messages", parts)
+    looked_up = []
+
+    def read(spark, folder, places, original=landing._read):
+        found = original(spark, folder, places)
+        if "batch_id" not in next(iter(places), ""):
+            looked_up.append(found.count())
+        return found
+
+    monkeypatch.setattr(landing, "_read", read)
+    S.key_counts_job(spark, S.messages_stream(spark, src), log, ck)
+    assert len(looked_up) == 12 and max(looked_up[2:]) <= 450 < sum(map(len, parts)) / 4
+    records = spark.createDataFrame(table.take(pa.array(np.unique(np.concatenate(parts)))).to_pandas(), spark.read.parquet(f"{sf_small}/light_messages.parquet").schema)
+    counts = jobs.latest_per_key(spark, log, ["light_id"], ["commands"])
+    assert rows(counts, ["light_id", "commands"]) == rows(M.light_record_counts(M.valid_records(records)), ["light_id", "commands"])
+
+
+def test_an_interrupted_landing_is_completed(spark, sf_tiny, tmp_path):
+    """A batch runs again after some of its files were moved into place and others were not."""
+    folder, messages = str(tmp_path / "records"), read_messages(spark, sf_tiny)
+    write = landing.landing_writer(folder)
+    write(messages.where("offset % 3 = 0"), 0)
+    seen = []
+    landing.landing_writer(folder, lambda new, batch_id: seen.append(new.count()))(messages, 0)
+    landed = landing.landed_records(spark, folder)
+    assert landed.count() == landed.select(*M.RECORD_ID).distinct().count() == messages.select(*M.RECORD_ID).distinct().count() == seen[0]
+
+
 def test_streams_read_tables_that_are_folders(spark, sf_tiny, tmp_path):
     for name in ("light_messages", "light_commands"):
         spark.read.parquet(f"{sf_tiny}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
