@@ -22,10 +22,9 @@ from lumen.plans import messages as M
 from lumen.plans import text as X
 from lumen.session import work_dir
 from lumen.sources.sinks import print_rows, write_once
-from lumen.sources.tables import table_path
 from lumen.streaming import jobs
 from lumen.streaming.landing import landed_valid, landing_writer
-from lumen.streaming.processors import LightStateMachine, run_batch, run_stream
+from lumen.streaming.processors import LightStateMachine, emitted_rows, run_batch, run_stream
 
 # ---------------------------------------------------------------------------
 # Typed commands as a stream.
@@ -34,8 +33,6 @@ from lumen.streaming.processors import LightStateMachine, run_batch, run_stream
 LIGHTS_SCHEMA = "light_id string, state string, running_count long, last_seq long, batch_id int"
 # Every so many batches all lights are stored, and in between only those that moved.
 BATCHES_PER_SNAPSHOT = 10
-# About so many commands meet user logic in one micro-batch, which may all be of one light.
-COMMANDS_PER_BATCH = 1_000_000
 
 
 def commands_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -171,30 +168,15 @@ def export_state_store(spark: SparkSession, root: str) -> DataFrame:
     return exported_state(spark, f"{base}/checkpoint")
 
 
-def seq_ranges(commands: DataFrame, most: int) -> list[DataFrame]:
-    """The commands in rising ranges of seq with about ``most`` rows each; copies of a seq stay together."""
-    parts = -(-commands.count() // most)
-    cuts = sorted({int(x) for x in commands.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.1 / parts)}) if parts > 1 else []
-    seq, ranges = F.col("seq"), []
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        after = F.lit(True) if low is None else seq >= low
-        ranges.append(commands.where(after if high is None else after & (seq < high)))
-    return ranges
-
-
 def keyed_stateful_flat_map(spark: SparkSession, root: str) -> DataFrame:
     """User logic per light with stored state, emitting zero or more rows per event.
 
     The example logic keeps each light's state and count and emits a row only for
-    commands that really changed the light (zero or one row per event).  Each micro-batch takes
-    one range of seqs, and the stored state carries a busy light from one to the next.
+    commands that really changed the light (zero or one row per event).
     """
-    base = work_dir(spark, "keyed_stateful_flat_map")
-    for commands in seq_ranges(C.valid_commands(C.read_commands(spark, root)), COMMANDS_PER_BATCH):
-        commands.write.mode("append").parquet(table_path(f"{base}/in", "light_commands"))
-        changes = run_stream(commands_stream(spark, f"{base}/in", None), LightStateMachine("changes"), "append")
-        jobs.run_available(jobs.append_to_folder(changes, f"{base}/out"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    base, logic = work_dir(spark, "keyed_stateful_flat_map"), LightStateMachine("changes")
+    run_stream(commands_stream(spark, root, None), logic, f"{base}/out", f"{base}/checkpoint")
+    return emitted_rows(spark, f"{base}/out", logic)
 
 
 def keyed_stateful_flat_map_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ truncation).
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from typing import TextIO
 
 from pyspark.sql import DataFrame
@@ -62,7 +63,7 @@ def is_committed(df: DataFrame, path: str) -> bool:
     return bool(marker.getFileSystem(conf).exists(marker))
 
 
-def write_once(df: DataFrame, path: str) -> bool:
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` as parquet to ``path`` unless a completed write is already there.
 
     Nothing is ever deleted.  A rerun finds the committed output and skips.  An attempt that was
@@ -75,7 +76,7 @@ def write_once(df: DataFrame, path: str) -> bool:
         return False
     if has_files(df.sparkSession, path):
         raise FileExistsError(f"{path} holds files of an unfinished write; remove the folder and run again")
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return True
 
 

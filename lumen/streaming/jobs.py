@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from lumen.schemas import TABLES
 from lumen.sources.sinks import write_once
@@ -70,7 +71,7 @@ def changelog(df: DataFrame, path: str, output_mode: str = "update") -> DataStre
     return df.writeStream.outputMode(output_mode).foreachBatch(changelog_batch_writer(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, batches: Iterable[int]) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: StructType | str, batches: Iterable[int]) -> DataFrame:
     """What the named batches wrote to ``path``; no other batch's folder is opened or listed."""
     folders = [folder for folder in (f"{path}/batch_id={b}" for b in batches) if exists(spark, folder)]
     if not folders:
@@ -87,8 +88,3 @@ def latest_rows(log: DataFrame, key: Sequence[str], columns: Sequence[str]) -> D
 def latest_per_key(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current table behind the changelog at ``path``."""
     return latest_rows(spark.read.parquet(path), key, columns)
-
-
-def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Per-key state of a stopped job with user logic, read from its checkpoint without running it."""
-    return spark.read.format("statestore").load(checkpoint)

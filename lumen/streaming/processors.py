@@ -6,17 +6,13 @@ schemas, and one method, ``process(key, events, state) -> (rows, state)``.
 sorted by the order columns; the method may emit any number of rows and returns
 the updated state.  The same processor runs
 
-* on a stream (``run_stream``), through ``applyInPandasWithState``: once per key
-  and micro-batch, with the state kept in Spark's checkpointed state store
-  (readable afterwards with ``spark.read.format("statestore")``);
-* on a table (``run_batch``), through ``mapInPandas`` over partitions sorted by
-  key and order: a key's rows arrive as consecutive chunks and the state is
-  carried from chunk to chunk, so memory stays at one Arrow batch whatever the
-  size of a key's history.
-
-On a stream a key's rows of one micro-batch are gathered and sorted before
-``process`` runs, so the source's trigger cap (``maxFilesPerTrigger``,
-``maxOffsetsPerTrigger``) bounds the memory one key can take.
+* on a table (``run_batch``), over partitions sorted by key and order;
+* on a stream (``run_stream``), which does the same with each micro-batch, going on from the
+  state that the batches before it left for each key.
+
+Either way a key's events reach ``process`` in consecutive pieces of at most one Arrow batch, and
+the state is carried from piece to piece.  Memory doesn't grow with a key's history, nor with its
+share of a micro-batch.
 
 Timestamps reach the user logic, and leave it, as whole microseconds since 1970 (UTC): pandas
 would shift those in the repeated hour of a session time zone.  ``output_schema`` still names
@@ -32,11 +28,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lumen.functions import fsm
+from lumen.sources.sinks import write_once
+from lumen.streaming import jobs
 
 
 class KeyedProcessor:
@@ -57,10 +57,6 @@ class KeyedProcessor:
     def empty_output(self) -> pd.DataFrame:
         return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in self.output_schema.fields})
 
-    def sort(self, events: pd.DataFrame) -> pd.DataFrame:
-        """Events of one key in ``order``; processors may override with a faster sort."""
-        return events.sort_values(list(self.order), kind="stable").reset_index(drop=True)
-
 
 def ship_by_value() -> None:
     """Pickle this package's processors by value, so Python workers need not have it installed."""
@@ -88,57 +84,118 @@ def _from_micros(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.withColumns({c: F.timestamp_micros(c) for c in times}) if times else df
 
 
-def _state_fn(proc: KeyedProcessor):
-    def fn(key, chunks: Iterator[pd.DataFrame], group_state):
-        events = pd.concat(list(chunks), ignore_index=True)
-        state = group_state.get if group_state.exists else proc.initial_state()
-        out, state = proc.process(tuple(key), proc.sort(events), tuple(state))
-        group_state.update(tuple(state))
-        if len(out):
-            yield out
+# Every so many batches the states of all keys are stored, and in between only those that moved.
+BATCHES_PER_SNAPSHOT = 10
 
-    return fn
 
+def _flat_names(proc: KeyedProcessor) -> tuple[list[str], list[str]]:
+    """Columns that hold a key and its state beside events and emitted rows."""
+    return [f"_key_{i}" for i in range(len(proc.key))], [f"_state_{i}" for i in range(len(proc.state_schema))]
 
-def run_stream(df: DataFrame, proc: KeyedProcessor, output_mode: str = "append") -> DataFrame:
-    """Apply ``proc`` to a streaming DataFrame, per key, with checkpointed state."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    ship_by_value()
-    cols = list(proc.input_columns) or df.columns
-    groups = _in_micros(df.select(*cols)).groupBy(*proc.key)
-    out = groups.applyInPandasWithState(
-        _state_fn(proc), _wire_schema(proc.output_schema), proc.state_schema, output_mode, GroupStateTimeout.NoTimeout
-    )
-    return _from_micros(out, proc.output_schema)
+def _runner(proc: KeyedProcessor, columns: list[str]):
+    """The Arrow function that runs ``proc`` over events sorted by key and order.
+
+    Where the input has states (``_stored`` rows, each before its key's events), a row with the
+    key's new state follows what was emitted for it.
+    """
+    rows, (key_names, state_names) = to_arrow_schema(_wire_schema(proc.output_schema)), _flat_names(proc)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state, kinds = None, None, []  # kinds: types of the key and state columns, without states none
+
+        def emitted(out: pd.DataFrame) -> pa.RecordBatch:
+            own = [pa.array(out[f.name], f.type, from_pandas=True) for f in rows]
+            beside = [*(pa.nulls(len(out), t) for t in kinds), pa.array(["rows"] * len(out))] if kinds else []
+            return pa.RecordBatch.from_arrays([*own, *beside], [*rows.names, *([*key_names, *state_names, "part"] if kinds else [])])
+
+        def new_state() -> Iterator[pa.RecordBatch]:
+            if kinds and current is not None:
+                values = [pa.array([v], t) for v, t in zip([*current, *state], kinds)]
+                yield pa.RecordBatch.from_arrays([*(pa.nulls(1, f.type) for f in rows), *values, pa.array(["states"])], [*rows.names, *key_names, *state_names, "part"])
+
+        for batch in batches:
+            column = lambda name: batch.column(batch.schema.get_field_index(name))
+            keys = list(zip(*(column(k).to_pylist() for k in proc.key)))
+            if "_stored" in batch.schema.names:
+                kinds = [column(c).type for c in (*proc.key, *state_names)]
+                stored = column("_stored").to_numpy(zero_copy_only=False)
+            else:
+                stored = np.zeros(len(batch), dtype=bool)
+            events = batch.select(columns).filter(pa.array(~stored)).to_pandas()
+            place = np.concatenate([[0], np.cumsum(~stored)])
+            starts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
+            for a, b in zip(starts, [*starts[1:], len(keys)]):
+                if keys[a] != current:
+                    yield from new_state()
+                    current, state = keys[a], proc.initial_state()
+                if stored[a]:
+                    state = tuple(column(c)[a].as_py() for c in state_names)
+                if place[a] < place[b]:
+                    out, state = proc.process(current, events.iloc[place[a] : place[b]].reset_index(drop=True), state)
+                    if len(out):
+                        yield emitted(out)
+        yield from new_state()
+
+    return run
 
 
 def run_batch(df: DataFrame, proc: KeyedProcessor) -> DataFrame:
-    """Apply ``proc`` to a table: partitions sorted by (key, order), state carried across chunks."""
+    """Apply ``proc`` to a table, from the initial state of each key."""
+    ship_by_value()
+    columns = list(proc.input_columns) or df.columns
+    ordered = _in_micros(df.select(*columns)).repartition(*proc.key).sortWithinPartitions(*proc.key, *proc.order)
+    return _from_micros(ordered.mapInArrow(_runner(proc, columns), _wire_schema(proc.output_schema)), proc.output_schema)
+
+
+def _log_schema(proc: KeyedProcessor, keys: Sequence[T.DataType]) -> T.StructType:
+    key_names, state_names = _flat_names(proc)
+    beside = [*zip(key_names, keys), *zip(state_names, (f.dataType for f in proc.state_schema)), ("part", T.StringType())]
+    return T.StructType([*_wire_schema(proc.output_schema), *(T.StructField(*b) for b in beside)])
+
+
+def run_stream(source: DataFrame, proc: KeyedProcessor, out: str, checkpoint: str) -> None:
+    """Apply ``proc`` to all that the stream has, each key going on from its stored state.
+
+    Each micro-batch writes what ``proc`` emits, and the new states, once to its own folder in
+    ``out`` (``emitted_rows`` and ``stored_states`` read them).  Keys' events must arrive in order.
+    """
     ship_by_value()
-    cols = list(proc.input_columns) or df.columns
-    keys = list(proc.key)
-    ordered = _in_micros(df.select(*cols)).repartition(*keys).sortWithinPartitions(*keys, *proc.order)
-
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            k = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            starts = np.ones(len(pdf), dtype=bool)
-            starts[1:] = (k.iloc[1:].to_numpy() != k.iloc[:-1].to_numpy()).any(axis=1)
-            bounds = [*np.flatnonzero(starts), len(pdf)]
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                chunk = pdf.iloc[a:b].reset_index(drop=True)
-                key = tuple(k.iloc[a].tolist())
-                if key != current:
-                    current, state = key, proc.initial_state()
-                out, state = proc.process(key, chunk, state)
-                if len(out):
-                    yield out
-
-    return _from_micros(ordered.mapInPandas(fn, _wire_schema(proc.output_schema)), proc.output_schema)
+    columns = list(proc.input_columns) or source.columns
+    keys = [_in_micros(source.limit(0)).schema[k].dataType for k in proc.key]
+    schema, (key_names, state_names) = _log_schema(proc, keys), _flat_names(proc)
+    read = T.StructType([*schema, T.StructField("batch_id", T.IntegerType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        last = max(batch_id - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        log = jobs.read_batches(batch.sparkSession, out, read, range(last, batch_id)).where("part = 'states'")
+        states = jobs.latest_rows(log, key_names, state_names)
+        events = _in_micros(batch.select(*columns))
+        moved = events.select(*[F.col(k).alias(name) for k, name in zip(proc.key, key_names)]).distinct()
+        same = [states[c].eqNullSafe(moved[c]) for c in key_names]
+        known = states.join(moved, same, "left_semi").withColumnsRenamed(dict(zip(key_names, proc.key)))
+        both = events.withColumn("_stored", F.lit(False)).unionByName(known.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+        ordered = both.repartition(*proc.key).sortWithinPartitions(*proc.key, F.desc("_stored"), *proc.order)
+        found = ordered.mapInArrow(_runner(proc, columns), schema)
+        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            found = found.unionByName(states.join(moved, same, "left_anti").withColumn("part", F.lit("states")), allowMissingColumns=True)
+        write_once(found, f"{out}/batch_id={batch_id}", ["part"])
+
+    jobs.run_available(source.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+
+
+def emitted_rows(spark: SparkSession, out: str, proc: KeyedProcessor) -> DataFrame:
+    """All rows that ``run_stream`` has emitted to ``out``."""
+    schema = T.StructType([*_wire_schema(proc.output_schema), T.StructField("part", T.StringType())])
+    return _from_micros(spark.read.schema(schema).parquet(out).where("part = 'rows'").select(*proc.output_schema.names), proc.output_schema)
+
+
+def stored_states(spark: SparkSession, out: str, proc: KeyedProcessor) -> DataFrame:
+    """Each key and its last ``state``, read from what ``run_stream`` has left in ``out``."""
+    key_names, state_names = _flat_names(proc)
+    log = spark.read.parquet(out).where("part = 'states'")
+    state = F.struct(*[F.col(c).alias(f.name) for c, f in zip(state_names, proc.state_schema)]).alias("state")
+    return jobs.latest_rows(log, key_names, state_names).select(*[F.col(c).alias(k) for c, k in zip(key_names, proc.key)], state)
 
 
 # ---------------------------------------------------------------------------

@@ -22,8 +22,8 @@ from lumen.plans import counter as K
 from lumen.plans import messages as M
 from lumen.plans import streams as S
 from lumen.sources.tables import read_counter_ticks, read_messages
-from lumen.streaming import jobs, landing
-from lumen.streaming.processors import KeyedProcessor, LightStateMachine, run_batch, run_stream
+from lumen.streaming import jobs, landing, processors
+from lumen.streaming.processors import KeyedProcessor, LightStateMachine, emitted_rows, run_batch, run_stream, stored_states
 
 
 def stage(table: pa.Table, folder, name: str, parts: list[np.ndarray], seed: int = 0) -> list[str]:
@@ -126,18 +126,29 @@ def test_keyed_flat_map_batch_and_stream_equal_changes(spark, sf_small):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_keyed_flat_map_takes_a_busy_light_in_parts(spark, sf_small, monkeypatch):
-    commands = C.valid_commands(C.read_commands(spark, sf_small))
-    busiest = commands.groupBy("light_id").count().agg(F.max("count")).first()[0]
+class _Bounded(LightStateMachine):
+    """Test logic: the light state machine, refusing pieces of more than 50 events."""
+
+    def process(self, key, events, state):
+        assert len(events) <= 50, "a light's events in one piece"
+        return LightStateMachine.process(self, key, events, state)
 
-    class Bounded(LightStateMachine):
-        def process(self, key, events, state):
-            assert len(events) < busiest, "a light's whole history in one frame"
-            return LightStateMachine.process(self, key, events, state)
 
-    monkeypatch.setattr(S, "COMMANDS_PER_BATCH", commands.count() // 3, raising=False)
-    monkeypatch.setattr(S, "LightStateMachine", Bounded)
-    assert rows(S.keyed_stateful_flat_map(spark, sf_small), TRACE) == rows(C.state_changes(spark, sf_small), TRACE)
+def test_user_logic_gets_a_busy_light_in_pieces_and_goes_on_from_its_state(spark, sf_small, tmp_path, monkeypatch):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    monkeypatch.setattr(processors, "BATCHES_PER_SNAPSHOT", 2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    table = pq.read_table(f"{sf_small}/light_commands.parquet")
+    src, out, logic = str(tmp_path / "in"), str(tmp_path / "out"), _Bounded("changes")
+    os.makedirs(src)
+    try:
+        run = lambda: run_stream(S.commands_stream(spark, src), logic, out, str(tmp_path / "ck"))
+        _stage_in_two_runs(spark, table, src, "light_commands", seq_ranges(table, "seq", 6), run)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert rows(emitted_rows(spark, out, logic), TRACE) == rows(C.state_changes(spark, sf_small), TRACE)
+    states = stored_states(spark, out, logic).select("light_id", "state.state", "state.last_seq")
+    assert rows(states, ["light_id", "state", "last_seq"]) == rows(C.current_state(spark, sf_small), ["light_id", "state", "last_seq"])
 
 
 def _offset_parts(table: pa.Table, n: int) -> list[np.ndarray]:
@@ -368,6 +379,6 @@ def test_user_logic_keeps_times_in_a_repeated_hour(spark):
 
 
 def _run_user_stream(spark, root, tmp_path):
-    out = run_stream(S.commands_stream(spark, root), _EchoWithTotals())
-    jobs.run_available(jobs.append_to_folder(out, str(tmp_path / "out")), str(tmp_path / "ck"))
-    return spark.read.parquet(str(tmp_path / "out"))
+    logic, out = _EchoWithTotals(), str(tmp_path / "out")
+    run_stream(S.commands_stream(spark, root), logic, out, str(tmp_path / "ck"))
+    return emitted_rows(spark, out, logic)
