@@ -15,10 +15,10 @@ from lumen.functions import fsm
 from lumen.functions.payloads import encode_event
 from lumen.operators import keyed
 from lumen.operators.machines import Machine, run_machine
-from lumen.schemas import SAVED_STATE, TRACE_COLUMNS
-from lumen.session import checkpoint_root
+from lumen.schemas import COMMANDS, SAVED_STATE, TRACE_COLUMNS
+from lumen.session import checkpoint_root, work_dir
 from lumen.sources.sinks import write_once
-from lumen.sources.tables import exists, read_commands, read_saved_state
+from lumen.sources.tables import exists, read_commands, read_saved_state, table_path
 
 
 def valid_commands(commands: DataFrame) -> DataFrame:
@@ -73,19 +73,26 @@ STATE_CHANGES_SQL = f"SELECT * FROM ({LIGHT_STATE_TRACE_SQL}) t WHERE changed"
 REDUNDANT_COMMANDS_SQL = f"SELECT * FROM ({LIGHT_STATE_TRACE_SQL}) t WHERE NOT changed"
 
 
-def light_state_tracking(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
+def light_state_trace(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Every distinct command run through its light's state machine, one trace row each."""
     return trace_commands(read_commands(spark, root), slice_width=slice_width)
 
 
+def light_state_tracking(spark: SparkSession, root: str, slice_width: int | None = None, folder: str | None = None) -> DataFrame:
+    """The trace of all commands, written as a table to ``folder``/trace (a new work folder unless given)."""
+    path = f"{folder or work_dir(spark, 'light_state_tracking')}/trace"
+    write_once(light_state_trace(spark, root, slice_width), path)
+    return spark.read.parquet(path)
+
+
 def state_changes(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Only the commands that really changed their light's state."""
-    return light_state_tracking(spark, root, slice_width).filter(F.col("changed"))
+    return light_state_trace(spark, root, slice_width).filter(F.col("changed"))
 
 
 def redundant_commands(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Commands that left their light in the state it already had."""
-    return light_state_tracking(spark, root, slice_width).filter(~F.col("changed"))
+    return light_state_trace(spark, root, slice_width).filter(~F.col("changed"))
 
 
 # A dimmer: each command moves the light one step up or down.
@@ -152,7 +159,7 @@ FROM ({LIGHT_STATE_TRACE_SQL}) t GROUP BY light_id
 
 def light_change_summary(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
     """Per light: commands, real changes, redundant commands, final state, first and last seq."""
-    trace = light_state_tracking(spark, root, slice_width)
+    trace = light_state_trace(spark, root, slice_width)
     return trace.groupBy("light_id").agg(
         F.count(F.lit(1)).alias("commands"),
         F.count_if(F.col("changed")).alias("changes"),
@@ -268,9 +275,10 @@ def merge_state(saved: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
-def merge_light_state(spark: SparkSession, root: str) -> DataFrame:
-    """The saved state table after merging in every new command."""
-    return merge_state(read_saved_state(spark, root), read_commands(spark, root))
+def merge_light_state(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge every new command into the saved state: the next version of the table, written to ``folder``/state."""
+    folder = folder or work_dir(spark, "merge_light_state")
+    return write_merged_state(spark, table_path(root, "saved_light_state"), read_commands(spark, root), f"{folder}/state").drop("merged_seq")
 
 
 def write_merged_state(spark: SparkSession, saved_path: str, commands: DataFrame, out_path: str) -> DataFrame:
@@ -291,6 +299,18 @@ def write_merged_state(spark: SparkSession, saved_path: str, commands: DataFrame
     return spark.read.parquet(out_path)
 
 
+def merge_state_table(spark: SparkSession, saved: str, commands: DataFrame, merged: str, path: str, buckets: int) -> DataFrame:
+    """One merge between catalog tables: ``saved`` with new commands becomes the new table ``merged``, kept at ``path``.
+
+    The result is bucketed and sorted by light.  Where ``saved`` is such a table, with as many
+    buckets as the session has shuffle partitions or more, only the new commands' totals are
+    shuffled and the saved state, however many lights it has, is read in place.
+    """
+    rows = merge_state(spark.table(saved), commands)
+    rows.write.bucketBy(buckets, "light_id").sortBy("light_id").option("path", path).saveAsTable(merged)
+    return spark.table(merged)
+
+
 FSM_TRANSITION_SQL = """
 SELECT light_id, current_state, action,
        CASE action WHEN 'TURN_ON' THEN 'ON' ELSE 'OFF' END AS next_state,
@@ -333,7 +353,7 @@ def fsm_dry_run(spark: SparkSession, root: str) -> DataFrame:
     Metrics are collected with an ``Observation`` during the one sinkless run, so
     nothing is computed twice; the result is one row of run metrics.
     """
-    trace = light_state_tracking(spark, root)
+    trace = light_state_trace(spark, root)
     obs = Observation("fsm_dry_run")
     observed = trace.observe(
         obs,
@@ -355,9 +375,9 @@ SELECT DISTINCT seq, light_id, action, issued_at FROM light_commands WHERE actio
 """
 
 
-def ingest_light_commands(spark: SparkSession, root: str) -> DataFrame:
-    """Typed commands as the command table holds them: one row per seq, action domain enforced."""
-    return valid_commands(read_commands(spark, root)).dropDuplicates(["seq"])
+def distinct_commands(commands: DataFrame) -> DataFrame:
+    """Valid commands, one row per seq."""
+    return valid_commands(commands).dropDuplicates(["seq"])
 
 
 def rejected_commands(commands: DataFrame) -> DataFrame:
@@ -376,18 +396,23 @@ def _append_new_seqs(spark: SparkSession, rows: DataFrame, path: str, schema) ->
     rows.join(existing.select("seq"), "seq", "left_anti").write.mode("append").parquet(path)
 
 
-def ingest_commands_job(spark: SparkSession, commands: DataFrame, table_path: str, quarantine_path: str) -> int:
+def ingest_commands_job(spark: SparkSession, commands: DataFrame, table: str, quarantine: str) -> int:
     """Merge new commands into the command table by seq; reruns add nothing.
 
-    Rejected rows go to ``quarantine_path`` and accepted rows to the table, each
+    Rejected rows go to ``quarantine`` and accepted rows to ``table``, each
     only when their seq is not there yet, so reruns add nothing and nothing is
     deleted.  Returns the table's row count.
     """
-    from lumen.schemas import COMMANDS
+    _append_new_seqs(spark, rejected_commands(commands).dropDuplicates(["seq"]), quarantine, None)
+    _append_new_seqs(spark, distinct_commands(commands), table, COMMANDS)
+    return spark.read.schema(COMMANDS).parquet(table).count()
+
 
-    _append_new_seqs(spark, rejected_commands(commands).dropDuplicates(["seq"]), quarantine_path, None)
-    _append_new_seqs(spark, valid_commands(commands).dropDuplicates(["seq"]), table_path, COMMANDS)
-    return spark.read.schema(COMMANDS).parquet(table_path).count()
+def ingest_light_commands(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge the typed commands into the table in ``folder``/commands, the rejected ones into ``folder``/quarantine."""
+    folder = folder or work_dir(spark, "ingest_light_commands")
+    ingest_commands_job(spark, read_commands(spark, root), f"{folder}/commands", f"{folder}/quarantine")
+    return spark.read.schema(COMMANDS).parquet(f"{folder}/commands")
 
 
 ENCODE_COMMANDS_SQL = """
@@ -398,13 +423,13 @@ FROM (SELECT DISTINCT seq, light_id, action FROM light_commands WHERE action IN
 
 def encode_commands(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct valid command as a compact JSON message value."""
-    c = ingest_light_commands(spark, root)
+    c = distinct_commands(read_commands(spark, root))
     return c.select("seq", encode_event("light_id", "action").alias("value"))
 
 
 def commands_to_topic(spark: SparkSession, root: str, topic: str = "light-commands") -> DataFrame:
     """The messages that publishing the commands writes: no key, JSON value, in seq order."""
-    c = ingest_light_commands(spark, root)
+    c = distinct_commands(read_commands(spark, root))
     return c.select(
         "seq",
         F.lit(None).cast("binary").alias("key"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lumen.functions import fsm
 from lumen.functions import payloads as P
 from lumen.operators import keyed
+from lumen.schemas import MESSAGES
 from lumen.session import work_dir
 from lumen.sources.sinks import write_once
 from lumen.sources.tables import exists, read_messages
@@ -72,9 +73,11 @@ def payload_error_counts(spark: SparkSession, root: str) -> DataFrame:
 INGEST_LIGHT_MESSAGES_SQL = "SELECT DISTINCT * FROM light_messages"
 
 
-def ingest_light_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The raw topic records, one row per record: copies dropped, nothing decoded or changed."""
-    return read_messages(spark, root).dropDuplicates(RECORD_ID)
+def ingest_light_messages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Land the raw topic records in ``folder``/messages: copies dropped, nothing decoded or changed."""
+    path = f"{folder or work_dir(spark, 'ingest_light_messages')}/messages"
+    ingest_messages_job(spark, read_messages(spark, root), path)
+    return spark.read.schema(MESSAGES).parquet(path)
 
 
 def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: str) -> int:
@@ -82,8 +85,6 @@ def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: st
 
     Rerunning on the same input appends nothing, so the table stays one row per record.
     """
-    from lumen.schemas import MESSAGES
-
     incoming = messages.dropDuplicates(RECORD_ID)
     if exists(spark, table_path):
         existing = spark.read.schema(MESSAGES).parquet(table_path)
@@ -112,12 +113,26 @@ def trace_records(valid: DataFrame, slice_micros: int | None = None) -> DataFram
     return keyed.ordered_trace(clustered, "light_id", LIGHT_ORDER, RECORD_ID, fsm.state_after("action"))
 
 
-def light_state_from_messages(spark: SparkSession, root: str, slice_micros: int | None = None) -> DataFrame:
-    """Each light's on/off trace from the topic, one row per valid distinct record."""
-    msgs = read_messages(spark, root)
-    width = slice_micros or keyed.time_width_for(msgs, "timestamp")
-    t = trace_records(valid_records(msgs), width)
-    return t.select(
+def _sorted_out(messages: DataFrame, folder: str) -> DataFrame:
+    """The valid records, decoded; invalid ones go to ``folder``/quarantine with their value and error.
+
+    The topic is decoded once, into ``folder``/records, from which both are read.
+    """
+    bad = F.col("error").isNotNull()
+    decoded = with_decoded(messages.select(*RECORD_ID, "timestamp", "value")).withColumn("value", F.when(bad, F.col("value")))
+    write_once(distinct_records(decoded), f"{folder}/records")
+    records = messages.sparkSession.read.parquet(f"{folder}/records")
+    write_once(records.where(bad).select(*RECORD_ID, "timestamp", "value", "error"), f"{folder}/quarantine")
+    return records.where(~bad)
+
+
+def light_state_from_messages(spark: SparkSession, root: str, slice_micros: int | None = None, folder: str | None = None) -> DataFrame:
+    """Each light's on/off trace from the topic, one row per valid distinct record.
+
+    Invalid records are set aside in ``folder``/quarantine (a new work folder unless given).
+    """
+    valid = _sorted_out(read_messages(spark, root), folder or work_dir(spark, "light_state_from_messages"))
+    return trace_records(valid, slice_micros).select(
         *RECORD_ID, "timestamp", "light_id", "action", "prev_state", "state", "changed", "running_count"
     )
 
@@ -129,29 +144,21 @@ def relay_output(trace: DataFrame) -> DataFrame:
     )
 
 
-def counting_relay_backfill(spark: SparkSession, root: str, slice_micros: int | None = None) -> DataFrame:
-    """The relay's output for every valid record of the retained topic, computed as one batch."""
-    msgs = read_messages(spark, root)
-    width = slice_micros or keyed.time_width_for(msgs, "timestamp")
-    return relay_output(trace_records(valid_records(msgs), width))
+def relay_backfill_job(messages: DataFrame, folder: str, slice_micros: int | None = None) -> None:
+    """Replay a retained topic once: relayed records to ``folder``/topic, invalid ones to ``folder``/quarantine.
 
+    A relayed record has the ``value`` to publish and no ``key``, ready for a topic writer, beside
+    the command and its light's running count.
+    """
+    relayed = relay_output(trace_records(_sorted_out(messages, folder), slice_micros))
+    write_once(relayed.withColumn("key", F.lit(None).cast("binary")), f"{folder}/topic")
 
-def relay_backfill_job(
-    spark: SparkSession, messages: DataFrame, out_path: str, quarantine_path: str
-) -> None:
-    """Replay a retained topic once: relay values to ``out_path``, invalid records to quarantine.
 
-    ``out_path`` receives topic-record rows (``value`` only, no key), ready for a
-    topic writer; the quarantine keeps each invalid distinct record with its error.
-    """
-    decoded = with_decoded(messages)
-    valid = decoded.filter(F.col("error").isNull()).drop("error")
-    relayed = relay_output(trace_records(valid, keyed.time_width_for(messages, "timestamp"))).select(
-        F.lit(None).cast("binary").alias("key"), "value", "running_count", *RECORD_ID
-    )
-    write_once(relayed, out_path)
-    bad = decoded.filter(F.col("error").isNotNull()).select(*RECORD_ID, "timestamp", "value", "error")
-    write_once(distinct_records(bad), quarantine_path)
+def counting_relay_backfill(spark: SparkSession, root: str, slice_micros: int | None = None, folder: str | None = None) -> DataFrame:
+    """The relay's output for every valid record of the retained topic, written and returned by one batch."""
+    folder = folder or work_dir(spark, "counting_relay_backfill")
+    relay_backfill_job(read_messages(spark, root), folder, slice_micros)
+    return spark.read.parquet(f"{folder}/topic").drop("key")
 
 
 def rekeyed(messages: DataFrame, partitions: int | None = None) -> DataFrame:

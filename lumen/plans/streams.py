@@ -305,13 +305,16 @@ COUNTER_TO_CONSOLE_SQL = "SELECT reader, value, ingest_ts FROM counter_ticks"
 
 
 def counter_to_console_job(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> None:
-    """Print every emitted row in full, and keep what was printed in ``sink`` (per batch, idempotent)."""
+    """Print every emitted row in full, and keep what was printed in ``sink``.
+
+    A batch that was interrupted is printed again, so no row is missed, but kept once.
+    """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print_rows(batch)
+        write_once(batch, f"{sink}/batch_id={batch_id}")
 
-    writer = source.writeStream.outputMode("append").foreachBatch(jobs.changelog_batch_writer(sink, show))
-    jobs.run_available(writer, checkpoint)
+    jobs.run_available(source.writeStream.outputMode("append").foreachBatch(show), checkpoint)
 
 
 def counter_to_console(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ current table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,18 +57,13 @@ def append_to_folder(df: DataFrame, path: str) -> DataStreamWriter:
     return df.writeStream.format("parquet").option("path", path).outputMode("append")
 
 
-def changelog_batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = None):
-    """foreachBatch function writing each batch's rows to ``path/batch_id=N`` once (a replayed batch is skipped)."""
+def changelog(df: DataFrame, path: str, output_mode: str = "update") -> DataStreamWriter:
+    """Writes each batch's rows to ``path/batch_id=N`` once; a batch that is replayed is skipped."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if write_once(batch, f"{path}/batch_id={batch_id}") and extra is not None:
-            extra(batch, batch_id)
-
-    return write
+        write_once(batch, f"{path}/batch_id={batch_id}")
 
-
-def changelog(df: DataFrame, path: str, output_mode: str = "update") -> DataStreamWriter:
-    return df.writeStream.outputMode(output_mode).foreachBatch(changelog_batch_writer(path))
+    return df.writeStream.outputMode(output_mode).foreachBatch(write)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str, batches: Iterable[int]) -> DataFrame:

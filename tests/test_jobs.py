@@ -31,17 +31,34 @@ def test_ingest_messages_rerun_adds_nothing(spark, sf_tiny, tmp_path):
     assert n1 == n2 == msgs.select("topic", "partition", "offset").distinct().count()
 
 
-def test_relay_backfill_job_writes_values_and_quarantine(spark, sf_tiny, tmp_path):
-    out, quarantine = str(tmp_path / "out"), str(tmp_path / "q")
-    M.relay_backfill_job(spark, M.read_messages(spark, sf_tiny), out, quarantine)
-    written = spark.read.parquet(out).collect()
-    assert len(written) == M.counting_relay_backfill(spark, sf_tiny).count()
+def bad_payloads(root):
+    raw = pq.read_table(f"{root}/light_messages.parquet").to_pylist()
+    return {(r["topic"], r["partition"], r["offset"]): e for r in raw if (e := R.decode(r["value"])[0]) is not None}
+
+
+def quarantined(spark, folder):
+    return {(r.topic, r.partition, r.offset): r.error for r in spark.read.parquet(f"{folder}/quarantine").collect()}
+
+
+def test_relay_backfill_writes_values_and_quarantine(spark, sf_tiny, tmp_path):
+    returned = M.counting_relay_backfill(spark, sf_tiny, folder=str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "topic")).collect()
+    assert len(written) == returned.count() > 0
     assert all(r.key is None and set(json.loads(bytes(r.value))) == {"lightId", "action"} for r in written)
-    raw = pq.read_table(f"{sf_tiny}/light_messages.parquet").to_pylist()
-    bad = {(r["topic"], r["partition"], r["offset"]): R.decode(r["value"])[0] for r in raw}
-    bad = {k: e for k, e in bad.items() if e is not None}
-    q = {(r.topic, r.partition, r.offset): r.error for r in spark.read.parquet(quarantine).collect()}
-    assert q == bad
+    assert quarantined(spark, tmp_path) == bad_payloads(sf_tiny)
+
+
+def test_jobs_write_what_they_return(spark, sf_tiny, tmp_path):
+    jobs = {"commands": C.ingest_light_commands, "messages": M.ingest_light_messages, "trace": C.light_state_tracking, "state": C.merge_light_state}
+    for table, job in jobs.items():
+        folder = str(tmp_path / table)
+        first = job(spark, sf_tiny, folder=folder)
+        rows = sorted(map(str, first.collect()))
+        assert rows == sorted(map(str, spark.read.parquet(f"{folder}/{table}").select(first.columns).collect()))
+        assert rows == sorted(map(str, job(spark, sf_tiny, folder=folder).collect()))  # a rerun changes nothing
+    assert all(r.error == "bad_action" for r in spark.read.parquet(str(tmp_path / "commands/quarantine")).collect())
+    M.light_state_from_messages(spark, sf_tiny, folder=str(tmp_path / "trace2"))
+    assert quarantined(spark, tmp_path / "trace2") == bad_payloads(sf_tiny)
 
 
 def test_merging_the_same_commands_again_counts_them_once(spark, sf_tiny, tmp_path):
