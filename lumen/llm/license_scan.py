@@ -9,6 +9,7 @@ labels, and whether the reader can choose to use the text under permissive terms
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,20 +38,33 @@ TAG = "spdx license identifier"
 PERMISSIVE = {"mit", "apache-2", "apache-2.0", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "zlib", "unlicense", "cc0-1.0", "cc-by", "cc-by-4.0", "public-domain"}
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-_ITEM = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+_ITEM = re.compile(rb"[()]|[A-Za-z0-9.+-][A-Za-z0-9.+:-]*|\n")
 SCHEMA = "struct<n_words:long,n_base:long,first_word:long,last_word:long,base_labels:array<string>,labels:array<string>,score:double>"
 
 
+def _items(text: bytes, start: int, end: int) -> Iterator[str]:
+    """Licences, operators and brackets from ``start`` to the end of the line."""
+    for found in _ITEM.finditer(text, start, end):
+        if found[0] == b"\n":
+            return
+        yield found[0].decode()
+
+
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
     """Labels of a licence expression, and whether permissive terms suffice; null if it is malformed.
 
     ``with`` binds an exception to its licence and doesn't change what the licence asks for.  An
     expression ends where two licences follow each other without an operator, or with the line.
     """
+    text = expression.encode()
+    return _evaluate(_items(text, 0, len(text)))
+
+
+def _evaluate(items: Iterator[str]) -> tuple[set[str], bool] | None:
     output: list[str] = []
     operators: list[str] = []
     operand = False  # whether the last item ends an operand
-    for item in _ITEM.findall(expression.split("\n", 1)[0]):
+    for item in items:
         word = item.lower()
         if word in _PRECEDENCE:
             if not operand:
@@ -123,7 +137,7 @@ class NoticeScanner:
     def scan(self, texts: pa.Array) -> list[dict]:
         rows = []
         for w in read_words(texts, LETTERS_DIGITS, lower=True):
-            found = self.found(w)
+            found, body = self.found(w), b""
             for text, n_words in enumerate(w.counts().tolist()):
                 notices = found.get(text, ())
                 base = [n for n in notices if n[2]]
@@ -132,8 +146,8 @@ class NoticeScanner:
                     score = 1.0 if labels <= PERMISSIVE else 0.0
                 for first, size, _, label in notices:
                     if label is None:
-                        rest = w.data[w.end[w.first[text] + first + size - 1] : w.bounds[text + 1]][:2000].tobytes().decode("utf-8", "replace")
-                        if result := evaluate(rest.lstrip(": \t")):
+                        body = body or w.data.tobytes()
+                        if result := _evaluate(_items(body, int(w.end[w.first[text] + first + size - 1]), int(w.bounds[text + 1]))):
                             labels |= result[0]
                             score = float(result[1])
                 rows.append({

@@ -2,12 +2,14 @@
 
 Byte-level BPE never merges across the point where white space follows other text, nor where a
 punctuation mark follows a letter.  A text is cut at such points, and the ids of each distinct piece are looked up in a table of fixed size
-or else asked of the tokenizer.  The ids equal those of encoding the whole text at once.
+or else asked of the tokenizer.  The ids equal those of encoding the whole text at once, with the
+ids of special tokens where their strings stand in a text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +30,11 @@ _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and b != ord("'")]] = True  # an apostrophe may join letters
 
 
-def _pieces(w: Words) -> Words:
-    """``w`` with pieces for words: cut before blanks and line ends that follow other text, and between letter and mark."""
+def _pieces(w: Words, special: re.Pattern | None) -> Words:
+    """``w`` with pieces for words: cut before blanks and line ends that follow other text, and between letter and mark.
+
+    What ``special`` matches is a piece of its own.
+    """
     data = w.data
     blank = (data == 0x20) | (data == 0x0A)
     cut = blank.copy()
@@ -40,20 +45,27 @@ def _pieces(w: Words) -> Words:
     cut = np.zeros(len(data), dtype=bool)
     cut[1:] = _MARK[data[1:]] & _LETTER[data[:-1]]
     cut[at[~odd]] = True
+    for found in special.finditer(data.tobytes()) if special else ():
+        if found.end() <= w.bounds[np.searchsorted(w.bounds, found.start(), "right")]:  # not across two texts
+            cut[found.start() : found.end()] = False
+            cut[found.start()] = True
+            if found.end() < len(cut):
+                cut[found.end()] = True
     cut[w.bounds[:-1][np.diff(w.bounds) > 0]] = True
     start = np.flatnonzero(cut)
     return Words(w.low, w.high, data, start, np.append(start[1:], len(data)), np.searchsorted(start, w.bounds), w.bounds)
 
 
 class TextEncoder:
-    """Encodes columns of texts; strings of special tokens in a text are ordinary text."""
+    """Encodes columns of texts."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, added))) if added else None
         self.marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ("", ",", ".", "\n")}
         self._clear()
 
@@ -91,7 +103,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For slices of the column: first text's position, all ids in order (uint32), each text's number of ids."""
-        for w in map(_pieces, read_words(texts, _ANY)):
+        for w in (_pieces(w, self.special) for w in read_words(texts, _ANY)):
             if self.n_ids > KEPT_IDS:
                 self._clear()
             keys = w.hashes() | np.uint64(1)

@@ -10,7 +10,8 @@ turns it into a probability.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,27 @@ from lumen.llm.words import LETTERS_DIGITS, Words, mix, read_words
 SHARED_ORDER = 4  #: bytes in the longest part that the shared counts know
 DISCOUNT = 0.75
 FLOOR = 1.5  #: a word of less evidence counts as none: so little may come from the topics and languages of a class
-LONGEST_WORD = 40  #: a longer word is judged by so many first bytes
+LONGEST_WORD = 40  #: bytes; a longer word, as scripts without blanks have, counts as several
 SLOTS_BITS = 21  #: slots for the evidence of words that a task has seen
 
 
+def _read(texts: pa.Array, **options) -> Iterator[Words]:
+    """The words of the texts in lower case, long ones in pieces of whole characters."""
+    for w in read_words(texts, LETTERS_DIGITS, lower=True, **options):
+        cuts = []
+        for i in np.flatnonzero(w.end - w.start > LONGEST_WORD):
+            at, end = int(w.start[i]), int(w.end[i])
+            while end - at > LONGEST_WORD:
+                at += LONGEST_WORD
+                while w.data[at] & 0xC0 == 0x80:
+                    at -= 1
+                cuts.append(at)
+        if cuts:
+            start, end = np.sort(np.append(w.start, cuts)), np.sort(np.append(w.end, cuts))
+            w = replace(w, start=start, end=end, first=np.searchsorted(start, w.bounds))
+        yield w
+
+
 def _spell(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of the chosen words, each closed by a blank, with their beginnings' hashes; first byte of each word."""
     size = np.minimum(words.end[at] - words.start[at], LONGEST_WORD) + 1
@@ -75,7 +93,7 @@ class SpellingModel:
         of both classes nothing is evidence.
         """
         none = SpellingModel(np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros(0, np.float32))
-        w = next(read_words(pa.array([" ".join(words)]), LETTERS_DIGITS, slice_bytes=1 << 40), none)
+        w = next(_read(pa.array([" ".join(words)]), slice_bytes=1 << 40), none)
         if w is none or not len(w.start) or not counts.sum(axis=0).all():
             return none
         text, hashes, begin = _spell(w, np.arange(len(w.start)))
@@ -124,7 +142,7 @@ class Scorer:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         out = []
-        for w in read_words(texts, LETTERS_DIGITS, lower=True):
+        for w in _read(texts):
             keys = w.hashes() | np.uint64(1)
             slot = (keys >> np.uint64(64 - SLOTS_BITS)).astype(np.int64)
             value = self.values[slot]
@@ -195,7 +213,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     def count(batches):
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False)
-            for w in read_words(batch.column(0), LETTERS_DIGITS, lower=True):
+            for w in _read(batch.column(0)):
                 keys = w.hashes() ^ np.repeat(toxic[w.low : w.high].astype(np.uint64), w.counts())
                 _, at, number = np.unique(keys, return_index=True, return_counts=True)
                 text = np.searchsorted(w.first, at, "right") - 1
