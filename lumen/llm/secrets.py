@@ -8,6 +8,8 @@ one is reported if it is much likelier under the first.
 from __future__ import annotations
 
 import math
+import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +54,7 @@ def fit_randomness(samples: DataFrame) -> list[float]:
 def string_samples(docs: DataFrame, text_column: str = "text", most_documents: int = 2000) -> DataFrame:
     """Labelled strings: long words of about ``most_documents`` documents, and digests of these words as random ones."""
     share = max(1, docs.count() // most_documents)
-    chosen = docs.select(F.col(text_column).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).limit(2 * most_documents)
+    chosen = docs.select(F.col(text_column).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).distinct().limit(2 * most_documents)
     words = chosen.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("word"))
     digest = F.sha2(F.col("word"), 256)
     made = F.array(
@@ -63,54 +65,119 @@ def string_samples(docs: DataFrame, text_column: str = "text", most_documents: i
     return words.select(F.inline(made))
 
 
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+BLOCK, PART = 128, 4096  #: numbers and characters that are gone through one by one
+
+
+def _staged(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns, each computed once for a row.
+
+    They come out of a generator.  In a mere projection Spark could put a column's expression in
+    the place where it is used, which in a lambda would compute it again for each element.
+    """
+    kept = [c for c in df.columns if c not in columns]
+    return df.select(*kept, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def _running(df: DataFrame, **how: Callable[[Column, Column], Column]) -> DataFrame:
+    """``df`` with each named array of numbers replaced by its running sum or maximum (from 0).
+
+    Blocks are folded first, so an element costs its place in its block and not all before it.
+    """
+    fold = lambda values, f: F.aggregate(values, F.lit(0), lambda a, b: f(a, b))
+
+    def blocks(c: str, f: Callable) -> Column:
+        numbers = F.sequence(F.lit(0), F.expr(f"greatest(size({c}) - 1, 0) div {BLOCK}").cast("int"))
+        return F.transform(numbers, lambda b: fold(F.slice(c, b * BLOCK + 1, F.lit(BLOCK)), f))
+
+    def before(c: str, f: Callable) -> Column:
+        return F.transform(f"{c}_blocks", lambda _, b: fold(F.slice(f"{c}_blocks", F.lit(1), b), f))
+
+    def values(c: str, f: Callable) -> Column:
+        def value(_: Column, i: Column) -> Column:
+            block = F.floor(i / BLOCK).cast("int")
+            return f(F.get(f"{c}_before", block), fold(F.slice(c, block * BLOCK + 1, i - block * BLOCK + 1), f))
+
+        return F.transform(c, value)
+
+    df = _staged(df, **{f"{c}_blocks": blocks(c, f) for c, f in how.items()})
+    df = _staged(df, **{f"{c}_before": before(c, f) for c, f in how.items()})
+    df = _staged(df, **{c: values(c, f) for c, f in how.items()})
+    return df.drop(*[f"{c}_{part}" for c in how for part in ("blocks", "before")])
+
+
 def find_secrets(df: DataFrame, text_column: str, randomness: list[float], least_evidence: float = 20.0) -> DataFrame:
     """``df`` with a column ``secrets``: ``array<struct<start, rank, end, kind>>`` by start, then kind.
 
     Positions count characters from 0, the end exclusive.  Matches of one kind don't overlap.
     Strings that the models find random by ``least_evidence`` (natural logarithm) are added where
     no other span is.  A null text has no secrets.  A column ``secrets`` of ``df`` is replaced.
+    The time grows with a text's length and hardly with how its matches are spread.
     """
-    kept = [F.col(c) for c in df.columns if c != "secrets"]
+    kept = {f"_{i}": c for i, c in enumerate(df.columns) if c != "secrets"}  # under names that clash with none below
     text = F.coalesce(F.col(text_column), F.lit(""))
     table = F.split(F.lit(",".join(map(str, randomness))), ",").cast("array<double>")
-    # each step is a projection of its own: what a lambda refers to must be a column, or it is computed for each element
-    staged = df.select(F.struct(*kept).alias("row"), text.alias("text"))
-    staged = staged.select("row", "text", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in PATTERNS.items()])
-    lengths = {k: F.when(F.size(k) > 0, F.transform(F.split("text", p, -1), F.length)) for k, p in PATTERNS.items()}
-    staged = staged.select("row", *PATTERNS, *[c.alias(f"{k}_between") for k, c in lengths.items()])
+    rows = df.select(*[F.col(c).alias(name) for name, c in kept.items()], text.alias("text"))
+    rows = _staged(rows, **{k: F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in PATTERNS.items()})
+    # from the start of one match to that of the next: the match, and what stands between
+    between = {k: F.when(F.size(k) > 0, F.transform(F.split("text", p, -1), F.length)).otherwise(F.array().cast("array<int>")) for k, p in PATTERNS.items()}
+    rows = _staged(rows, **{f"{k}_start": c for k, c in between.items()}).drop("text")
+
+    def step(kind: str) -> Column:
+        return F.transform(kind, lambda _, i: F.get(f"{kind}_start", i) + F.coalesce(F.length(F.get(kind, i - 1)), F.lit(0)))
+
+    steps = {f"{k}_start": step(k) for k in PATTERNS}
+    rows = _running(_staged(rows, **steps), **dict.fromkeys(steps, operator.add))
 
     def spans(rank: int, kind: str) -> Column:
         def place(match: Column, i: Column) -> Column:
-            before = F.aggregate(F.slice(f"{kind}_between", F.lit(1), i + 1), F.lit(0), lambda a, n: a + n)
-            start = before + F.aggregate(F.slice(kind, F.lit(1), i), F.lit(0), lambda a, m: a + F.length(m))
+            start = F.get(f"{kind}_start", i)
             return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"), F.lit(kind).alias("kind"), match.alias("match"))
 
-        return F.when(F.size(kind) > 0, F.transform(kind, place)).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,match:string>>"))
+        return F.transform(kind, place)
 
     tests = {
         "assign": lambda s: F.length(F.regexp_extract(s["match"], PATTERNS["assign"], 2)) >= SHORTEST_VALUE,
         "random": lambda s: F.aggregate(_pairs(s["match"]), F.lit(0.0), lambda a, p: a + F.element_at(table, p + 1)) >= least_evidence,
     }
-    found = [F.filter(spans(i, k), tests[k]) if k in tests else spans(i, k) for i, k in enumerate(PATTERNS)]
-    staged = staged.select("row", F.concat(*found[:3]).alias("base"), found[3].alias("more"))
-    free = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    bare = F.transform(F.array_sort(F.concat("base", free)), lambda s: s.dropFields("match"))
-    return staged.select("row.*", bare.alias("secrets"))
+    bare = lambda found: F.transform(found, lambda s: s.dropFields("match"))
+    found = [bare(F.filter(spans(i, k), tests[k]) if k in tests else spans(i, k)) for i, k in enumerate(PATTERNS)]
+    rows = _staged(rows, base=F.array_sort(F.concat(*found[:3])), more=found[3]).select(*kept, "base", "more")
+    rows = _running(_staged(rows, reached=F.transform("base", lambda s: s["end"])), reached=F.greatest)
 
+    def free(span: Column) -> Column:
+        # how many of the other spans begin before this one's end, by halving
+        halves = F.array(*[F.lit(1 << k) for k in range(26, -1, -1)])
+        begun = F.aggregate(halves, F.lit(0), lambda n, half: F.when(F.coalesce(F.get("base", n + half - 1)["start"] < span["end"], F.lit(False)), n + half).otherwise(n))
+        return F.coalesce(F.get("reached", begun - 1) <= span["start"], F.lit(True))
 
-def mask_secrets(df: DataFrame, text_column: str, randomness: list[float], mask: str = "[secret]") -> DataFrame:
-    """``df`` with each secret in the text replaced by ``mask``; overlapping ones become one."""
-    found = find_secrets(df, text_column, randomness)
-    text = F.col(text_column)
+    found = F.array_sort(F.concat("base", F.filter("more", free))).cast(f"array<{SPAN}>")
+    return _staged(rows, found=found).select(*[F.col(name).alias(c) for name, c in kept.items()], F.col("found").alias("secrets"))
 
-    def step(done: Column, s: Column) -> Column:
-        new = s["start"] >= done["at"]
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(new, F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"]).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("secrets", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return found.withColumn(text_column, F.when(F.size("secrets") > 0, masked).otherwise(text)).select(*df.columns)
+def mask_secrets(df: DataFrame, text_column: str, randomness: list[float], mask: str = "[secret]") -> DataFrame:
+    """``df`` with each secret in the text replaced by ``mask``; overlapping ones become one."""
+    kept = {f"_{i}": c for i, c in enumerate(df.columns)}
+    found = find_secrets(df.select(*[F.col(c).alias(name) for name, c in kept.items()], F.col(text_column).alias("text")), "text", randomness)
+    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))  # so that no piece is counted off from the start
+    found = _staged(found, parts=F.when(F.size("secrets") > 0, parts), reached=F.transform("secrets", lambda s: s["end"]))
+    found = _running(found, reached=F.greatest)
+
+    def cut(start: Column, end: Column) -> Column:
+        def of_part(i: Column) -> Column:
+            low = F.greatest(start - i * PART, F.lit(0))
+            return F.substring(F.get("parts", i), low + 1, end - i * PART - low)
+
+        numbers = F.sequence(F.floor(start / PART).cast("int"), F.floor((end - 1) / PART).cast("int"))
+        return F.when(end > start, F.array_join(F.transform(numbers, of_part), "")).otherwise("")
+
+    def piece(span: Column, i: Column) -> Column:
+        done = F.coalesce(F.get("reached", i - 1), F.lit(0))
+        return F.when(span["start"] >= done, F.concat(cut(done, span["start"]), F.lit(mask))).otherwise("")
+
+    last = cut(F.element_at("reached", -1), F.length("text"))
+    masked = F.when(F.size("secrets") > 0, F.concat(F.array_join(F.transform("secrets", piece), ""), last)).otherwise(F.col("text"))
+    return found.select(*kept, masked.alias("masked")).select(*[F.col("masked" if c == text_column else name).alias(c) for name, c in kept.items()])
 
 
 def _joined(spans: Column) -> Column:

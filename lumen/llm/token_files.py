@@ -35,7 +35,7 @@ MANIFEST = "id_range int, part int, file string, dictionary string, wide boolean
 
 
 def _open(path: str, write: bool = False):
-    fs, name = pa.fs.FileSystem.from_uri(path)
+    fs, name = pa.fs.FileSystem.from_uri("s3" + path.removeprefix("s3a") if path.startswith("s3a:") else path)
     if write:
         fs.create_dir(name.rpartition("/")[0], recursive=True)
         return fs.open_output_stream(name)
@@ -50,7 +50,7 @@ def _train(docs: DataFrame, tokenizer: str, wide: bool, sample: int, size: int)
     import zstandard
 
     share = max(1, docs.count() // sample)
-    texts = [r[0] for r in docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).limit(2 * sample).toLocalIterator()]
+    texts = [r[0] for r in docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).distinct().limit(2 * sample).toLocalIterator()]
     parts = []
     for _, ids, counts in encoder(tokenizer).encode(pa.array(texts, pa.string())):
         parts += [x.astype("<u4" if wide else "<u2")[:8192].tobytes() for x in np.split(ids, np.cumsum(counts)[:-1])]
