@@ -18,7 +18,7 @@ The data itself is shuffled once; only the small summary moves again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -249,19 +249,28 @@ def time_width_for(df: DataFrame, ts: str, target_rows: int = TARGET_SLICE_ROWS)
     return width_for(df, F.unix_micros(F.col(ts)), target_rows)
 
 
-def running(clustered: DataFrame, key: str, order: Sequence[str], *, sums: dict[str, Column], maxima: dict[str, Column]) -> DataFrame:
-    """Running sums and maxima per key, up to and including each row; nulls are ignored.
+def running(
+    clustered: DataFrame,
+    key: str | None,
+    order: Sequence[str],
+    *,
+    sums: Mapping[str, Column] = {},
+    maxima: Mapping[str, Column] = {},
+    keep_slice: bool = False,
+) -> DataFrame:
+    """Running sums and maxima per key (or over the whole table), up to and including each row; nulls are ignored.
 
     ``clustered`` has one row per event and its slice (``cluster``, or ``ordered_trace`` with
     ``keep_slice``).  As there, values run inside each slice and the slices' totals are combined
     per key and joined back.
     """
-    within = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    keys = _keys(key)
+    within = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     values = [(name, F.sum, c) for name, c in sums.items()] + [(name, F.max, c) for name, c in maxima.items()]
-    totals = clustered.groupBy(key, SLICE).agg(*[f(c).alias(f"_{name}") for name, f, c in values])
-    before = totals.select(key, SLICE, *[f(f"_{name}").over(earlier).alias(f"_{name}") for name, f, _ in values])
-    rows = clustered.select("*", *[f(c).over(within).alias(name) for name, f, c in values]).join(before, [key, SLICE])
+    totals = clustered.groupBy(*keys, SLICE).agg(*[f(c).alias(f"_{name}") for name, f, c in values])
+    before = totals.select(*keys, SLICE, *[f(f"_{name}").over(earlier).alias(f"_{name}") for name, f, _ in values])
+    rows = clustered.select("*", *[f(c).over(within).alias(name) for name, f, c in values]).join(before, [*keys, SLICE])
     both = {name: F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"_{name}"), F.lit(0)) for name in sums}
     both |= {name: F.greatest(name, f"_{name}") for name in maxima}
-    return rows.withColumns(both).drop(SLICE, *[f"_{name}" for name in both])
+    return rows.withColumns(both).drop(*[f"_{name}" for name in both], *([] if keep_slice else [SLICE]))

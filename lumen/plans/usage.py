@@ -1,4 +1,4 @@
-"""How lights are used: ON periods, daily ON time, flapping and sessions of activity.
+"""How lights are used: ON periods, daily ON time, load by hour, flapping and sessions of activity.
 
 Commands and records are read as in ``lumen.plans.commands`` and ``lumen.plans.messages``.  Every
 job splits a busy light's rows over tasks by seq or time.
@@ -16,6 +16,7 @@ from lumen.plans.commands import trace_commands, valid_commands
 from lumen.sources.tables import read_commands, read_messages
 
 DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
 MINUTE_MICROS = 60_000_000
 
 LIGHT_ON_DURATIONS_SQL = """
@@ -64,12 +65,25 @@ def light_on_durations(spark: SparkSession, root: str, slice_width: int | None =
     return on_periods(read_commands(spark, root), slice_width)
 
 
-DAILY_LIGHT_USAGE_SQL = f"""
-WITH p AS (
+def closed_periods(commands: DataFrame, slice_width: int | None = None) -> DataFrame:
+    """Periods with a known start as ``light_id, a, b``: ON from microsecond ``a`` up to, not including, ``b``.
+
+    An open period runs to the latest issue time of all commands.  Empty periods are left out.
+    """
+    latest = valid_commands(commands).agg(F.max(F.unix_micros("issued_at"))).first()[0]
+    end = F.when(F.col("off_seq").isNull(), F.lit(latest).cast("long")).otherwise(F.unix_micros("ended_at"))
+    periods = on_periods(commands, slice_width)
+    return periods.select("light_id", F.unix_micros("started_at").alias("a"), end.alias("b")).where("a < b")
+
+
+CLOSED_PERIODS_SQL = f"""
   SELECT light_id, epoch_us(started_at) AS a, epoch_us(CASE WHEN off_seq IS NULL THEN
            (SELECT max(issued_at) FROM light_commands WHERE action IN ('TURN_ON', 'TURN_OFF')) ELSE ended_at END) AS b
   FROM ({LIGHT_ON_DURATIONS_SQL}) d WHERE started_at IS NOT NULL
-), d AS (SELECT *, unnest(range(a // {DAY_MICROS}, b // {DAY_MICROS} + 1)) AS n FROM p)
+"""
+
+DAILY_LIGHT_USAGE_SQL = f"""
+WITH p AS ({CLOSED_PERIODS_SQL}), d AS (SELECT *, unnest(range(a // {DAY_MICROS}, b // {DAY_MICROS} + 1)) AS n FROM p)
 SELECT light_id, DATE '1970-01-01' + n::INTEGER AS day,
        sum(least(b, (n + 1) * {DAY_MICROS}) - greatest(a, n * {DAY_MICROS}))::BIGINT AS on_us
 FROM d GROUP BY light_id, n HAVING on_us > 0
@@ -82,17 +96,66 @@ def daily_light_usage(spark: SparkSession, root: str, slice_width: int | None =
     An open period counts up to the latest issue time of all commands; one without a known start
     is left out.  A period is cut at midnight, so each day gets its own part.
     """
-    commands = read_commands(spark, root)
-    latest = valid_commands(commands).agg(F.max(F.unix_micros("issued_at"))).first()[0]
-    start = F.unix_micros("started_at")
-    end = F.when(F.col("off_seq").isNull(), F.lit(latest).cast("long")).otherwise(F.unix_micros("ended_at"))
-    periods = on_periods(commands, slice_width).select("light_id", start.alias("a"), end.alias("b")).where("a < b")
+    periods = closed_periods(read_commands(spark, root), slice_width)
     days = periods.select("*", F.explode(F.expr(f"sequence(a div {DAY_MICROS}, b div {DAY_MICROS})")).alias("n"))
     part = F.least("b", (F.col("n") + 1) * DAY_MICROS) - F.greatest("a", F.col("n") * DAY_MICROS)
     totals = days.groupBy("light_id", "n").agg(F.sum(part).alias("on_us")).where("on_us > 0")
     return totals.select("light_id", F.date_from_unix_date(F.col("n").cast("int")).alias("day"), "on_us")
 
 
+HOURLY_LOAD_CURVE_SQL = f"""
+WITH p AS (SELECT a, b FROM ({CLOSED_PERIODS_SQL}) WHERE a < b),
+h AS (SELECT a, b, unnest(range(a // {HOUR_MICROS}, (b - 1) // {HOUR_MICROS} + 1)) * {HOUR_MICROS} AS h FROM p),
+parts AS (SELECT h, greatest(a, h) AS a, least(b, h + {HOUR_MICROS}) AS b FROM h),
+moves AS (SELECT h, t, sum(d) AS d FROM (SELECT h, a AS t, 1 AS d FROM parts UNION ALL SELECT h, b, -1 FROM parts) GROUP BY h, t),
+levels AS (SELECT h, t, sum(d) OVER (PARTITION BY h ORDER BY t) AS lights FROM moves),
+peaks AS (SELECT h, max(lights) AS lights, arg_max(t, (lights, -t)) AS t FROM levels GROUP BY h)
+SELECT make_timestamp(h) AS hour, lights::BIGINT AS peak_lights, make_timestamp(t) AS peak_from,
+       (SELECT sum(b - a) FROM parts WHERE parts.h = peaks.h)::BIGINT AS on_us
+FROM peaks
+"""
+
+
+def load_curve(periods: DataFrame, slice_micros: int | None = None) -> DataFrame:
+    """For each hour in which a light was ON: most lights at once, since when, and ON time of all together.
+
+    ``periods`` are those of ``closed_periods``.  Each adds a light at its start and takes one away
+    at its end; the running sum of these moves, scanned in slices of time, is the number of lights
+    ON.  An hour's ON time is a sum too: the lights ON when it began for the whole hour, and each
+    move for the rest of it.  So a long period costs two rows, however many hours it covers.
+    """
+    both = F.array(F.struct(F.col("a").alias("at"), F.lit(1).alias("d")), F.struct(F.col("b").alias("at"), F.lit(-1).alias("d")))
+    moves = periods.select(F.inline(both)).groupBy("at").agg(F.sum("d").alias("d"))
+    slices = F.floor(F.col("at") / (slice_micros or keyed.width_for(periods, F.col("a")))).cast("long")
+    lights = keyed.running(keyed.cluster(moves, None, slices), None, ["at"], sums={"lights": F.col("d")})
+    start, rest = F.col("at") - F.pmod("at", F.lit(HOUR_MICROS)), HOUR_MICROS - F.pmod("at", F.lit(HOUR_MICROS))
+    hours = lights.groupBy(start.alias("h")).agg(
+        F.min("at").alias("first"),
+        F.max(F.struct("lights", (-F.col("at")).alias("since"))).alias("peak"),
+        F.sum("d").alias("moved"),
+        F.sum(F.col("d") * rest).alias("area"),
+    )
+    # from here on one row for each hour that holds a move
+    order = Window.partitionBy().orderBy("h")
+    after = F.sum("moved").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    known = hours.select("*", after.alias("after"), F.lead("h").over(order).alias("next"))
+    before = F.col("after") - F.col("moved")
+    at_start = F.when(F.col("first") > F.col("h"), F.struct(before.alias("lights"), (-F.col("h")).alias("since")))
+    moving = known.select("h", F.greatest("peak", at_start).alias("peak"), (before * HOUR_MICROS + F.col("area")).alias("on_us"))
+    quiet = known.where((F.col("after") > 0) & (F.col("next") > F.col("h") + HOUR_MICROS))
+    quiet = quiet.select("after", F.explode(F.sequence(F.col("h") + HOUR_MICROS, F.col("next") - HOUR_MICROS, F.lit(HOUR_MICROS))).alias("h"))
+    quiet = quiet.select("h", F.struct(F.col("after").alias("lights"), (-F.col("h")).alias("since")).alias("peak"), (F.col("after") * HOUR_MICROS).alias("on_us"))
+    found = moving.union(quiet).where("peak.lights > 0")
+    since = F.timestamp_micros(-F.col("peak.since")).alias("peak_from")
+    return found.select(F.timestamp_micros("h").alias("hour"), F.col("peak.lights").alias("peak_lights"), since, "on_us")
+
+
+def hourly_load_curve(spark: SparkSession, root: str, slice_width: int | None = None) -> DataFrame:
+    """How many lights were ON at once in each hour, and their ON time, to size the supply and choose tariffs."""
+    commands = read_commands(spark, root)
+    return load_curve(closed_periods(commands, slice_width), keyed.time_width_for(commands, "issued_at"))
+
+
 FLAPPING_LIGHTS_SQL = """
 WITH c AS (
   SELECT DISTINCT seq, light_id, action, issued_at FROM light_commands WHERE action IN ('TURN_ON', 'TURN_OFF')

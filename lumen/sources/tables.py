@@ -27,10 +27,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(there) and fs.getFileStatus(there).isDirectory())
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in a folder, Spark's hidden files left out; nothing if there is no folder."""
+    there, fs = _file_system(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(there)] if fs.exists(there) else []
+    return [name for name in names if name[0] not in "._"]
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """True when the folder holds anything but Spark's hidden files."""
-    there, fs = _file_system(spark, path)
-    return bool(fs.exists(there)) and any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(there))
+    return bool(child_names(spark, path))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
