@@ -141,11 +141,16 @@ def load_curve(periods: DataFrame, slice_micros: int | None = None) -> DataFrame
     known = hours.select("*", after.alias("after"), F.lead("h").over(order).alias("next"))
     before = F.col("after") - F.col("moved")
     at_start = F.when(F.col("first") > F.col("h"), F.struct(before.alias("lights"), (-F.col("h")).alias("since")))
-    moving = known.select("h", F.greatest("peak", at_start).alias("peak"), (before * HOUR_MICROS + F.col("area")).alias("on_us"))
-    quiet = known.where((F.col("after") > 0) & (F.col("next") > F.col("h") + HOUR_MICROS))
-    quiet = quiet.select("after", F.explode(F.sequence(F.col("h") + HOUR_MICROS, F.col("next") - HOUR_MICROS, F.lit(HOUR_MICROS))).alias("h"))
-    quiet = quiet.select("h", F.struct(F.col("after").alias("lights"), (-F.col("h")).alias("since")).alias("peak"), (F.col("after") * HOUR_MICROS).alias("on_us"))
-    found = moving.union(quiet).where("peak.lights > 0")
+    # and, while lights stay ON, one for each hour up to the next of those
+    last = F.when(F.col("after") > 0, F.col("next") - HOUR_MICROS).otherwise(F.col("h"))
+    every = known.select("*", at_start.alias("at_start"), F.explode(F.sequence("h", last, F.lit(HOUR_MICROS))).alias("hour"))
+    moving = F.col("hour") == F.col("h")
+    steady = F.struct(F.col("after").alias("lights"), (-F.col("hour")).alias("since"))
+    found = every.select(
+        F.col("hour").alias("h"),
+        F.when(moving, F.greatest("peak", "at_start")).otherwise(steady).alias("peak"),
+        F.when(moving, before * HOUR_MICROS + F.col("area")).otherwise(F.col("after") * HOUR_MICROS).alias("on_us"),
+    ).where("peak.lights > 0")
     since = F.timestamp_micros(-F.col("peak.since")).alias("peak_from")
     return found.select(F.timestamp_micros("h").alias("hour"), F.col("peak.lights").alias("peak_lights"), since, "on_us")
 
