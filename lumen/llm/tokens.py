@@ -18,8 +18,8 @@ import pyarrow as pa
 
 from lumen.llm.words import Words, read_words
 
-#: Slots of the table of known pieces, which a newer piece may take over (about 25 MB).
-SLOTS_BITS = 21
+#: Slots of the table of known pieces, which a newer piece may take over (about 50 MB).
+SLOTS_BITS = 22
 #: The known pieces' ids are forgotten together when there are so many.
 KEPT_IDS = 20_000_000
 #: Byte-level vocabularies write a byte that has no printable character as 256 plus its rank among those.
