@@ -105,5 +105,5 @@ def standing_commands(spark: SparkSession, log: str) -> DataFrame:
 def auto_off_timer(spark: SparkSession, root: str, limit_micros: int = 12 * HOUR_MICROS) -> DataFrame:
     """A TURN_OFF for each light left on for too long without a further command, as a continuous job."""
     base = work_dir(spark, "auto_off_timer")
-    auto_off_job(spark, jobs.table_stream(spark, root, "light_messages"), f"{base}/commands", f"{base}/checkpoint", limit_micros)
+    auto_off_job(spark, jobs.stored_table_stream(spark, root, "light_messages"), f"{base}/commands", f"{base}/checkpoint", limit_micros)
     return standing_commands(spark, f"{base}/commands")

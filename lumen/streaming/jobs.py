@@ -22,24 +22,37 @@ from lumen.schemas import TABLES
 from lumen.sources.sinks import write_once
 from lumen.sources.tables import exists, is_folder, table_path
 
+BATCH_BYTES = 1 << 30  #: what a micro-batch takes of a stored table
+
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the parquet files of table ``name`` found in ``folder``.
 
     A table is one file or several (``<name>*.parquet``), or a folder ``<name>.parquet`` of part
-    files.  Files are taken oldest first, at most ``max_files_per_trigger`` per micro-batch.
+    files.  Files are taken oldest first, at most ``max_files_per_trigger`` per micro-batch, or
+    as many as ``max_bytes_per_trigger`` allows (Spark takes only one of the two limits).
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     table = table_path(folder, name)
     if is_folder(spark, table):
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
+def stored_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream a table that is already there, in micro-batches of ``BATCH_BYTES``.
+
+    A micro-batch has costs besides its rows.  They are paid for each gigabyte, not for each file.
+    """
+    return table_stream(spark, folder, name, None, BATCH_BYTES)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Process everything available now, then stop; resumes from ``checkpoint`` on the next run."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)

@@ -21,6 +21,7 @@ from lumen.plans import commands as C
 from lumen.plans import counter as K
 from lumen.plans import messages as M
 from lumen.plans import streams as S
+from lumen.plans import timers
 from lumen.sources.tables import read_counter_ticks, read_messages
 from lumen.streaming import jobs, landing, processors
 from lumen.streaming.processors import KeyedProcessor, LightStateMachine, emitted_rows, run_batch, run_stream, stored_states
@@ -249,6 +250,21 @@ def test_streams_read_tables_that_are_folders(spark, sf_tiny, tmp_path):
         assert rows(stream(spark, str(tmp_path)), want.columns) == rows(want, want.columns)
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (timers.auto_off_timer, "light_messages"),
+    ],
+)
+def test_many_small_files_are_one_batch(spark, sf_tiny, tmp_path, monkeypatch, job, table):
+    spark.read.parquet(f"{sf_tiny}/{table}.parquet").repartition(5).write.parquet(str(tmp_path / f"{table}.parquet"))
+    queries, run = [], jobs.run_available
+    monkeypatch.setattr(jobs, "run_available", lambda *args: queries.append(run(*args)))
+    found, want = job(spark, str(tmp_path)), job(spark, sf_tiny)
+    assert rows(found, found.columns) == rows(want, want.columns)
+    assert [len([p for p in q.recentProgress if p.numInputRows]) for q in queries] == [1, 1]
+
+
 def test_counter_resume_across_restarts(spark, sf_small, tmp_path):
     table = pq.read_table(f"{sf_small}/counter_ticks.parquet")
     parts = list(np.array_split(np.random.default_rng(3).permutation(len(table)), 3))
