@@ -276,7 +276,7 @@ def key_counts_job(spark: SparkSession, source: DataFrame, changelog: str, check
 def key_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Continuously updated count of valid commands per light from the topic."""
     base = work_dir(spark, "key_counts_stream")
-    key_counts_job(spark, messages_stream(spark, root), f"{base}/changelog", f"{base}/checkpoint")
+    key_counts_job(spark, jobs.stored_table_stream(spark, root, "light_messages"), f"{base}/changelog", f"{base}/checkpoint")
     return jobs.latest_per_key(spark, f"{base}/changelog", ["light_id"], ["commands"])
 
 

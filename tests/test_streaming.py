@@ -254,6 +254,7 @@ def test_streams_read_tables_that_are_folders(spark, sf_tiny, tmp_path):
     "job, table",
     [
         (timers.auto_off_timer, "light_messages"),
+        (S.key_counts_stream, "light_messages"),
     ],
 )
 def test_many_small_files_are_one_batch(spark, sf_tiny, tmp_path, monkeypatch, job, table):
