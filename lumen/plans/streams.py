@@ -294,7 +294,7 @@ def quarantine_job(spark: SparkSession, source: DataFrame, quarantine: str, pass
 def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Invalid topic records set aside with their reason, continuously."""
     base = work_dir(spark, "quarantine_bad_payloads")
-    quarantine_job(spark, messages_stream(spark, root), f"{base}/quarantine", f"{base}/valid", f"{base}/checkpoint")
+    quarantine_job(spark, jobs.stored_table_stream(spark, root, "light_messages"), f"{base}/quarantine", f"{base}/valid", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/quarantine").drop("batch_id")
 
 
