@@ -337,7 +337,7 @@ def ticks_per_minute_job(spark: SparkSession, source: DataFrame, changelog: str,
 def counter_ticks_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
     """Emissions per reader and minute, computed as a continuous job."""
     base = work_dir(spark, "counter_ticks_per_minute_stream")
-    source = jobs.table_stream(spark, root, "counter_ticks")
+    source = jobs.stored_table_stream(spark, root, "counter_ticks")
     ticks_per_minute_job(spark, source, f"{base}/changelog", f"{base}/checkpoint")
     return jobs.latest_per_key(spark, f"{base}/changelog", ["reader", "window_start"], ["ticks"])
 

@@ -256,6 +256,7 @@ def test_streams_read_tables_that_are_folders(spark, sf_tiny, tmp_path):
         (timers.auto_off_timer, "light_messages"),
         (S.key_counts_stream, "light_messages"),
         (S.quarantine_bad_payloads, "light_messages"),
+        (S.counter_ticks_per_minute_stream, "counter_ticks"),
     ],
 )
 def test_many_small_files_are_one_batch(spark, sf_tiny, tmp_path, monkeypatch, job, table):
