@@ -242,7 +242,7 @@ def counting_relay(spark: SparkSession, root: str) -> DataFrame:
 def light_state_from_messages_stream(spark: SparkSession, root: str) -> DataFrame:
     """The per-light on/off trace over the records that a continuous job has landed."""
     base = work_dir(spark, "light_state_from_messages_stream")
-    _land(messages_stream(spark, root), f"{base}/records", f"{base}/checkpoint", _set_aside(f"{base}/quarantine"))
+    _land(jobs.stored_table_stream(spark, root, "light_messages"), f"{base}/records", f"{base}/checkpoint", _set_aside(f"{base}/quarantine"))
     trace = M.trace_records(landed_valid(spark, f"{base}/records"))
     return trace.select(*M.RECORD_ID, "timestamp", "light_id", "action", "prev_state", "state", "changed", "running_count")
 

@@ -257,6 +257,7 @@ def test_streams_read_tables_that_are_folders(spark, sf_tiny, tmp_path):
         (S.key_counts_stream, "light_messages"),
         (S.quarantine_bad_payloads, "light_messages"),
         (S.counter_ticks_per_minute_stream, "counter_ticks"),
+        (S.light_state_from_messages_stream, "light_messages"),
     ],
 )
 def test_many_small_files_are_one_batch(spark, sf_tiny, tmp_path, monkeypatch, job, table):
