@@ -31,6 +31,18 @@ SLICE = "_slice"
 TARGET_SLICE_ROWS = 1 << 20
 MAX_SLICES = 4096
 
+TASK_ROWS = 1 << 18  #: rows that one task gets of a large table
+
+
+def spread(df: DataFrame, rows: int, *columns: str, by_range: bool = False) -> DataFrame:
+    """Partition ``df``, which has about ``rows`` rows, by ``columns``, so that a larger table gives more tasks, not larger ones.
+
+    Tables that need no more tasks than there are cores are left to Spark's own settings.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    deal = df.repartitionByRange if by_range else df.repartition
+    return deal(tasks, *columns) if tasks > df.sparkSession.sparkContext.defaultParallelism else deal(*columns)
+
 
 def seq_slice(seq: Column | str, width: int) -> Column:
     """Order-preserving bucket of a seq value: at most ``width`` seqs per bucket."""
@@ -53,14 +65,15 @@ def _keys(key: str | Sequence[str] | None) -> list[str]:
     return [] if key is None else [key] if isinstance(key, str) else list(key)
 
 
-def cluster(df: DataFrame, key: str | Sequence[str] | None, slice_expr: Column) -> DataFrame:
+def cluster(df: DataFrame, key: str | Sequence[str] | None, slice_expr: Column, rows: int = 0) -> DataFrame:
     """Add the slice column and hash-cluster rows by ``(key, slice)``: the trace's one shuffle.
 
     The slice is made non-nullable so that both branches of ``ordered_trace`` keep
     identical plans below this exchange and Spark reuses it instead of shuffling twice.
+    ``rows`` tells how large the table is (see ``spread``).
     """
     keys = _keys(key)
-    return df.withColumn(SLICE, F.coalesce(slice_expr, F.lit(0).cast("long"))).repartition(*keys, SLICE)
+    return spread(df.withColumn(SLICE, F.coalesce(slice_expr, F.lit(0).cast("long"))), rows, *keys, SLICE)
 
 
 def _reading_all(groups: GroupedData, columns: Sequence[str], *aggs: Column) -> DataFrame:
@@ -165,6 +178,7 @@ def running_position(
     order: Sequence[str],
     identity: Sequence[str] | None,
     slice_expr: Column,
+    rows: int = 0,
 ) -> DataFrame:
     """1-based position of each distinct row within its key (or the whole table), in ``order``.
 
@@ -174,7 +188,7 @@ def running_position(
     numbered inside each slice and offset by the counts of earlier slices.  Only
     the per-slice counts ever meet in one task.
     """
-    return ordered_trace(cluster(df, key, slice_expr), key, order, identity, None)
+    return ordered_trace(cluster(df, key, slice_expr, rows), key, order, identity, None)
 
 
 def key_totals(df: DataFrame, key: str, identity: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
@@ -207,6 +221,7 @@ def running_max_before(
     identity: Sequence[str],
     slice_expr: Column,
     out: str = "max_before",
+    rows: int = 0,
 ) -> DataFrame:
     """For each distinct row, the greatest ``value`` among rows of its key with a lower ``order``.
 
@@ -217,7 +232,7 @@ def running_max_before(
     task.  Nulls in ``value`` are ignored; rows sharing ``identity`` are copies.
     """
     keys = _keys(key)
-    clustered = cluster(df, keys, slice_expr)
+    clustered = cluster(df, keys, slice_expr, rows)
     distinct = clustered.dropDuplicates([*keys, SLICE, *identity])
     w_local = Window.partitionBy(*keys, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = distinct.withColumn("_m_local", F.max(value).over(w_local))

@@ -296,9 +296,9 @@ def late_messages(spark: SparkSession, root: str, offset_slice: int | None = Non
     topic, so offsets are cut into slices whose maxima are prefix-combined.
     """
     recs = read_messages(spark, root).select(*RECORD_ID, "timestamp")
-    offset_slice = offset_slice or keyed.width_for(recs, F.col("offset"))
+    offset_slice = offset_slice or keyed.width_for(recs, F.col("offset"), keyed.TASK_ROWS)
     m = keyed.running_max_before(
-        recs, ["topic", "partition"], "offset", "timestamp", ["offset"], keyed.seq_slice("offset", offset_slice), "_m"
+        recs, ["topic", "partition"], "offset", "timestamp", ["offset"], keyed.seq_slice("offset", offset_slice), "_m", recs.count()
     )
     return m.filter(F.col("timestamp") < F.col("_m")).select(
         *RECORD_ID, "timestamp", (F.unix_micros("_m") - F.unix_micros("timestamp")).alias("lateness_us")
