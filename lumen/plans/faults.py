@@ -84,7 +84,7 @@ def conflicts(commands: DataFrame, messages: DataFrame, within_micros: int = MIN
     seen_later = width - F.pmod("at", F.lit(width)) <= within_micros
     slices = F.when(seen_later, F.array(own, own + 1)).otherwise(F.array(own))
     placed = both.select("*", F.posexplode(slices).alias("again", keyed.SLICE))
-    once = keyed.cluster(placed, "light_id", F.col(keyed.SLICE)).distinct()
+    once = keyed.cluster(placed, "light_id", F.col(keyed.SLICE), times.count()).distinct()
 
     order = Window.partitionBy("light_id", keyed.SLICE).orderBy("at", F.col("seq").isNull(), "seq", "partition", "offset", "topic")
     row = F.struct("at", "on", *nothing)

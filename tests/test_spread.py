@@ -7,7 +7,7 @@ import re
 import pytest
 
 from lumen.operators import keyed
-from lumen.plans import messages
+from lumen.plans import faults, messages
 
 
 @pytest.fixture()
@@ -19,6 +19,7 @@ def small_tasks(spark, monkeypatch):
     "job",
     [
         messages.late_messages,
+        faults.channel_conflicts,
     ],
 )
 def test_shuffles_follow_the_rows(spark, sf_tiny, small_tasks, capsys, job):
