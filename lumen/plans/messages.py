@@ -171,9 +171,9 @@ def rekeyed(messages: DataFrame, partitions: int | None = None) -> DataFrame:
         partitions = messages.select("topic", "partition").distinct().count()
     valid = valid_records(messages).select(*RECORD_ID, "timestamp", "light_id", "action")
     target = F.pmod(F.xxhash64("light_id"), F.lit(max(partitions, 1))).cast("int")
-    width = keyed.time_width_for(messages, "timestamp")
+    width = keyed.time_width_for(messages, "timestamp", keyed.TASK_ROWS)
     placed = keyed.running_position(
-        valid.withColumn("target_partition", target), "target_partition", LIGHT_ORDER, RECORD_ID, keyed.time_slice("timestamp", width)
+        valid.withColumn("target_partition", target), "target_partition", LIGHT_ORDER, RECORD_ID, keyed.time_slice("timestamp", width), messages.count()
     )
     key, value = F.encode("light_id", "UTF-8").alias("key"), P.encode_event("light_id", "action").alias("value")
     return placed.select(*RECORD_ID, key, value, "target_partition", (F.col("running_count") - 1).alias("target_offset"))
@@ -182,8 +182,8 @@ def rekeyed(messages: DataFrame, partitions: int | None = None) -> DataFrame:
 def rekey_topic(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Republish the topic keyed by light, so that one partition holds all of a light's commands, in order."""
     folder = f"{work_dir(spark, 'rekey_topic')}/topic"
-    records = rekeyed(read_messages(spark, root), partitions)
-    in_order = records.repartitionByRange("target_partition", "target_offset")
+    messages = read_messages(spark, root)
+    in_order = keyed.spread(rekeyed(messages, partitions), messages.count(), "target_partition", "target_offset", by_range=True)
     write_once(in_order.sortWithinPartitions("target_partition", "target_offset"), folder)
     return spark.read.parquet(folder)
 

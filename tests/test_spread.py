@@ -26,3 +26,8 @@ def test_shuffles_follow_the_rows(spark, sf_tiny, small_tasks, capsys, job):
     job(spark, sf_tiny).explain()
     tasks = re.findall(r"partitioning\(.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert tasks and min(map(int, tasks)) >= 30
+
+
+@pytest.mark.parametrize("job", [messages.rekey_topic])
+def test_written_tables_follow_the_rows(spark, sf_tiny, small_tasks, job):
+    assert len(job(spark, sf_tiny).inputFiles()) >= 25
