@@ -9,8 +9,6 @@ sources, sinks and checkpoints for use on live streams and topics.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -368,9 +366,7 @@ def hello_world(spark: SparkSession, root: str) -> DataFrame:
 def text_lines_to_console(spark: SparkSession, root: str) -> DataFrame:
     """Print every stored line untruncated in line_id order; returns the printed lines."""
     lines = X.text_lines_to_console(spark, root)
-    for row in lines.toLocalIterator(prefetchPartitions=True):
-        sys.stdout.write(f"{row['line_id']}\t{row['text']}\n")
-    sys.stdout.flush()
+    print_rows(lines.select("line_id", "text"))
     return lines
 
 

@@ -8,12 +8,18 @@ truncation).
 
 from __future__ import annotations
 
+import pickle
 import sys
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import TextIO
 
+from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import TimestampType
 
 from lumen.sources.tables import has_files
 
@@ -24,6 +30,17 @@ def format_row(row, columns: list[str]) -> str:
     return "\t".join("" if v is None else str(v) for v in row)
 
 
+def packed_rows(df: DataFrame) -> RDD[bytes]:
+    """The rows in compressed pieces, column by column; timestamps as microseconds, which no time zone changes."""
+    plain = df.select(*[F.unix_micros(f"`{f.name}`") if isinstance(f.dataType, TimestampType) else F.col(f"`{f.name}`") for f in df.schema])
+
+    def pack(rows: Iterator) -> Iterator[bytes]:
+        while piece := list(islice(rows, 10_000)):
+            yield zlib.compress(pickle.dumps(list(zip(*piece))))
+
+    return plain.rdd.mapPartitions(pack)
+
+
 def print_rows(df: DataFrame, out: TextIO | None = None) -> int:
     """Print every row of ``df`` in full, in the DataFrame's order; returns the row count.
 
@@ -32,10 +49,12 @@ def print_rows(df: DataFrame, out: TextIO | None = None) -> int:
     """
     out = out or sys.stdout
     n = 0
-    cols = df.columns
-    for row in df.toLocalIterator(prefetchPartitions=True):
-        out.write(format_row(row, cols) + "\n")
-        n += 1
+    cols, types = df.columns, [f.dataType for f in df.schema]
+    for piece in packed_rows(df).toLocalIterator(prefetchPartitions=True):
+        values = pickle.loads(zlib.decompress(piece))
+        for row in zip(*[map(t.fromInternal, v) if isinstance(t, TimestampType) else v for t, v in zip(types, values)]):
+            out.write(format_row(row, cols) + "\n")
+            n += 1
     out.flush()
     return n
 

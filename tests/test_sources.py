@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lumen.sources import kafka
 from lumen.sources.counter import counter_stream
 from lumen.sources.literal import literal_table, stamp_ingest
-from lumen.sources.sinks import print_rows, run_without_sink
+from lumen.sources.sinks import packed_rows, print_rows, run_without_sink
 from lumen.streaming import jobs
 
 
@@ -33,6 +33,14 @@ def test_print_rows_prints_everything_untruncated(spark):
     assert lines[0] == long_text and len(lines) == 31
 
 
+def test_rows_to_print_travel_compressed(spark):
+    ticks = spark.range(20_000).select("id", F.timestamp_micros(F.col("id") * 1_000_037).alias("at"))
+    out = io.StringIO()
+    assert print_rows(ticks, out) == 20_000
+    assert out.getvalue().splitlines() == [f"{r.id}\t{r.at}" for r in ticks.collect()]
+    assert sum(map(len, packed_rows(ticks).collect())) < 10 * 20_000
+
+
 def test_run_without_sink_evaluates(spark):
     run_without_sink(literal_table(spark, ["a"]).withColumn("n", F.length("value")))
 
