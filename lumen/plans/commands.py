@@ -29,7 +29,7 @@ def valid_commands(commands: DataFrame) -> DataFrame:
 def clustered_commands(commands: DataFrame, slice_width: int | None = None) -> DataFrame:
     """Valid commands clustered by (light_id, seq slice); the width suits the table unless given."""
     slice_width = slice_width or keyed.width_for(commands, F.col("seq"))
-    return keyed.cluster(valid_commands(commands), "light_id", keyed.seq_slice("seq", slice_width))
+    return keyed.cluster(valid_commands(commands), "light_id", keyed.seq_slice("seq", slice_width), commands.count())
 
 
 def trace_commands(

@@ -56,7 +56,8 @@ def stale_command_overrides(spark: SparkSession, root: str, slice_width: int | N
     judged = known.select("light_id", keyed.SLICE, "seq", wanted.alias("wanted"), (wanted == fsm.is_on("action")).alias("right"))
     right = F.col("right").cast("long")
     numbered = keyed.running(judged, "light_id", ["seq"], sums={"rights": right})
-    runs = numbered.groupBy("light_id", (F.col("rights") - right).alias("run")).agg(
+    grouped = keyed.spread(numbered.withColumn("run", F.col("rights") - right), commands.count(), "light_id", "run")
+    runs = grouped.groupBy("light_id", "run").agg(
         F.min(F.when(~F.col("right"), F.col("seq"))).alias("from_seq"),
         F.max(F.when(F.col("right"), F.col("seq"))).alias("until_seq"),
         F.max(F.when(~F.col("right"), F.col("wanted"))).alias("wanted"),
