@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lumen.functions import fsm
+from lumen.operators import keyed
 from lumen.sources.sinks import write_once
 from lumen.streaming import jobs
 
@@ -144,7 +145,7 @@ def run_batch(df: DataFrame, proc: KeyedProcessor) -> DataFrame:
     """Apply ``proc`` to a table, from the initial state of each key."""
     ship_by_value()
     columns = list(proc.input_columns) or df.columns
-    ordered = _in_micros(df.select(*columns)).repartition(*proc.key).sortWithinPartitions(*proc.key, *proc.order)
+    ordered = keyed.spread(_in_micros(df.select(*columns)), df.count(), *proc.key).sortWithinPartitions(*proc.key, *proc.order)
     return _from_micros(ordered.mapInArrow(_runner(proc, columns), _wire_schema(proc.output_schema)), proc.output_schema)
 
 
@@ -175,7 +176,7 @@ def run_stream(source: DataFrame, proc: KeyedProcessor, out: str, checkpoint: st
         same = [states[c].eqNullSafe(moved[c]) for c in key_names]
         known = states.join(moved, same, "left_semi").withColumnsRenamed(dict(zip(key_names, proc.key)))
         both = events.withColumn("_stored", F.lit(False)).unionByName(known.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
-        ordered = both.repartition(*proc.key).sortWithinPartitions(*proc.key, F.desc("_stored"), *proc.order)
+        ordered = keyed.spread(both, batch.count(), *proc.key).sortWithinPartitions(*proc.key, F.desc("_stored"), *proc.order)
         found = ordered.mapInArrow(_runner(proc, columns), schema)
         if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
             found = found.unionByName(states.join(moved, same, "left_anti").withColumn("part", F.lit("states")), allowMissingColumns=True)
