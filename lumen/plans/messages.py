@@ -85,7 +85,7 @@ def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: st
 
     Rerunning on the same input appends nothing, so the table stays one row per record.
     """
-    incoming = messages.dropDuplicates(RECORD_ID)
+    incoming = keyed.spread(messages, messages.count(), *RECORD_ID).dropDuplicates(RECORD_ID)
     if exists(spark, table_path):
         existing = spark.read.schema(MESSAGES).parquet(table_path)
         incoming = incoming.join(existing.select(*RECORD_ID), RECORD_ID, "left_anti")

@@ -29,6 +29,6 @@ def test_shuffles_follow_the_rows(spark, sf_tiny, small_tasks, capsys, job):
     assert tasks and min(map(int, tasks)) >= 30
 
 
-@pytest.mark.parametrize("job", [messages.rekey_topic, streams.keyed_stateful_flat_map])
+@pytest.mark.parametrize("job", [messages.ingest_light_messages, messages.rekey_topic, streams.keyed_stateful_flat_map])
 def test_written_tables_follow_the_rows(spark, sf_tiny, small_tasks, job):
     assert len(job(spark, sf_tiny).inputFiles()) >= 25
