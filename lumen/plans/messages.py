@@ -37,29 +37,32 @@ def valid_records(messages: DataFrame) -> DataFrame:
     return with_decoded(messages).filter(F.col("error").isNull()).drop("error")
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record id.
+def distinct_records(df: DataFrame, rows: int = 0) -> DataFrame:
+    """One row per record id, of a table of about ``rows`` rows.
 
     Copies of a record are equal in every column, so for the narrow projections
     the jobs use (record id plus values derived from the record) ``distinct()``
     gives the same rows as de-duplicating on the id, and plans as a hash
-    aggregate with no per-row buffers.
+    aggregate with no per-row buffers.  Copies are few, so tasks don't look for
+    them before the shuffle, where they would hold all rows of a file.
     """
-    return df.distinct()
+    return keyed.spread(df, rows, *RECORD_ID).distinct()
 
 
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct record decoded into a light command, with a validity flag."""
-    d = with_decoded(read_messages(spark, root)).select(*RECORD_ID, "error", "light_id", "action")
-    return distinct_records(d).select(
+    messages = read_messages(spark, root)
+    d = with_decoded(messages).select(*RECORD_ID, "error", "light_id", "action")
+    return distinct_records(d, messages.count()).select(
         *RECORD_ID, F.col("error").isNull().alias("valid"), "light_id", "action"
     )
 
 
 def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct record with the first reason its payload is rejected (null when valid)."""
-    d = with_decoded(read_messages(spark, root).select(*RECORD_ID, "value")).select(*RECORD_ID, "error")
-    return distinct_records(d)
+    messages = read_messages(spark, root)
+    d = with_decoded(messages.select(*RECORD_ID, "value")).select(*RECORD_ID, "error")
+    return distinct_records(d, messages.count())
 
 
 def payload_error_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +123,7 @@ def _sorted_out(messages: DataFrame, folder: str) -> DataFrame:
     """
     bad = F.col("error").isNotNull()
     decoded = with_decoded(messages.select(*RECORD_ID, "timestamp", "value")).withColumn("value", F.when(bad, F.col("value")))
-    write_once(distinct_records(decoded), f"{folder}/records")
+    write_once(distinct_records(decoded, messages.count()), f"{folder}/records")
     records = messages.sparkSession.read.parquet(f"{folder}/records")
     write_once(records.where(bad).select(*RECORD_ID, "timestamp", "value", "error"), f"{folder}/quarantine")
     return records.where(~bad)

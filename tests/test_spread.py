@@ -21,6 +21,7 @@ def small_tasks(spark, monkeypatch):
         messages.late_messages,
         faults.channel_conflicts,
         faults.stale_command_overrides,
+        messages.decode_payloads,
     ],
 )
 def test_shuffles_follow_the_rows(spark, sf_tiny, small_tasks, capsys, job):
