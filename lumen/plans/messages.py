@@ -220,16 +220,17 @@ def current_state_from_messages(spark: SparkSession, root: str) -> DataFrame:
     return t.select("light_id", fsm.state_from_code("_last_value").alias("state"), F.col("_count").alias("records"))
 
 
-def light_record_counts(valid: DataFrame) -> DataFrame:
+def light_record_counts(valid: DataFrame, rows: int = 0) -> DataFrame:
     """Valid distinct records per light (copies removed on the record id first)."""
-    return distinct_records(valid.select("light_id", *RECORD_ID)).groupBy("light_id").agg(
+    return distinct_records(valid.select("light_id", *RECORD_ID), rows).groupBy("light_id").agg(
         F.count(F.lit(1)).alias("commands")
     )
 
 
 def message_counts_per_light(spark: SparkSession, root: str) -> DataFrame:
     """The relay's stored count: valid distinct records per light over the whole topic."""
-    return light_record_counts(valid_records(read_messages(spark, root)))
+    messages = read_messages(spark, root)
+    return light_record_counts(valid_records(messages), messages.count())
 
 
 DUPLICATE_DELIVERIES_SQL = """
@@ -310,7 +311,8 @@ def late_messages(spark: SparkSession, root: str, offset_slice: int | None = Non
 
 def lights_across_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Lights whose valid records lie in two or more topic partitions."""
-    v = distinct_records(valid_records(read_messages(spark, root)).select("light_id", *RECORD_ID))
+    messages = read_messages(spark, root)
+    v = distinct_records(valid_records(messages).select("light_id", *RECORD_ID), messages.count())
     per_part = v.groupBy("light_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_part.groupBy("light_id")

@@ -22,6 +22,7 @@ def small_tasks(spark, monkeypatch):
         faults.channel_conflicts,
         faults.stale_command_overrides,
         messages.decode_payloads,
+        messages.lights_across_partitions,
     ],
 )
 def test_shuffles_follow_the_rows(spark, sf_tiny, small_tasks, capsys, job):
