@@ -29,6 +29,7 @@ from lumen.llm.words import BLANK_SEPARATED, list_array, mix, read_words, shingl
 from lumen.session import work_dir
 
 MOST_SHARED = 8  #: tokens that a pair must share at most before it is verified
+SLICE_BYTES = 1 << 18  #: of texts whose shingles are sorted together, in several arrays with a number for each
 VERIFYING = 0.3  #: weight of the pairs to verify against the rows of shared tokens; few pairs are left to verify
 
 
@@ -46,7 +47,7 @@ class Likeness:
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of the texts: distinct shingles by text, then value; each one's text; each text's number."""
-    for w in read_words(texts, BLANK_SEPARATED, lower=True):
+    for w in read_words(texts, BLANK_SEPARATED, lower=True, slice_bytes=SLICE_BYTES):
         values, begins = shingles(w.hashes(), w.first, size, short_as_one=True)
         text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
         order = np.lexsort((values, text))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,8 @@ SLOTS_BITS = 22
 KEPT_IDS = 20_000_000
 #: Byte-level vocabularies write a byte that has no printable character as 256 plus its rank among those.
 _BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+#: A slice has a piece for every few bytes, and several arrays with a number for each piece.
+SLICE_BYTES = 1 << 18
 _ANY = np.ones(256, dtype=bool)
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -103,7 +104,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For slices of the column: first text's position, all ids in order (uint32), each text's number of ids."""
-        for w in (_pieces(w, self.special) for w in read_words(texts, _ANY)):
+        for w in (_pieces(w, self.special) for w in read_words(texts, _ANY, slice_bytes=SLICE_BYTES)):
             if self.n_ids > KEPT_IDS:
                 self._clear()
             keys = w.hashes() | np.uint64(1)
@@ -122,9 +123,8 @@ class TextEncoder:
             yield w.low, ids, np.diff(after[w.first])
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder for each Python worker and tokenizer file."""
+    """A new encoder for one task: kept longer, its tables would take memory from the worker's next tasks."""
     return TextEncoder(path)
 
 

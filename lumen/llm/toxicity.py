@@ -48,8 +48,10 @@ def _spell(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     """Bytes of the chosen words, each closed by a blank, with their beginnings' hashes; first byte of each word."""
     size = np.minimum(words.end[at] - words.start[at], LONGEST_WORD) + 1
     begin = np.cumsum(size) - size
-    source = np.arange(size.sum()) + np.repeat(words.start[at] - begin, size)
-    text = words.data[np.minimum(source, len(words.data) - 1)].astype(np.uint64)
+    source = np.repeat(words.start[at] - begin, size)
+    source += np.arange(len(source))
+    text = words.data[np.minimum(source, len(words.data) - 1, out=source)]
+    del source
     text[begin + size - 1] = 0x20
     hashes, rolled, todo = np.zeros(len(text), np.uint64), np.zeros(len(at), np.uint64), np.arange(len(at))
     for place in range(LONGEST_WORD + 1):
@@ -59,21 +61,31 @@ def _spell(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return text, hashes, begin
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """The rank of each value among the distinct ones."""
+    return np.searchsorted(np.unique(values), values).astype(np.int32)
+
+
 def _shared_chance(text: np.ndarray) -> np.ndarray:
     """Probability of each byte after the few before it, by the number of distinct contexts that it continues."""
     chance = np.full(len(text), 1 / 256)
-    before = np.zeros(len(text), np.uint64)  # the last bytes before each byte, packed
+    before = np.zeros(len(text), np.uint32)  # the last bytes before each byte, packed
     for order in range(1, SHARED_ORDER + 1):
-        _, part = np.unique(before << np.uint64(8) | text, return_inverse=True)
-        _, context = np.unique(before, return_inverse=True)
-        reach = np.concatenate([np.full(order, 0x20, np.uint64), text[:-order]]) if order <= len(text) else np.full(len(text), 0x20, np.uint64)
-        longer = np.unique(part.astype(np.uint64) << np.uint64(8) | reach) >> np.uint64(8)
-        continued = np.bincount(longer.astype(np.int64), minlength=part.max() + 1)
-        _, once = np.unique(part, return_index=True)
-        total = np.bincount(context[once], continued[part[once]])
-        kinds = np.bincount(context[once])
-        chance = (np.maximum(continued[part] - DISCOUNT, 0) + DISCOUNT * kinds[context] * chance) / total[context]
-        before = before | reach << np.uint64(8 * (order - 1))
+        part, context = _numbered(before << np.uint32(8) | text), _numbered(before)
+        reach = np.full(len(text), 0x20, np.uint8)
+        reach[order:] = text[:-order]
+        longer = part.astype(np.uint64)
+        longer <<= np.uint64(8)
+        longer |= reach
+        continued = np.bincount((np.unique(longer) >> np.uint64(8)).astype(np.int64), minlength=part.max() + 1)
+        del longer
+        within = np.zeros(len(continued), np.int32)  # the context of each part
+        within[part] = context
+        total, kinds = np.bincount(within, continued), np.bincount(within)
+        chance *= (DISCOUNT * kinds)[context]
+        chance += np.maximum(continued - DISCOUNT, 0)[part]
+        chance /= total[context]
+        before |= reach.astype(np.uint32) << np.uint32(8 * (order - 1))
     return chance
 
 
@@ -97,28 +109,33 @@ class SpellingModel:
         if w is none or not len(w.start) or not counts.sum(axis=0).all():
             return none
         text, hashes, begin = _spell(w, np.arange(len(w.start)))
-        word = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(text))))
-        keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        parent = np.where(np.isin(first, begin), len(keys), which[first - 1])  # the last place is the empty beginning
-        chance = _shared_chance(text)[first]
-        place = first - begin[word[first]]
-        share, rest = np.zeros((2, len(keys))), np.zeros((2, len(keys)))
+        size = np.diff(np.append(begin, len(text)))
+        chance = _shared_chance(text)  # before the tables below take memory
+        keys, first = np.unique(hashes, return_index=True)
+        chance, which = chance[first], np.searchsorted(keys, hashes).astype(np.int32)
+        del text, hashes
+        place = first - begin[np.searchsorted(begin, first, "right") - 1]
+        parent = np.where(place == 0, len(keys), which[first - 1])  # the last place is the empty beginning
+        share, rest, seen = np.zeros((2, len(keys))), np.zeros((2, len(keys))), np.zeros(len(keys))
         for k in (0, 1):
-            number = np.bincount(which, counts[word, k].astype(float), minlength=len(keys))
+            number = np.bincount(which, np.repeat(counts[:, k].astype(float), size), minlength=len(keys))
+            seen += number
             total = np.append(number, counts[:, k].sum())
             kinds = np.bincount(parent, number > 0, minlength=len(keys) + 1)
             t = total[parent]
             share[k] = np.where(t > 0, (np.maximum(number - DISCOUNT, 0) + DISCOUNT * kinds[parent] * chance) / np.maximum(t, 1), chance)
             rest[k] = np.where(number > 0, DISCOUNT * kinds[:-1] / np.maximum(number, 1), 1)
         step = np.log(share[1] / share[0])
+        del share, which, chance, first, number, total, kinds, t
         evidence = np.zeros(len(keys) + 1)
         for p in range(LONGEST_WORD + 1):
             now = np.flatnonzero(place == p)
             evidence[now] = evidence[parent[now]] + step[now]
+        kept = seen >= least
+        rest = rest[:, kept]
         ends = (rest == 0).any(axis=0)  # a closed word doesn't go on
         unknown = np.where(ends, 0, np.log(np.where(ends, 1, rest[1]) / np.where(ends, 1, rest[0])))
-        kept = np.bincount(which, counts[word].sum(axis=1), minlength=len(keys)) >= least
-        return SpellingModel(keys[kept], evidence[:-1][kept].astype(np.float32), unknown[kept].astype(np.float32))
+        return SpellingModel(keys[kept], evidence[:-1][kept].astype(np.float32), unknown.astype(np.float32))
 
     def of_words(self, words: Words, at: np.ndarray) -> np.ndarray:
         """Evidence of the chosen words: that of the longest known beginning."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lumen.llm import decontamination, license_scan, toxicity
+from lumen.llm import decontamination, license_scan, packing, toxicity
 from lumen.llm.tokens import encoder, tokenizer_path
 
 
@@ -27,6 +27,20 @@ def test_special_tokens_get_the_ids_of_a_fresh_tokenizer():
     assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_workers_keep_no_token_tables_after_packing(spark, docs):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+
+    def kept(batches):
+        import gc
+
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "TextEncoder" for x in gc.get_objects())]})
+
+    assert packing.pack(docs, tokenizer_path()).count() > 0
+    assert {r["n"] for r in docs.select("doc_id").mapInArrow(kept, "n long").collect()} == {0}
+
+
 def test_short_items_are_found_wherever_they_stand(spark):
     rng = random.Random(3)
     words = lambda n: [f"{rng.choice('abcdefgh')}{rng.randrange(400)}" for _ in range(n)]
