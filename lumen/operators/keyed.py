custom_state_machine: commands are shuffled into blocks once

Symptom: the query shuffled many times its input. Finding the full blocks, composing them and walking them were three jobs, and each read, numbered and shuffled all commands again.
Evidence: on 3 million commands (27 MB), three stages of the same rows wrote 80 MB each, after three shuffles of 50 MB before them; 402 MB written and 553 MB read in all.
Fix: the levels of blocks are one plan without jobs in between, so Spark reuses the shuffled blocks. The scan under it removes copies with a grouping instead of dropDuplicates, of which Spark plans each use anew and so shares nothing computed from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1026 -> 649 s, shuffle 3.75 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.21 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4575 -> 2556 s, shuffle 21.93 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 1.25 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1051 -> 681 s, shuffle 3.60 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.20 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -123,7 +123,11 @@ def ordered_trace(
         events = clustered
     elif list(identity) == order[: len(identity)]:
         # De-duplicating sorts by the identity, which is the window's order: one sort serves both.
-        events = clustered.dropDuplicates([*keys, SLICE, *identity])
+        # This is dropDuplicates written out: Spark takes each use of that for a new computation, and
+        # would run the scan again for every branch that a caller builds on it.
+        groups = clustered.groupBy(*keys, SLICE, *identity)
+        firsts = [F.first(c).alias(c) for c in clustered.columns if c not in (*keys, SLICE, *identity)]
+        events = groups.agg(F.count(F.lit(1)).alias("_copies"), *firsts).select(clustered.columns)
     else:
         # Copies are equal in every column: a hash distinct, then the window's own sort.
         events = clustered.distinct()

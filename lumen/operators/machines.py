@@ -4,7 +4,8 @@ A machine is a start state and a table of transitions: ``{(state, action): next
 is then a map from states to states, and so is a stretch of events: its maps, composed.  A key's
 events are cut into blocks of ``BLOCK``; the blocks' maps give the state at each block's start, and
 each block is then walked from there.  The blocks are themselves a sequence of maps, which is cut
-and walked in the same way, so no task meets more than a block of a key, however busy it is.
+and walked in the same way, ``LEVELS`` deep, so no task meets more than a block of a busy key.  All
+levels are one plan: Spark shuffles the events into blocks once, to compose them and to walk them.
 
 States are written as single characters and maps as strings, one character for each state, which
 SQL's ``translate`` applies and composes.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 1024
+LEVELS = 3  #: the last one takes a key's rest whole, which is a row for each million events
 _FIRST = 0x21  #: the character of the first state
 
 
@@ -56,20 +58,20 @@ def _apply(effect: Column, states: Column, machine: Machine) -> Column:
     return F.call_function("translate", states, F.lit(machine.codes), effect)
 
 
-def _walk(rows: DataFrame, key: str, machine: Machine) -> DataFrame:
+def _walk(rows: DataFrame, key: str, machine: Machine, levels: int = LEVELS) -> DataFrame:
     """Add ``before`` and ``after``, the states around each row, by character.
 
     ``rows`` has the key, ``place`` (from 0 within the key, without gaps) and the row's ``effect``.
     """
     others = [c for c in rows.columns if c != key]
-    blocks = rows.groupBy(key, F.expr(f"place div {BLOCK}").alias("block"))
+    block = F.expr(f"place div {BLOCK}") if levels > 1 else F.lit(0)
+    blocks = rows.groupBy(key, block.alias("block"))
     blocks = blocks.agg(F.array_sort(F.collect_list(F.struct("place", *[c for c in others if c != "place"]))).alias("rows"))
-    full = blocks.where(F.size("rows") == BLOCK)
     entered = F.lit(machine.code(machine.start))
-    if not full.isEmpty():
+    if levels > 1:
         composed = F.aggregate("rows", F.lit(machine.codes), lambda done, r: _apply(r["effect"], done, machine))
-        checkpointed = full.select(key, F.col("block").alias("place"), composed.alias("effect")).checkpoint()  # a row for each full block
-        starts = _walk(checkpointed, key, machine).select(key, (F.col("place") + 1).alias("block"), F.col("after").alias("entered"))
+        full = blocks.where(F.size("rows") == BLOCK).select(key, F.col("block").alias("place"), composed.alias("effect"))
+        starts = _walk(full, key, machine, levels - 1).select(key, (F.col("place") + 1).alias("block"), F.col("after").alias("entered"))
         blocks = blocks.join(starts, [key, "block"], "left")
         entered = F.coalesce("entered", entered)
     path = F.aggregate("rows", entered, lambda done, r: F.concat(done, _apply(r["effect"], F.right(done, F.lit(1)), machine)))

@@ -51,6 +51,14 @@ def test_the_light_machine_as_a_table_gives_the_trace(spark, folder, request):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_copies_count_once_and_commands_without_a_light_or_action_are_left_out(spark, tmp_path):
+    on, off = fsm.TURN_ON, fsm.TURN_OFF
+    commands = [(1, "a", on), (1, "a", on), (2, None, on), (3, "a", None), (4, "", off), (5, "a", on)]
+    spark.createDataFrame(commands, "seq long, light_id string, action string").write.parquet(str(tmp_path / "light_commands.parquet"))
+    got = sorted(map(tuple, C.custom_state_machine(spark, str(tmp_path)).collect()))
+    assert got == [(1, "a", on, "UNKNOWN", "LOW", True), (4, "", off, "UNKNOWN", "OFF", True), (5, "a", on, "LOW", "HIGH", True)]
+
+
 def test_machines_must_be_whole():
     with pytest.raises(ValueError, match="missing"):
         Machine({("a", "x"): "b"}, "a")

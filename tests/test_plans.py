@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lumen.operators import keyed
+from lumen.operators import keyed, machines
 from lumen.plans import commands as C
 from lumen.plans import messages as M
 from lumen.plans import text as X
@@ -45,6 +45,22 @@ def test_scans_read_and_shuffle_the_table_once(spark, sf_tiny, job):
     assert sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in lines) == 1
 
 
+def test_a_custom_machine_shuffles_the_commands_into_blocks_once(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(machines, "BLOCK", 10)
+    commands = C.clustered_commands(C.read_commands(spark, sf_tiny).select("seq", "light_id", "action"), 500)
+    numbered = keyed.ordered_trace(commands, "light_id", ["seq"], ["seq"], None)
+    spark.sparkContext.setJobGroup("machine", "building the plan")
+    try:
+        traced = machines.run_machine(numbered, "light_id", F.col("running_count") - 1, F.col("action"), C.DIMMER)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("machine")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    lines = final_plan(traced).splitlines()
+    assert sum("FileScan parquet" in line for line in lines) == 1
+    assert sum("partial_collect_list" in line and "event" in line for line in lines) == 1
+    assert sum("ReusedExchange" in line for line in lines) >= 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_tiny):
     plan = C.light_state_trace(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(action, [TURN_OFF,TURN_ON])" in plan
