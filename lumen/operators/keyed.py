@@ -153,7 +153,11 @@ def ordered_trace(
     if state is not None:
         last_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
         summary_aggs.append(F.max_by("_on", last_key).alias("_last_on"))
-    summary = distinct.groupBy(*keys, SLICE).agg(*summary_aggs)
+    groups = distinct.groupBy(*keys, SLICE)
+    if identity is None:
+        summary = _reading_all(groups, [c for c in clustered.columns if c not in (*keys, SLICE)], *summary_aggs)
+    else:
+        summary = groups.agg(*summary_aggs)
     w_key = Window.partitionBy(*keys).orderBy(SLICE)
     cols = [
         *keys,
@@ -249,8 +253,8 @@ def running_max_before(
     return result.drop("_m_local", "_m_before", SLICE)
 
 
-def width_for(df: DataFrame, position: Column, target_rows: int = TARGET_SLICE_ROWS) -> int:
-    """A slice width for ``position`` (a seq, or microseconds) that suits the table's size.
+def width_and_rows(df: DataFrame, position: Column, target_rows: int = TARGET_SLICE_ROWS) -> tuple[int, int]:
+    """A slice width for ``position`` (a seq, or microseconds) that suits the table's size, and its number of rows.
 
     One aggregate over the position gives its span and row count.  A slice then holds about
     ``target_rows`` rows of all keys together, however sparse the positions are, and no more
@@ -259,8 +263,13 @@ def width_for(df: DataFrame, position: Column, target_rows: int = TARGET_SLICE_R
     """
     low, high, n = df.select(position.alias("_p")).agg(F.min("_p"), F.max("_p"), F.count("_p")).first()
     if not n:
-        return 1
-    return (high - low + 1) * max(target_rows, n // MAX_SLICES) // n + 1
+        return 1, 0
+    return (high - low + 1) * max(target_rows, n // MAX_SLICES) // n + 1, n
+
+
+def width_for(df: DataFrame, position: Column, target_rows: int = TARGET_SLICE_ROWS) -> int:
+    """The slice width of ``width_and_rows``."""
+    return width_and_rows(df, position, target_rows)[0]
 
 
 def time_width_for(df: DataFrame, ts: str, target_rows: int = TARGET_SLICE_ROWS) -> int:

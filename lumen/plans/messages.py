@@ -96,9 +96,11 @@ def ingest_messages_job(spark: SparkSession, messages: DataFrame, table_path: st
     return spark.read.schema(MESSAGES).parquet(table_path).count()
 
 
-def trace_records(valid: DataFrame, slice_micros: int | None = None) -> DataFrame:
+def trace_records(valid: DataFrame, slice_micros: int | None = None, copies: bool = True) -> DataFrame:
     """State machine trace over valid records, one row per distinct record.
 
+    With ``copies=False`` the records are distinct already, and no copies are looked for.
+
     Rows are clustered by (light, slice of producer time), so a hot light is
     spread over many tasks; see ``lumen.operators.keyed``.  Without
     ``slice_micros`` the slice width is derived from the records' time span and
@@ -113,20 +115,21 @@ def trace_records(valid: DataFrame, slice_micros: int | None = None) -> DataFram
         "light_id",
         keyed.time_slice("timestamp", slice_micros),
     )
-    return keyed.ordered_trace(clustered, "light_id", LIGHT_ORDER, RECORD_ID, fsm.state_after("action"))
+    return keyed.ordered_trace(clustered, "light_id", LIGHT_ORDER, RECORD_ID if copies else None, fsm.state_after("action"))
 
 
-def _sorted_out(messages: DataFrame, folder: str) -> DataFrame:
-    """The valid records, decoded; invalid ones go to ``folder``/quarantine with their value and error.
+def _sorted_out(messages: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """The valid records, decoded and without copies, and a slice width for them; invalid ones go to ``folder``/quarantine with their value and error.
 
     The topic is decoded once, into ``folder``/records, from which both are read.
     """
+    slice_micros, rows = keyed.width_and_rows(messages, F.unix_micros("timestamp"))
     bad = F.col("error").isNotNull()
     decoded = with_decoded(messages.select(*RECORD_ID, "timestamp", "value")).withColumn("value", F.when(bad, F.col("value")))
-    write_once(distinct_records(decoded, messages.count()), f"{folder}/records")
+    write_once(distinct_records(decoded, rows), f"{folder}/records")
     records = messages.sparkSession.read.parquet(f"{folder}/records")
     write_once(records.where(bad).select(*RECORD_ID, "timestamp", "value", "error"), f"{folder}/quarantine")
-    return records.where(~bad)
+    return records.where(~bad), slice_micros
 
 
 def light_state_from_messages(spark: SparkSession, root: str, slice_micros: int | None = None, folder: str | None = None) -> DataFrame:
@@ -134,8 +137,8 @@ def light_state_from_messages(spark: SparkSession, root: str, slice_micros: int
 
     Invalid records are set aside in ``folder``/quarantine (a new work folder unless given).
     """
-    valid = _sorted_out(read_messages(spark, root), folder or work_dir(spark, "light_state_from_messages"))
-    return trace_records(valid, slice_micros).select(
+    valid, width = _sorted_out(read_messages(spark, root), folder or work_dir(spark, "light_state_from_messages"))
+    return trace_records(valid, slice_micros or width, copies=False).select(
         *RECORD_ID, "timestamp", "light_id", "action", "prev_state", "state", "changed", "running_count"
     )
 
@@ -153,7 +156,8 @@ def relay_backfill_job(messages: DataFrame, folder: str, slice_micros: int | Non
     A relayed record has the ``value`` to publish and no ``key``, ready for a topic writer, beside
     the command and its light's running count.
     """
-    relayed = relay_output(trace_records(_sorted_out(messages, folder), slice_micros))
+    valid, width = _sorted_out(messages, folder)
+    relayed = relay_output(trace_records(valid, slice_micros or width, copies=False))
     write_once(relayed.withColumn("key", F.lit(None).cast("binary")), f"{folder}/topic")
 
 

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import payload_rules as R
 from lumen.plans import messages as M
+from lumen.plans import streams as S
 
 
 def _records(root):
@@ -79,6 +81,22 @@ def test_relay_backfill(spark, case):
         assert bytes(r.value).decode().startswith('{"lightId":')
 
 
+def topic_with_copies(spark, folder):
+    """A small topic made up for the tests: copies, equal times, an empty id, and payloads that are missing or broken."""
+    on, off, broken = b'{"lightId":"a","action":"TURN_ON"}', b'{"action":"TURN_OFF"}', b'{"lightId":'
+    found = [("t", 0, 1, 5, on), ("t", 0, 1, 5, on), ("t", 1, 1, 5, on), ("u", 0, 1, 5, on), ("t", 0, 2, 4, on), ("t", 0, 3, 9, off), ("t", 0, 4, 9, None), ("t", 0, 5, 9, broken), ("t", 0, 5, 9, broken)]
+    table = spark.createDataFrame(found, "topic string, partition int, offset long, seconds long, value binary")
+    table.withColumn("timestamp", F.timestamp_seconds("seconds")).drop("seconds").write.parquet(f"{folder}/light_messages.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("relay", [M.counting_relay_backfill, S.counting_relay])
+def test_copies_are_relayed_and_counted_once(spark, tmp_path, relay):
+    found = relay(spark, topic_with_copies(spark, tmp_path)).select(*M.RECORD_ID, "light_id", "running_count").collect()
+    want = [("t", 0, 1, "a", 2), ("t", 0, 2, "a", 1), ("t", 0, 3, "", 1), ("t", 1, 1, "a", 4), ("u", 0, 1, "a", 3)]
+    assert sorted(map(tuple, found)) == want
+
+
 def test_per_light_totals(spark, case):
     root, recs = case
     valid = _valid(recs)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lumen.operators import keyed, machines
 from lumen.plans import commands as C
+from lumen.plans import counter as K
 from lumen.plans import messages as M
 from lumen.plans import text as X
 
@@ -38,13 +39,31 @@ def relay_plan(spark, root):
     return M.relay_output(M.trace_records(M.valid_records(messages), keyed.time_width_for(messages, "timestamp")))
 
 
-@pytest.mark.parametrize("job", [relay_plan, M.late_messages, C.late_commands, X.literal_source])
+def resumed_plan(spark, root):
+    return K.resumed_values(K.read_counter_ticks(spark, root))
+
+
+@pytest.mark.parametrize("job", [relay_plan, resumed_plan, M.late_messages, C.late_commands, X.literal_source])
 def test_scans_read_and_shuffle_the_table_once(spark, sf_tiny, job):
     lines = final_plan(job(spark, sf_tiny)).splitlines()
     assert sum("FileScan parquet" in line for line in lines) == 1
     assert sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in lines) == 1
 
 
+def numbers_distinct_records(df) -> bool:
+    """The plan reads and shuffles the records once, and doesn't group them by their id to find copies."""
+    lines = final_plan(df).splitlines()
+    grouped = [line for line in lines if re.search(r"Aggregate\(keys=\[[^\]]*offset#", line)]
+    return not grouped and sum("FileScan parquet" in line for line in lines) == 1
+
+
+def test_the_backfill_looks_for_copies_once(spark, sf_tiny, tmp_path, monkeypatch):
+    relayed, output = [], M.relay_output
+    monkeypatch.setattr(M, "relay_output", lambda trace: relayed.append(output(trace)) or relayed[0])
+    M.relay_backfill_job(M.read_messages(spark, sf_tiny), str(tmp_path))
+    assert numbers_distinct_records(relayed[0])
+
+
 def test_a_custom_machine_shuffles_the_commands_into_blocks_once(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(machines, "BLOCK", 10)
     commands = C.clustered_commands(C.read_commands(spark, sf_tiny).select("seq", "light_id", "action"), 500)
