@@ -227,7 +227,7 @@ def counting_relay_job(
 
 def relayed(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Everything a relay has published so far, each light's records numbered in record order."""
-    return M.relay_output(M.trace_records(landed_valid(spark, f"{checkpoint}/records")))
+    return M.relay_output(M.trace_records(landed_valid(spark, f"{checkpoint}/records"), copies=False))
 
 
 def counting_relay(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +241,7 @@ def light_state_from_messages_stream(spark: SparkSession, root: str) -> DataFram
     """The per-light on/off trace over the records that a continuous job has landed."""
     base = work_dir(spark, "light_state_from_messages_stream")
     _land(jobs.stored_table_stream(spark, root, "light_messages"), f"{base}/records", f"{base}/checkpoint", _set_aside(f"{base}/quarantine"))
-    trace = M.trace_records(landed_valid(spark, f"{base}/records"))
+    trace = M.trace_records(landed_valid(spark, f"{base}/records"), copies=False)
     return trace.select(*M.RECORD_ID, "timestamp", "light_id", "action", "prev_state", "state", "changed", "running_count")
 
 

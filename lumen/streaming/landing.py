@@ -59,7 +59,9 @@ def landing_writer(folder: str, then: Callable[[DataFrame, int], None] | None =
         # tasks get ranges of offsets, which serves for leaving out copies and keeps files few
         rows = rows.repartition("partition", "file").dropDuplicates([*M.RECORD_ID, "file"]).drop("file")
         rows = rows.join(_read(spark, folder, shelves).select(*M.RECORD_ID), M.RECORD_ID, "left_anti")
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(*FOLDERS).parquet(folder)
+        # writing to folders sorts by them anyway; with invalid records last in each file, a reader of one kind skips the other's pages
+        rows = rows.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(*FOLDERS, "error")
+        rows.write.mode("append").partitionBy(*FOLDERS).parquet(folder)
         new = _read(spark, folder, [f"{shelf}/batch_id={batch_id}" for shelf in shelves]).drop("shelf", "batch_id")
         if strict and (first := new.filter(bad).first()):
             raise ValueError(f"invalid payload: {first['error']} at {first['topic']}-{first['partition']}:{first['offset']}")

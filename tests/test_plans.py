@@ -12,6 +12,7 @@ from lumen.operators import keyed, machines
 from lumen.plans import commands as C
 from lumen.plans import counter as K
 from lumen.plans import messages as M
+from lumen.plans import streams as S
 from lumen.plans import text as X
 
 
@@ -64,6 +65,10 @@ def test_the_backfill_looks_for_copies_once(spark, sf_tiny, tmp_path, monkeypatc
     assert numbers_distinct_records(relayed[0])
 
 
+def test_the_relay_looks_for_copies_once(spark, sf_tiny):
+    assert numbers_distinct_records(S.counting_relay(spark, sf_tiny))
+
+
 def test_a_custom_machine_shuffles_the_commands_into_blocks_once(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(machines, "BLOCK", 10)
     commands = C.clustered_commands(C.read_commands(spark, sf_tiny).select("seq", "light_id", "action"), 500)

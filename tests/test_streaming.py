@@ -240,6 +240,13 @@ def test_an_interrupted_landing_is_completed(spark, sf_tiny, tmp_path):
     assert landed.count() == landed.select(*M.RECORD_ID).distinct().count() == messages.select(*M.RECORD_ID).distinct().count() == seen[0]
 
 
+def test_invalid_records_lie_together_in_landed_files(spark, sf_tiny, tmp_path):
+    landing.landing_writer(str(tmp_path))(read_messages(spark, sf_tiny), 0)
+    errors = [pq.ParquetFile(path).read(columns=["error"]).column("error").to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert any(None in found and found[-1] for found in errors)
+    assert all(found == sorted(found, key=lambda error: error or "") for found in errors)
+
+
 def test_streams_read_tables_that_are_folders(spark, sf_tiny, tmp_path):
     for name in ("light_messages", "light_commands"):
         spark.read.parquet(f"{sf_tiny}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
